@@ -102,11 +102,14 @@ def with_rank(scored: DataFrame, by: Sequence[str] = (), score: str = "score", t
     inside = Window.partitionBy(*by, score, "_prefix").orderBy(F.col(tiebreak).asc_nulls_first())
     ranked = rows.withColumn("_within", F.row_number().over(inside))
     keys = [*by, score]
-    # Null group keys must still match their own totals.
-    cond_s = [ranked[c].eqNullSafe(per_score[c]) for c in keys]
-    out = ranked.join(per_score, cond_s, "inner").drop(*[per_score[c] for c in keys])
-    cond_p = [out[c].eqNullSafe(per_prefix[c]) for c in [*keys, "_prefix"]]
-    out = out.join(per_prefix, cond_p, "inner").drop(*[per_prefix[c] for c in [*keys, "_prefix"]])
+    # Null group keys must still match their own totals, so join null-safe
+    # on renamed copies of the keys and keep the row side's columns.
+    s_side = per_score.select(*[F.col(c).alias(f"_s_{c}") for c in keys], "_before_score", "group_n")
+    out = ranked.join(s_side, [ranked[c].eqNullSafe(s_side[f"_s_{c}"]) for c in keys], "inner")
+    pkeys = [*keys, "_prefix"]
+    p_side = per_prefix.select(*[F.col(c).alias(f"_p_{c}") for c in pkeys], "_before_prefix")
+    out = out.join(p_side, [out[c].eqNullSafe(p_side[f"_p_{c}"]) for c in pkeys], "inner")
+    out = out.drop(*[f"_s_{c}" for c in keys], *[f"_p_{c}" for c in pkeys])
     return out.withColumn("rank", F.col("_before_score") + F.col("_before_prefix") + F.col("_within")).drop(
         "_prefix", "_before_score", "_before_prefix", "_within"
     )
@@ -155,8 +158,9 @@ def ranking_report(scored: DataFrame, by: Sequence[str] = (), fraction: float =
         curves = curves.withColumn("_one", F.lit(1))
         tops = tops.withColumn("_one", F.lit(1))
         return curves.join(tops, "_one").drop("_one")
-    cond = [curves[c].eqNullSafe(tops[c]) for c in by]
-    return curves.join(tops, cond, "inner").drop(*[tops[c] for c in by])
+    tops = tops.select(*[F.col(c).alias(f"_t_{c}") for c in by], "k", "precision_at_k", "recall_at_k")
+    cond = [curves[c].eqNullSafe(tops[f"_t_{c}"]) for c in by]
+    return curves.join(tops, cond, "inner").drop(*[f"_t_{c}" for c in by])
 
 
 def calibration_bins(scored: DataFrame, bins: int = 10, score: str = "score", label: str = "label") -> DataFrame:
