@@ -62,3 +62,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder for saved models, logs and outputs of ``name``.
+
+    Uses ``spark.revrisk.workDir`` when set, else a folder under the shared
+    checkpoint folder, so every executor and later run sees the same files.
+    """
+    base = spark.conf.get("spark.revrisk.workDir", None) or (ensure_checkpoint_dir(spark).rstrip("/") + "/revrisk-work")
+    return f"{base.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
