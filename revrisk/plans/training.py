@@ -23,7 +23,6 @@ executor costs a re-read, not a rebuild.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -42,7 +41,7 @@ from revrisk.operators.ranking import rounded_score
 from revrisk.plans.evaluation import metrics_summary
 from revrisk.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, feature_table
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
-from revrisk.session import path_exists, scratch_path, work_dir
+from revrisk.session import dataset_key, path_exists, scratch_path, work_dir
 
 LOGISTIC = "logistic"
 BOOSTED_TREES = "boosted_trees"
@@ -50,6 +49,9 @@ MODEL_KINDS = (LOGISTIC, BOOSTED_TREES)
 SEED = 42
 METRIC_NAMES = ("roc_auc", "pr_auc", "precision_at_10", "recall_at_10")
 UNKNOWN = "unknown"
+# Raised whenever model inputs or their preparation change, so a registry
+# never hands a model to code that prepares its inputs differently.
+FEATURE_SET_VERSION = 1
 
 LOG_SCHEMA = T.StructType(
     [
@@ -266,8 +268,7 @@ def best_model_path(spark: SparkSession, tables: Mapping[str, DataFrame], root:
 def registry(spark: SparkSession, data_dir: str) -> str:
     """The run registry of one input folder, so models trained on different
     data never replace each other."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return work_dir(spark, f"training/{key}")
+    return work_dir(spark, f"training/v{FEATURE_SET_VERSION}/{dataset_key(data_dir)}")
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -81,3 +81,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep per-dataset state
+    (models, stream checkpoints) apart."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Path and reader options for streaming from ``path``.
+
+    A folder of arriving files is read as is. A single file is named by a
+    one-alternative glob (``{name}``), since the stream source takes a plain
+    path as its base folder; the file's folder becomes the base path.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        parent = hadoop_path.getParent().toString()
+        return f"{parent}/{{{hadoop_path.getName()}}}", {"basePath": parent}
+    return path, {}
