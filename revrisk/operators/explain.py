@@ -187,34 +187,39 @@ def tree_explainer(spark: SparkSession, stage_path: str, weights: list[float], s
     return Explainer("boosted_trees", sources, index, 2.0 * base, trees=trees, scale=2.0)
 
 
-def explain(df: DataFrame, explainer: Explainer, key: str, features_col: str = "features") -> DataFrame:
-    """``key, base_value, attributions`` for every row of ``df``.
+def explain(
+    df: DataFrame, explainer: Explainer, key: str, features_col: str = "features", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``key``, the ``keep`` columns, ``base_value`` and ``attributions`` for
+    every row of ``df``.
 
     ``attributions`` lists ``(feature, impact)`` for each source feature of
-    the model, in the model's feature order.
+    the model, in the model's feature order. Kept columns ride along in the
+    same batches, so callers need no join back to ``df``.
     """
     names = explainer.sources
-    key_type = df.schema[key].dataType
-    vectors = df.select(F.col(key).alias("k"), vector_to_array(F.col(features_col)).alias("x"))
-    schema = T.StructType([T.StructField("k", key_type), T.StructField("impacts", T.ArrayType(T.DoubleType()))])
+    carried = [key, *[c for c in keep if c != key]]
+    vectors = df.select(*[F.col(c) for c in carried], vector_to_array(F.col(features_col)).alias("_x"))
+    schema = T.StructType([*[df.schema[c] for c in carried], T.StructField("_impacts", T.ArrayType(T.DoubleType()))])
 
     params = explainer.arrays()
     kernel = _impact_kernel()
 
     def run(batches):
         import numpy as np
-        import pandas as pd
 
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(float)
-            yield pd.DataFrame({"k": pdf["k"].to_numpy(), "impacts": list(kernel(params, x))})
+            x = np.vstack(pdf["_x"].to_numpy()).astype(float)
+            out = pdf.drop(columns=["_x"])
+            out["_impacts"] = list(kernel(params, x))
+            yield out
 
     impacts = vectors.mapInPandas(run, schema)
-    pairs = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("feature"), F.col("impacts").alias("impact"))
+    pairs = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("feature"), F.col("_impacts").alias("impact"))
     return impacts.select(
-        F.col("k").alias(key),
+        *carried,
         F.lit(float(explainer.base_value)).alias("base_value"),
         F.transform(pairs, lambda p: F.struct(p["feature"].alias("feature"), p["impact"].alias("impact"))).alias("attributions"),
     )

@@ -132,10 +132,14 @@ def batch_score(features: DataFrame, model: PipelineModel) -> DataFrame:
 
 def prediction_response(scored: DataFrame, explainer: Explainer, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Probability, risk level, the top-``k`` features and the JSON response."""
-    attributions = explain(scored, explainer, "request_id")
-    top = top_features(F.col("attributions"), k)
-    out = scored.select("request_id", "received_at", "risk_probability").join(attributions, "request_id", "inner")
-    out = out.select("request_id", "received_at", "risk_probability", risk_level(F.col("risk_probability")).alias("risk_level"), top.alias("top_features"))
+    explained = explain(scored, explainer, "request_id", keep=("received_at", "risk_probability"))
+    out = explained.select(
+        "request_id",
+        "received_at",
+        "risk_probability",
+        risk_level(F.col("risk_probability")).alias("risk_level"),
+        top_features(F.col("attributions"), k).alias("top_features"),
+    )
     response = F.to_json(F.struct("risk_probability", "risk_level", "top_features"))
     return out.withColumn("response", response)
 
