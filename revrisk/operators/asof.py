@@ -144,22 +144,30 @@ def asof_sums(
     bucket_us = int(bucket_seconds) * 1_000_000
     zero = F.lit(0.0)
     probe_type = probes.schema[probe_key].dataType
-    ev = events.where(F.col("ts").isNotNull()).select(
-        F.col(key).alias("k"),
-        _micros(F.col("ts")).alias("t_us"),
-        F.lit(None).cast(probe_type).alias("probe"),
-        *[F.col(c).cast("double").alias(c) for c in sum_cols],
-    )
+    bucket = F.floor(F.col("t_us") / F.lit(bucket_us))
     pr = probes.where(F.col(key).isNotNull() & F.col("cutoff").isNotNull()).select(
         F.col(key).alias("k"),
         _micros(F.col("cutoff")).alias("t_us"),
         F.col(probe_key).alias("probe"),
         *[zero.alias(c) for c in sum_cols],
+    ).withColumn("bucket", bucket)
+    # Only keys that are probed matter; a batch of requests touches few.
+    ev = (
+        events.where(F.col("ts").isNotNull())
+        .select(
+            F.col(key).alias("k"),
+            _micros(F.col("ts")).alias("t_us"),
+            F.lit(None).cast(probe_type).alias("probe"),
+            *[F.col(c).cast("double").alias(c) for c in sum_cols],
+        )
+        .withColumn("bucket", bucket)
+        .join(pr.select("k").distinct(), "k", "left_semi")
     )
-    unioned = ev.unionByName(pr).withColumn("bucket", F.floor(F.col("t_us") / F.lit(bucket_us)))
 
     # (1) + (2): sums of whole earlier buckets of the same key.
-    per_bucket = unioned.groupBy("k", "bucket").agg(*[F.sum(c).alias(c) for c in sum_cols], F.count("probe").alias("n_probes"))
+    per_bucket = ev.unionByName(pr).groupBy("k", "bucket").agg(
+        *[F.sum(c).alias(c) for c in sum_cols], F.count("probe").alias("n_probes")
+    )
     earlier = Window.partitionBy("k").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = (
         per_bucket.select("k", "bucket", "n_probes", *[F.sum(c).over(earlier).alias(f"pre_{c}") for c in sum_cols])
@@ -167,10 +175,15 @@ def asof_sums(
         .drop("n_probes")
     )
 
-    # (3): events of the probe's own bucket strictly before its instant.
+    # (3): events of the probe's own bucket strictly before its instant; only
+    # buckets that hold a probe are sorted.
+    probed_buckets = pr.select("k", "bucket").distinct()
     within = Window.partitionBy("k", "bucket").orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
-    inside = unioned.select("k", "bucket", "probe", *[F.sum(c).over(within).alias(f"in_{c}") for c in sum_cols]).where(
-        F.col("probe").isNotNull()
+    inside = (
+        ev.join(probed_buckets, ["k", "bucket"], "left_semi")
+        .unionByName(pr)
+        .select("k", "bucket", "probe", *[F.sum(c).over(within).alias(f"in_{c}") for c in sum_cols])
+        .where(F.col("probe").isNotNull())
     )
     return inside.join(prefix, ["k", "bucket"], "left").select(
         F.col("probe").alias(probe_key),

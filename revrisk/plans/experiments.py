@@ -5,7 +5,7 @@ readout, rolling retraining, per-segment models and seller/product vectors.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,10 +16,9 @@ from revrisk.functions.times import day_diff
 from revrisk.operators.indexing import dense_index
 from revrisk.operators.ranking import rounded_score
 from revrisk.plans.evaluation import metrics_summary
-from revrisk.plans.features import feature_table, with_time_split
+from revrisk.plans.features import with_time_split
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
-from revrisk.plans.training import LOGISTIC, fit_model, score_rows
-from revrisk.session import scratch_path
+from revrisk.plans.training import LOGISTIC, fit_model, score_rows, stored_features
 
 PSI_FEATURES = ("order_value", "freight_value", "num_items", "payment_installments", "estimated_delivery_days")
 PSI_FLOOR = 0.0001
@@ -221,18 +220,12 @@ def ab_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_readout(build_modeling_table(tables), tables["customers"])
 
 
-def _stored_features(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    path = scratch_path(spark, "feature-table")
-    feature_table(build_modeling_table(tables), tables).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def rolling_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolling_retrain(spark, _stored_features(spark, modeling_inputs(spark, data_dir)))
+    return rolling_retrain(spark, stored_features(spark, modeling_inputs(spark, data_dir)))
 
 
 def segment_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_models(_stored_features(spark, modeling_inputs(spark, data_dir)))
+    return segment_models(stored_features(spark, modeling_inputs(spark, data_dir)))
 
 
 def entity_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from revrisk.functions.times import day_diff
 from revrisk.operators.asof import HISTORY_COLUMNS, asof_sums, history_at, seller_events, seller_first_purchase
 from revrisk.operators.rollups import first_product_price, latest_review
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
+from revrisk.sources.sinks import stored_copy
 
 DEFAULT_SMOOTHING = 20.0
 
@@ -76,7 +77,9 @@ def seller_history(modeling: DataFrame, tables: Mapping[str, DataFrame], bucket_
     """The four seller-history features of each modeling row, as of its
     purchase time."""
     orders, items, reviews = tables["market_orders"], tables["order_items"], tables["order_reviews"]
-    events = seller_events(orders, items, reviews)
+    spark = modeling.sparkSession
+    # Events feed two branches of the as-of sums; store them once.
+    events = stored_copy(spark, seller_events(orders, items, reviews), "seller-events")
     first = seller_first_purchase(orders, items)
     probes = modeling.select("order_id", "seller_id", F.col("order_purchase_timestamp").alias("cutoff"))
     return history_at(events, first, probes, "order_id", bucket_seconds)
@@ -203,9 +206,12 @@ def feature_table(modeling: DataFrame, tables: Mapping[str, DataFrame], m: float
 # Job entry points of the form (spark, data_dir) -> DataFrame.
 
 
-def _modeling(spark: SparkSession, data_dir: str):
+def _modeling(spark: SparkSession, data_dir: str, store: bool = False):
+    """The inputs and the modeling table; stored once when the job reads it
+    from several branches."""
     tables = modeling_inputs(spark, data_dir)
-    return tables, build_modeling_table(tables)
+    modeling = build_modeling_table(tables)
+    return tables, stored_copy(spark, modeling, "modeling-table") if store else modeling
 
 
 def order_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,5 +269,5 @@ def category_target_encoding_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, modeling = _modeling(spark, data_dir)
+    tables, modeling = _modeling(spark, data_dir, store=True)
     return feature_table(modeling, tables)

@@ -27,6 +27,7 @@ from revrisk.plans.features import NUMERIC_FEATURES
 from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.training import best_model_path, load_explainer, model_inputs, probability_of_one, registry
 from revrisk.session import scratch_path
+from revrisk.sources.sinks import stored_copy
 from revrisk.sources.tables import load_table
 
 DEFAULT_TOP_K = 3
@@ -46,10 +47,10 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = (*_INTEGER_TYPES, "FLOAT", "DOUBLE")
 
 
-def _field_check(body: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """The field's parsed value (null unless it passes) and its error."""
+def _field_check(body: Column, json_type: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """The field's parsed value (null unless it passes) and its error, from
+    the parsed body and the field's JSON type name."""
     path = f"$.{name}"
-    json_type = F.schema_of_variant(F.try_variant_get(body, path, "variant"))
     missing = json_type.isNull() | (json_type == F.lit("VOID"))
     if kind == "string":
         text = F.trim(F.try_variant_get(body, path, "string"))
@@ -77,16 +78,25 @@ def _field_check(body: Column, name: str, kind: str) -> tuple[Column, Column]:
 
 def parse_request_bodies(requests: DataFrame) -> DataFrame:
     """Typed fields and the first failure (``error``) of each request row.
-    Rows are not deduplicated here."""
-    body = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+    Rows are not deduplicated here.
+
+    The body is parsed once and each field's JSON type named once, in
+    separate projections, so the checks reuse them instead of re-parsing.
+    """
+    parsed = requests.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("_v"))
+    typed = parsed.select(
+        "*",
+        F.schema_of_variant(F.col("_v")).alias("_t"),
+        *[F.schema_of_variant(F.try_variant_get(F.col("_v"), f"$.{name}", "variant")).alias(f"_t_{name}") for name, _ in REQUEST_FIELDS],
+    )
     values, errors = [], []
     for name, kind in REQUEST_FIELDS:
-        value, error = _field_check(body, name, kind)
+        value, error = _field_check(F.col("_v"), F.col(f"_t_{name}"), name, kind)
         values.append(value.alias(name))
         errors.append(error)
+    is_object = F.coalesce(F.col("_t").startswith("OBJECT"), F.lit(False))
     error = F.when(~is_object, F.lit("malformed_json")).otherwise(F.coalesce(*errors))
-    return requests.select("request_id", "received_at", *values, error.alias("error"))
+    return typed.select("request_id", "received_at", *values, error.alias("error"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -100,6 +110,13 @@ def seller_history_sources(tables: Mapping[str, DataFrame]) -> tuple[DataFrame,
     return seller_events(orders, items, reviews), seller_first_purchase(orders, items)
 
 
+def stored_history_sources(spark: SparkSession, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """:func:`seller_history_sources`, written once and read back, since each
+    feeds several branches of the as-of sums."""
+    events, first = seller_history_sources(tables)
+    return stored_copy(spark, events, "seller-events"), stored_copy(spark, first, "seller-first-purchase")
+
+
 def enrich_requests(valid: DataFrame, events: DataFrame, first_purchase: DataFrame, sellers: DataFrame | None) -> DataFrame:
     """Seller history as of ``received_at`` and whether the seller is known,
     for valid parsed requests."""
@@ -179,8 +196,8 @@ def score_requests_batch(
     and response tables when paths are given."""
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
-    parsed = parse_requests(requests)
-    events, first = seller_history_sources(tables)
+    parsed = stored_copy(spark, parse_requests(requests), "parsed-requests")
+    events, first = stored_history_sources(spark, tables)
     responses = score_parsed(parsed, events, first, tables.get("sellers"), model, explainer, k)
     if quarantine_path is not None:
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
@@ -241,18 +258,23 @@ def risk_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stand_in_risk(parse_requests(_requests(spark, data_dir)))
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
+    return parsed.where(F.col("error").isNull())
+
+
 def enrich_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: load_table(spark, data_dir, name) for name in SCORING_INPUTS}
-    valid = parse_requests(_requests(spark, data_dir)).where(F.col("error").isNull())
-    events, first = seller_history_sources(tables)
+    valid = _valid_requests(spark, data_dir)
+    events, first = stored_history_sources(spark, tables)
     return enrich_requests(valid, events, first, tables["sellers"])
 
 
 def _scored_requests(spark: SparkSession, data_dir: str):
     tables, path = _model(spark, data_dir)
     model = PipelineModel.load(path)
-    valid = parse_requests(_requests(spark, data_dir)).where(F.col("error").isNull())
-    events, first = seller_history_sources(tables)
+    valid = _valid_requests(spark, data_dir)
+    events, first = stored_history_sources(spark, tables)
     enriched = enrich_requests(valid, events, first, tables["sellers"])
     return batch_score(request_features(valid, enriched), model), load_explainer(spark, path, model)
 

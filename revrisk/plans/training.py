@@ -41,7 +41,8 @@ from revrisk.operators.ranking import rounded_score
 from revrisk.plans.evaluation import metrics_summary
 from revrisk.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, feature_table
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
-from revrisk.session import dataset_key, path_exists, scratch_path, work_dir
+from revrisk.session import dataset_key, path_exists, work_dir
+from revrisk.sources.sinks import stored_copy
 
 LOGISTIC = "logistic"
 BOOSTED_TREES = "boosted_trees"
@@ -240,9 +241,8 @@ def select_best(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The feature table written once to the checkpoint folder and read back."""
-    path = scratch_path(spark, "feature-table")
-    feature_table(build_modeling_table(tables), tables).write.parquet(path)
-    return spark.read.parquet(path)
+    modeling = stored_copy(spark, build_modeling_table(tables), "modeling-table")
+    return stored_copy(spark, feature_table(modeling, tables), "feature-table")
 
 
 def train_and_select(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -56,3 +56,14 @@ def load_saved_table(spark: SparkSession, path: str, types: Mapping[str, str] =
     df = cast_declared(df, types)
     ordered = [c for c in types if c in df.columns] + [c for c in df.columns if c not in types]
     return df.select([F.col(f"`{c}`") for c in ordered])
+
+
+def stored_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint folder and read
+    back: later branches read stored rows instead of recomputing the plan,
+    and a lost executor costs a re-read, not a rebuild."""
+    from revrisk.session import scratch_path
+
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

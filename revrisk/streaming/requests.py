@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revrisk.plans.scoring import DEFAULT_TOP_K, parse_request_bodies, quarantined, score_parsed, seller_history_sources
 from revrisk.plans.training import FEATURE_SET_VERSION, load_explainer
-from revrisk.session import dataset_key, path_exists, stream_source, scratch_path, work_dir
+from revrisk.session import dataset_key, path_exists, stream_source, work_dir
+from revrisk.sources.sinks import stored_copy
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -50,13 +51,6 @@ def request_stream(spark: SparkSession, source_path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back."""
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def start_request_scoring(
     spark: SparkSession,
     stream: DataFrame,
@@ -74,11 +68,11 @@ def start_request_scoring(
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
     events, first = seller_history_sources(tables)
-    events = stored(spark, events, "seller-events")
-    first = stored(spark, first, "seller-first-purchase")
+    events = stored_copy(spark, events, "seller-events")
+    first = stored_copy(spark, first, "seller-first-purchase")
     sellers = tables.get("sellers")
     if sellers is not None:
-        sellers = stored(spark, sellers.select("seller_id").distinct(), "known-sellers")
+        sellers = stored_copy(spark, sellers.select("seller_id").distinct(), "known-sellers")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()

@@ -23,7 +23,7 @@ from revrisk.functions.times import parse_time_text
 from revrisk.operators.rollups import order_item_rollup
 from revrisk.session import dataset_key, path_exists, stream_source, work_dir
 from revrisk.sources.tables import load_table
-from revrisk.streaming.requests import stored
+from revrisk.sources.sinks import stored_copy
 
 REVIEW_SCHEMA = T.StructType(
     [
@@ -82,7 +82,7 @@ def start_review_monitor(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    sellers_of_orders = stored(spark, first_sellers(items), "order-first-seller")
+    sellers_of_orders = stored_copy(spark, first_sellers(items), "order-first-seller")
     counts = seller_daily_counts(stream, sellers_of_orders)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
