@@ -114,7 +114,8 @@ def category_target_encoding(
     reviews: DataFrame,
     m: float = DEFAULT_SMOOTHING,
     train_end: dt.datetime = TRAIN_END,
-    bucket_seconds: int = 86400,
+    bucket_seconds: int = 3600,
+    prior_bucket_seconds: int = 60,
 ) -> DataFrame:
     """Smoothed low-review rate of the row's category from training rows
     whose chosen review was written strictly before the row's cutoff (the
@@ -134,8 +135,9 @@ def category_target_encoding(
     )
     probes = split.select("order_id", "product_category_english", cutoff.alias("cutoff"))
     per_category = asof_sums(counted, probes, "product_category_english", ("n", "pos"), "order_id", bucket_seconds)
-    # The prior is the same as-of sum over one key holding every row; the
-    # bucketing keeps that single key spread over many tasks.
+    # The prior is the same as-of sum over one key holding every row; its
+    # finer buckets keep that single key spread over many small tasks (the
+    # running sum then covers about a million minute buckets over two years).
     everything = F.lit("*")
     overall = asof_sums(
         counted.withColumn("all", everything),
@@ -143,7 +145,7 @@ def category_target_encoding(
         "all",
         ("n", "pos"),
         "order_id",
-        bucket_seconds,
+        prior_bucket_seconds,
     ).select("order_id", F.col("n").alias("n_all"), F.col("pos").alias("pos_all"))
     out = probes.join(per_category, "order_id", "left").join(overall, "order_id", "left")
     prior = F.col("pos_all") / F.col("n_all")
