@@ -250,3 +250,106 @@ ROC_AUC_SQL = _fix(ROC_AUC_SQL)
 PRECISION_AT_K_SQL = _fix(PRECISION_AT_K_SQL)
 RECALL_AT_K_SQL = _fix(RECALL_AT_K_SQL)
 CALIBRATION_BINS_SQL = _fix(CALIBRATION_BINS_SQL)
+
+
+# Audits and exploration. Table lists follow the jobs: the nine modeling
+# inputs plus the scoring requests for repeated rows, the nine inputs for
+# raw counts, and the lookup keys for the key audit.
+_MODELING_INPUT_NAMES = (
+    "market_orders",
+    "order_reviews",
+    "order_items",
+    "order_payments",
+    "customers",
+    "sellers",
+    "products",
+    "category_translation",
+    "geolocation",
+)
+_LOOKUP_KEYS = (
+    ("market_orders", "order_id"),
+    ("customers", "customer_id"),
+    ("sellers", "seller_id"),
+    ("products", "product_id"),
+    ("category_translation", "product_category_name"),
+)
+
+
+def _repeats(name: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, CAST(COALESCE(SUM(c), 0) AS BIGINT) AS row_count, "
+        "CAST(COUNT(*) AS BIGINT) AS distinct_rows, CAST(COALESCE(SUM(c), 0) - COUNT(*) AS BIGINT) AS repeated_rows, "
+        f"CAST(COALESCE(MAX(c), 1) AS BIGINT) AS max_copies FROM (SELECT *, COUNT(*) AS c FROM {name} GROUP BY ALL)"
+    )
+
+
+REPEATED_ROW_AUDIT_SQL = "\nUNION ALL\n".join(_repeats(n) for n in (*_MODELING_INPUT_NAMES, "score_requests"))
+
+RAW_TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST((SELECT COUNT(*) FROM information_schema.columns WHERE table_name = '{n}') AS BIGINT) AS column_count FROM {n}"
+    for n in _MODELING_INPUT_NAMES
+)
+
+
+def _key_audit(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, '{key}' AS key_column,
+  CAST(COALESCE(SUM(n_rows), 0) AS BIGINT) AS row_count,
+  CAST(COALESCE(SUM(n_rows) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_keys,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL) AS BIGINT) AS distinct_keys,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL AND n_rows > 1) AS BIGINT) AS repeated_keys,
+  CAST(COUNT(*) FILTER (WHERE k IS NOT NULL AND variants > 1) AS BIGINT) AS conflicting_keys
+FROM (SELECT {key} AS k, SUM(c) AS n_rows, COUNT(*) AS variants
+      FROM (SELECT *, COUNT(*) AS c FROM {table} GROUP BY ALL) GROUP BY {key})"""
+
+
+DIMENSION_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_key_audit(t, k) for t, k in _LOOKUP_KEYS)
+
+_DELAY = "date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE))"
+
+DELAY_RATING_CORR_SQL = over_modeling(
+    f"""SELECT CAST(COUNT(*) AS BIGINT) AS n,
+  CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS corr
+FROM (SELECT CAST({_DELAY} AS DOUBLE) AS x, CAST(review_score AS DOUBLE) AS y FROM modeling)
+WHERE x IS NOT NULL AND y IS NOT NULL"""
+)
+
+CATEGORY_RATING_TREND_SQL = over_modeling(
+    """SELECT product_category_english, month, n, mean_score, low_rate,
+  lag(month) OVER (PARTITION BY product_category_english ORDER BY month) AS prev_month,
+  mean_score - lag(mean_score) OVER (PARTITION BY product_category_english ORDER BY month) AS mean_score_change
+FROM (SELECT product_category_english, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+             CAST(COUNT(*) AS BIGINT) AS n, AVG(CAST(review_score AS DOUBLE)) AS mean_score,
+             SUM(target) / COUNT(*) AS low_rate
+      FROM modeling WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL)"""
+)
+
+MODELING_BUILD_SHAPE_SQL = f"""
+WITH owt AS ({ORDERS_WITH_TARGET_SQL}), modeling AS ({MODELING_TABLE_SQL})
+SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM owt) AS reviewed_orders,
+       CAST(COUNT(*) AS BIGINT) AS final_rows,
+       CAST(34 AS BIGINT) AS final_columns,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS distinct_orders
+FROM modeling
+"""
+
+
+def _null_count(column: str) -> str:
+    return f"SELECT '{column}' AS column_name, CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_count FROM modeling"
+
+
+_MODELING_COLUMN_NAMES = (
+    "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
+    "review_score", "target", "order_value", "freight_value", "num_items", "product_id", "seller_id",
+    "payment_type", "payment_installments", "payment_value", "customer_zip_code_prefix", "customer_city",
+    "customer_state", "seller_zip_code_prefix", "seller_city", "seller_state", "product_category_name",
+    "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
+    "product_category_english", "customer_lat", "customer_lng", "seller_lat", "seller_lng",
+)
+
+NULL_PROFILE_SQL = over_modeling(
+    "SELECT column_name, null_count FROM (\n"
+    + "\nUNION ALL\n".join(_null_count(c) for c in _MODELING_COLUMN_NAMES)
+    + "\n) WHERE null_count > 0"
+)
