@@ -353,3 +353,55 @@ NULL_PROFILE_SQL = over_modeling(
     + "\nUNION ALL\n".join(_null_count(c) for c in _MODELING_COLUMN_NAMES)
     + "\n) WHERE null_count > 0"
 )
+
+
+# Seller history as of each modeling row's purchase time, by direct joins of
+# every probe with all of its seller's orders (quadratic per seller, which
+# is fine for a test oracle on small tables).
+_SELLER_FACTS = f"""
+so AS (SELECT DISTINCT i.order_id, i.seller_id FROM order_items i JOIN market_orders o ON i.order_id = o.order_id
+       WHERE i.seller_id IS NOT NULL AND i.seller_id <> ''),
+ot AS (SELECT DISTINCT order_id, {_ts('order_purchase_timestamp')} AS purchase,
+              {_ts('order_delivered_customer_date')} AS delivered, {_ts('order_estimated_delivery_date')} AS estimated
+       FROM market_orders),
+sot AS (SELECT so.seller_id, ot.order_id, ot.purchase, ot.delivered, ot.estimated FROM so JOIN ot ON so.order_id = ot.order_id),
+probes AS (SELECT order_id AS pid, seller_id, order_purchase_timestamp AS cutoff FROM modeling),
+valid AS (SELECT * FROM probes WHERE seller_id <> '' AND cutoff IS NOT NULL)"""
+
+SELLER_ORDER_VOLUME_SQL = over_modeling(
+    f""", {_SELLER_FACTS},
+vol AS (SELECT v.pid, COUNT(DISTINCT s.order_id) AS n FROM valid v JOIN sot s ON s.seller_id = v.seller_id
+        WHERE s.purchase < v.cutoff GROUP BY v.pid)
+SELECT p.pid AS order_id, CAST(COALESCE(vol.n, 0) AS BIGINT) AS seller_order_volume
+FROM probes p LEFT JOIN vol ON p.pid = vol.pid"""
+)
+
+SELLER_AVG_RATING_SQL = over_modeling(
+    f""", {_SELLER_FACTS},
+rv AS (SELECT order_id, review_id, review_score AS score, {_ts('review_creation_date')} AS rdate
+       FROM order_reviews WHERE order_id IS NOT NULL AND review_score IS NOT NULL),
+cand AS (SELECT v.pid, s.order_id, rv.score,
+                row_number() OVER (PARTITION BY v.pid, s.order_id
+                                   ORDER BY rv.rdate DESC, rv.review_id DESC, rv.score ASC) AS rn
+         FROM valid v JOIN sot s ON s.seller_id = v.seller_id JOIN rv ON rv.order_id = s.order_id
+         WHERE rv.rdate < v.cutoff),
+rating AS (SELECT pid, AVG(CAST(score AS DOUBLE)) AS r FROM cand WHERE rn = 1 GROUP BY pid)
+SELECT p.pid AS order_id, rating.r AS seller_avg_rating FROM probes p LEFT JOIN rating ON p.pid = rating.pid"""
+)
+
+SELLER_LATE_DELIVERY_RATE_SQL = over_modeling(
+    f""", {_SELLER_FACTS},
+done AS (SELECT DISTINCT v.pid, s.order_id, s.delivered, s.estimated FROM valid v JOIN sot s ON s.seller_id = v.seller_id
+         WHERE s.delivered < v.cutoff AND s.estimated IS NOT NULL),
+rate AS (SELECT pid, SUM(CASE WHEN CAST(delivered AS DATE) > CAST(estimated AS DATE) THEN 1 ELSE 0 END) / COUNT(*) AS r
+         FROM done GROUP BY pid)
+SELECT p.pid AS order_id, rate.r AS seller_late_delivery_rate FROM probes p LEFT JOIN rate ON p.pid = rate.pid"""
+)
+
+SELLER_TENURE_DAYS_SQL = over_modeling(
+    f""", {_SELLER_FACTS},
+first AS (SELECT v.pid, v.cutoff, MIN(s.purchase) AS f FROM valid v JOIN sot s ON s.seller_id = v.seller_id
+          WHERE s.purchase < v.cutoff GROUP BY v.pid, v.cutoff)
+SELECT p.pid AS order_id, CAST(date_diff('day', CAST(first.f AS DATE), CAST(first.cutoff AS DATE)) AS BIGINT) AS seller_tenure_days
+FROM probes p LEFT JOIN first ON p.pid = first.pid"""
+)
