@@ -405,3 +405,66 @@ first AS (SELECT v.pid, v.cutoff, MIN(s.purchase) AS f FROM valid v JOIN sot s O
 SELECT p.pid AS order_id, CAST(date_diff('day', CAST(first.f AS DATE), CAST(first.cutoff AS DATE)) AS BIGINT) AS seller_tenure_days
 FROM probes p LEFT JOIN first ON p.pid = first.pid"""
 )
+
+
+# Ranking metrics within groups of the freight-share scored set.
+_VALUE_BUCKET = (
+    "CASE WHEN order_value < 50 THEN '0-50' WHEN order_value < 100 THEN '50-100' WHEN order_value < 250 THEN '100-250' "
+    "WHEN order_value < 500 THEN '250-500' WHEN order_value IS NOT NULL THEN '500+' END"
+)
+
+
+def _k(n: str, fraction: str) -> str:
+    return f"LEAST(CAST(ceil(CAST({fraction} AS DECIMAL(20,10)) * CAST({n} AS DECIMAL(20,0))) AS BIGINT), CAST({n} AS BIGINT))"
+
+
+def _errors_by(group_expr: str, alias: str) -> str:
+    return _fix(
+        over_modeling(
+            f""", {_SCORED},
+grouped AS (SELECT *, {group_expr} AS g FROM scored),
+st AS (SELECT g, score, COUNT(*) AS n_s, SUM(label) AS pos_s FROM grouped GROUP BY g, score),
+cum AS (SELECT *, SUM(n_s) OVER (PARTITION BY g ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_n,
+               SUM(pos_s) OVER (PARTITION BY g ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pos,
+               SUM(n_s) OVER (PARTITION BY g) AS tn, SUM(pos_s) OVER (PARTITION BY g) AS tp FROM st),
+curve AS (SELECT g, CAST(SUM(n_s) AS BIGINT) AS n, CAST(SUM(pos_s) AS BIGINT) AS n_pos,
+                 CASE WHEN SUM(pos_s) > 0 THEN SUM((pos_s / tp) * (cum_pos / cum_n)) END AS pr_auc,
+                 CASE WHEN SUM(pos_s) > 0 AND SUM(n_s) > SUM(pos_s)
+                      THEN SUM(pos_s * ((tn - tp) - (cum_n - cum_pos) + 0.5 * (n_s - pos_s))) / (SUM(pos_s) * (SUM(n_s) - SUM(pos_s))) END AS roc_auc
+          FROM cum GROUP BY g),
+ranked AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY score DESC, order_id ASC) AS rk,
+                  COUNT(*) OVER (PARTITION BY g) AS gn FROM grouped),
+top AS (SELECT g, {_k('gn', '0.10')} AS k, SUM(CASE WHEN rk <= {_k('gn', '0.10')} AND label = 1 THEN 1 ELSE 0 END) AS hits,
+               SUM(label) AS pos FROM ranked GROUP BY g, gn)
+SELECT curve.g AS {alias}, n, n_pos, pr_auc, roc_auc,
+       CASE WHEN k > 0 THEN hits / k END AS precision_at_10, CASE WHEN pos > 0 THEN hits / pos END AS recall_at_10
+FROM curve JOIN top ON curve.g IS NOT DISTINCT FROM top.g"""
+        )
+    )
+
+
+ERRORS_BY_CATEGORY_SQL = _errors_by("product_category_english", "product_category_english")
+ERRORS_BY_REGION_SQL = _errors_by("customer_state", "customer_state")
+ERRORS_BY_VALUE_BUCKET_SQL = _errors_by(_VALUE_BUCKET, "value_bucket")
+
+INTERVENTION_CAPTURE_SQL = _fix(
+    over_modeling(
+        f""", {_SCORED},
+ranked AS (SELECT review_score, label, row_number() OVER (ORDER BY score DESC, order_id ASC) AS rk, COUNT(*) OVER () AS n FROM scored),
+deciles AS (SELECT d FROM range(1, 11) t(d)),
+total AS (SELECT COUNT(*) AS n, SUM(CASE WHEN review_score = 1 THEN 1 ELSE 0 END) AS ones, SUM(label) AS lows FROM scored)
+SELECT CAST(d AS INTEGER) AS decile, d / 10 AS fraction, {_k('total.n', 'd / 10')} AS k,
+       CASE WHEN total.ones > 0 THEN (SELECT COUNT(*) FROM ranked WHERE rk <= {_k('total.n', 'd / 10')} AND review_score = 1) / total.ones END AS capture_one_star,
+       CASE WHEN total.lows > 0 THEN (SELECT COUNT(*) FROM ranked WHERE rk <= {_k('total.n', 'd / 10')} AND label = 1) / total.lows END AS capture_low
+FROM deciles, total"""
+    )
+)
+
+COST_THRESHOLD_SQL = _fix(
+    over_modeling(
+        f""", {_CURVE}
+SELECT score AS threshold, CAST(cum_n AS BIGINT) AS flagged, CAST(cum_pos AS BIGINT) AS true_positives,
+       4.0 * cum_pos - 1.0 * cum_n AS net_benefit
+FROM cum ORDER BY net_benefit DESC, threshold DESC LIMIT 1"""
+    )
+)
