@@ -418,10 +418,11 @@ def _k(n: str, fraction: str) -> str:
     return f"LEAST(CAST(ceil(CAST({fraction} AS DECIMAL(20,10)) * CAST({n} AS DECIMAL(20,0))) AS BIGINT), CAST({n} AS BIGINT))"
 
 
-def _errors_by(group_expr: str, alias: str) -> str:
+def _errors_by(group_expr: str, alias: str, prelude: str = "", source: str = "modeling") -> str:
+    scored = _SCORED.replace("FROM modeling WHERE", f"FROM {source} WHERE")
     return _fix(
         over_modeling(
-            f""", {_SCORED},
+            f""", {prelude}{scored},
 grouped AS (SELECT *, {group_expr} AS g FROM scored),
 st AS (SELECT g, score, COUNT(*) AS n_s, SUM(label) AS pos_s FROM grouped GROUP BY g, score),
 cum AS (SELECT *, SUM(n_s) OVER (PARTITION BY g ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_n,
@@ -468,3 +469,107 @@ SELECT score AS threshold, CAST(cum_n AS BIGINT) AS flagged, CAST(cum_pos AS BIG
 FROM cum ORDER BY net_benefit DESC, threshold DESC LIMIT 1"""
     )
 )
+
+
+# Seller experience segments from the as-of order volume of each row.
+_SEGMENT = (
+    "CASE WHEN seller_order_volume = 0 THEN 'cold_start' WHEN seller_order_volume < 10 THEN '1-9' "
+    "WHEN seller_order_volume < 100 THEN '10-99' WHEN seller_order_volume IS NOT NULL THEN '100+' END"
+)
+
+ERRORS_BY_SELLER_SEGMENT_SQL = _errors_by(
+    _SEGMENT,
+    "segment",
+    prelude=f"""{_SELLER_FACTS},
+vol AS (SELECT v.pid, COUNT(DISTINCT s.order_id) AS n FROM valid v JOIN sot s ON s.seller_id = v.seller_id
+        WHERE s.purchase < v.cutoff GROUP BY v.pid),
+with_volume AS (SELECT m.*, COALESCE(vol.n, 0) AS seller_order_volume FROM modeling m LEFT JOIN vol ON m.order_id = vol.pid),
+""",
+    source="with_volume",
+)
+
+METRICS_SUMMARY_SQL = _fix(
+    over_modeling(
+        f""", {_CURVE},
+curve AS (SELECT CAST(COALESCE(SUM(n_s), 0) AS BIGINT) AS n, CAST(COALESCE(SUM(pos_s), 0) AS BIGINT) AS n_pos,
+                 CASE WHEN SUM(pos_s) > 0 AND SUM(n_s) > SUM(pos_s)
+                      THEN SUM(pos_s * ((tn - tp) - (cum_n - cum_pos) + 0.5 * (n_s - pos_s))) / (SUM(pos_s) * (SUM(n_s) - SUM(pos_s))) END AS roc_auc,
+                 CASE WHEN SUM(pos_s) > 0 THEN SUM((pos_s / tp) * (cum_pos / cum_n)) END AS pr_auc
+          FROM cum),
+ranked AS (SELECT label, row_number() OVER (ORDER BY score DESC, order_id ASC) AS rk FROM scored),
+kk AS (SELECT {_k('COUNT(*)', '0.10')} AS k, SUM(label) AS pos, AVG((score - label) * (score - label)) AS brier FROM scored),
+hits AS (SELECT COUNT(*) AS h FROM ranked, kk WHERE rk <= kk.k AND label = 1)
+SELECT curve.n, curve.n_pos, curve.roc_auc, curve.pr_auc,
+       CASE WHEN kk.k > 0 THEN hits.h / kk.k END AS precision_at_10,
+       CASE WHEN kk.pos > 0 THEN hits.h / kk.pos END AS recall_at_10,
+       kk.brier
+FROM curve, kk, hits"""
+    )
+)
+
+PRODUCT_FEATURES_SQL = _fix(
+    over_modeling(
+        """, firsts AS (
+  SELECT order_id, arg_min(price, order_item_id) AS product_price
+  FROM (SELECT DISTINCT * FROM order_items)
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND order_item_id IS NOT NULL GROUP BY order_id)
+SELECT m.order_id, m.product_category_english AS product_category, m.product_weight_g, f.product_price
+FROM modeling m LEFT JOIN firsts f ON m.order_id = f.order_id"""
+    )
+)
+
+# The clamp uses CASE: LEAST and GREATEST skip a NULL argument.
+SELLER_CUSTOMER_DISTANCE_SQL = over_modeling(
+    """SELECT order_id, 2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 WHEN a < 0 THEN 0.0 ELSE a END)) AS distance_km
+FROM (SELECT order_id,
+             pow(sin((radians(seller_lat) - radians(customer_lat)) / 2), 2)
+             + cos(radians(customer_lat)) * cos(radians(seller_lat))
+               * pow(sin((radians(seller_lng) - radians(customer_lng)) / 2), 2) AS a
+      FROM modeling)"""
+)
+
+
+def _time_quality(table: str, column: str) -> str:
+    parsed = _ts(column)
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(COUNT(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS n_null,
+       CAST(COUNT(*) FILTER (WHERE {column} IS NOT NULL AND {parsed} IS NULL) AS BIGINT) AS n_unreadable,
+       CAST(COUNT(*) FILTER (WHERE {parsed} IS NOT NULL AND substr(trim({column}), 11, 1) = 'T') AS BIGINT) AS n_t_form,
+       MIN({parsed}) AS min_time, MAX({parsed}) AS max_time
+FROM {table}"""
+
+
+_TIME_TEXT = (
+    ("market_orders", "order_purchase_timestamp"),
+    ("market_orders", "order_approved_at"),
+    ("market_orders", "order_delivered_carrier_date"),
+    ("market_orders", "order_delivered_customer_date"),
+    ("market_orders", "order_estimated_delivery_date"),
+    ("order_items", "shipping_limit_date"),
+    ("order_reviews", "review_creation_date"),
+    ("order_reviews", "review_answer_timestamp"),
+)
+
+TIMESTAMP_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_time_quality(t, c) for t, c in _TIME_TEXT)
+
+ORPHAN_ROWS_AUDIT_SQL = """
+WITH od AS (SELECT DISTINCT * FROM market_orders), it AS (SELECT DISTINCT * FROM order_items),
+pa AS (SELECT DISTINCT * FROM order_payments), re AS (SELECT DISTINCT * FROM order_reviews),
+pr AS (SELECT DISTINCT * FROM products)
+SELECT 'items_unknown_order' AS "check", CAST(COUNT(*) AS BIGINT) AS n FROM it
+  WHERE NOT EXISTS (SELECT 1 FROM od WHERE od.order_id = it.order_id)
+UNION ALL SELECT 'payments_unknown_order', COUNT(*) FROM pa WHERE NOT EXISTS (SELECT 1 FROM od WHERE od.order_id = pa.order_id)
+UNION ALL SELECT 'reviews_unknown_order', COUNT(*) FROM re WHERE NOT EXISTS (SELECT 1 FROM od WHERE od.order_id = re.order_id)
+UNION ALL SELECT 'orders_without_items', COUNT(*) FROM od WHERE NOT EXISTS (SELECT 1 FROM it WHERE it.order_id = od.order_id)
+UNION ALL SELECT 'orders_without_payments', COUNT(*) FROM od WHERE NOT EXISTS (SELECT 1 FROM pa WHERE pa.order_id = od.order_id)
+UNION ALL SELECT 'orders_without_reviews', COUNT(*) FROM od WHERE NOT EXISTS (SELECT 1 FROM re WHERE re.order_id = od.order_id)
+UNION ALL SELECT 'orders_unknown_customer', COUNT(*) FROM od
+  WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = od.customer_id)
+UNION ALL SELECT 'items_unknown_seller', COUNT(*) FROM it
+  WHERE it.seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = it.seller_id)
+UNION ALL SELECT 'items_unknown_product', COUNT(*) FROM it
+  WHERE it.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = it.product_id)
+UNION ALL SELECT 'products_untranslated_category', COUNT(*) FROM pr
+  WHERE pr.product_category_name IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM category_translation t WHERE t.product_category_name = pr.product_category_name)
+"""
