@@ -93,7 +93,13 @@ def ab_arm(unit: F.Column) -> F.Column:
 
 def ab_readout(modeling: DataFrame, customers: DataFrame) -> DataFrame:
     """Rows per arm, low-review rates, their difference and a pooled z."""
-    units = customers.select("customer_id", "customer_unique_id").where(F.col("customer_id").isNotNull()).dropDuplicates(["customer_id"])
+    # One unit per customer id; the smallest id keeps the arm deterministic
+    # should a customer id ever carry two person ids.
+    units = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("customer_unique_id").alias("customer_unique_id"))
+    )
     rows = modeling.join(units, "customer_id", "inner").where(F.col("customer_unique_id").isNotNull())
     arm = ab_arm(F.col("customer_unique_id"))
     agg = rows.select(arm.alias("arm"), F.col("target").cast("double").alias("y")).agg(

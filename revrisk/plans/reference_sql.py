@@ -154,12 +154,14 @@ TARGET_DISTRIBUTION_SQL = over_modeling(
     "SELECT target, CAST(COUNT(*) AS BIGINT) AS n FROM modeling GROUP BY target ORDER BY n DESC, target ASC"
 )
 
-TIME_SPLIT_SQL = over_modeling(
-    "SELECT order_id, CASE WHEN order_purchase_timestamp < TIMESTAMP '2018-07-01 00:00:00' THEN 'train' "
+_SPLIT = (
+    "CASE WHEN order_purchase_timestamp < TIMESTAMP '2018-07-01 00:00:00' THEN 'train' "
     "WHEN order_purchase_timestamp < TIMESTAMP '2018-09-01 00:00:00' THEN 'validation' "
-    "WHEN order_purchase_timestamp IS NOT NULL THEN 'test' END AS split FROM modeling"
+    "WHEN order_purchase_timestamp IS NOT NULL THEN 'test' END"
 )
 
+TIME_SPLIT_SQL = over_modeling(f"SELECT order_id, {_SPLIT} AS split FROM modeling")
+
 ESTIMATED_DELIVERY_DAYS_SQL = over_modeling(
     "SELECT order_id, CAST(date_diff('day', CAST(order_purchase_timestamp AS DATE), "
     "CAST(order_estimated_delivery_date AS DATE)) AS BIGINT) AS estimated_delivery_days FROM modeling"
@@ -573,3 +575,73 @@ UNION ALL SELECT 'products_untranslated_category', COUNT(*) FROM pr
   WHERE pr.product_category_name IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM category_translation t WHERE t.product_category_name = pr.product_category_name)
 """
+
+CATEGORY_LABEL_INDEX_SQL = _fix(
+    over_modeling(
+        f""", counts AS (
+  SELECT product_category_english AS c, COUNT(*) AS n FROM modeling WHERE {_SPLIT} = 'train' GROUP BY 1),
+idx AS (SELECT c, row_number() OVER (ORDER BY n DESC, c ASC) - 1 AS i FROM counts WHERE c IS NOT NULL),
+k AS (SELECT COUNT(*) AS k FROM idx)
+SELECT m.order_id, m.product_category_english, CAST(COALESCE(idx.i, k.k) AS BIGINT) AS category_index
+FROM modeling m LEFT JOIN idx ON m.product_category_english = idx.c, k"""
+    )
+)
+
+# Arm by the parity of the first 8 hex digits of the person id's MD5.
+AB_READOUT_SQL = _fix(
+    over_modeling(
+        """, units AS (
+  SELECT customer_id, MIN(customer_unique_id) AS u FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id),
+armed AS (
+  SELECT m.target, CASE WHEN CAST(('0x' || substr(md5(units.u), 1, 8)) AS BIGINT) % 2 = 1 THEN 'treatment' ELSE 'control' END AS arm
+  FROM modeling m JOIN units ON m.customer_id = units.customer_id WHERE units.u IS NOT NULL),
+agg AS (
+  SELECT COUNT(*) FILTER (WHERE arm = 'control') AS nc, COUNT(*) FILTER (WHERE arm = 'treatment') AS nt,
+         SUM(target) FILTER (WHERE arm = 'control') AS pc, SUM(target) FILTER (WHERE arm = 'treatment') AS pt FROM armed),
+r AS (
+  SELECT *, CASE WHEN nc > 0 THEN pc / nc END AS rc, CASE WHEN nt > 0 THEN pt / nt END AS rt,
+         (COALESCE(pc, 0) + COALESCE(pt, 0)) / (nc + nt) AS p FROM agg)
+SELECT CAST(nc AS BIGINT) AS n_control, CAST(nt AS BIGINT) AS n_treatment, rc AS rate_control, rt AS rate_treatment,
+       CASE WHEN nc > 0 AND nt > 0 THEN rt - rc END AS diff,
+       CASE WHEN nc > 0 AND nt > 0 AND p * (1 - p) * (1.0 / nt + 1.0 / nc) > 0
+            THEN (rt - rc) / sqrt(p * (1 - p) * (1.0 / nt + 1.0 / nc)) END AS z
+FROM r"""
+    )
+)
+
+_PSI_FEATURES = ("order_value", "freight_value", "num_items", "payment_installments", "estimated_delivery_days")
+
+FEATURE_DRIFT_PSI_SQL = _fix(
+    over_modeling(
+        f""", sp AS (
+  SELECT *, {_SPLIT} AS split,
+         date_diff('day', CAST(order_purchase_timestamp AS DATE), CAST(order_estimated_delivery_date AS DATE)) AS estimated_delivery_days
+  FROM modeling),
+vals AS ({" UNION ALL ".join(f"SELECT split, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM sp" for f in _PSI_FEATURES)}),
+base AS (SELECT feature, value FROM vals WHERE split = 'train'),
+cur AS (SELECT feature, value FROM vals WHERE split = 'test'),
+cnt AS (SELECT feature, value, COUNT(*) AS c FROM base WHERE value IS NOT NULL GROUP BY feature, value),
+cum AS (SELECT feature, value,
+               SUM(c) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+               SUM(c) OVER (PARTITION BY feature) AS n FROM cnt),
+edges AS (SELECT DISTINCT feature, edge FROM (
+  SELECT feature, j, MIN(value) AS edge FROM cum, range(1, 10) t(j) WHERE cum * 10 >= j * n GROUP BY feature, j)),
+bb AS (SELECT b.feature, CASE WHEN b.value IS NULL THEN -1
+                              ELSE (SELECT COUNT(*) FROM edges e WHERE e.feature = b.feature AND b.value > e.edge) END AS bin FROM base b),
+bc AS (SELECT c.feature, CASE WHEN c.value IS NULL THEN -1
+                              ELSE (SELECT COUNT(*) FROM edges e WHERE e.feature = c.feature AND c.value > e.edge) END AS bin FROM cur c),
+nb AS (SELECT feature, bin, COUNT(*) AS k FROM bb GROUP BY ALL),
+nc AS (SELECT feature, bin, COUNT(*) AS k FROM bc GROUP BY ALL),
+tb AS (SELECT feature, COUNT(*) AS n FROM base GROUP BY feature),
+tc AS (SELECT feature, COUNT(*) AS n FROM cur GROUP BY feature),
+bins AS (SELECT COALESCE(nb.feature, nc.feature) AS feature, COALESCE(nb.k, 0) AS kb, COALESCE(nc.k, 0) AS kc
+         FROM nb FULL JOIN nc ON nb.feature = nc.feature AND nb.bin = nc.bin),
+shares AS (SELECT bins.feature, GREATEST(kb / tb.n, 0.0001) AS p, GREATEST(kc / tc.n, 0.0001) AS q
+           FROM bins LEFT JOIN tb ON bins.feature = tb.feature LEFT JOIN tc ON bins.feature = tc.feature),
+psi AS (SELECT feature, SUM((q - p) * ln(q / p)) AS psi FROM shares GROUP BY feature),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{f}')" for f in _PSI_FEATURES)}) t(feature))
+SELECT names.feature, CAST(COALESCE(tb.n, 0) AS BIGINT) AS n_base, CAST(COALESCE(tc.n, 0) AS BIGINT) AS n_current, psi.psi
+FROM names LEFT JOIN tb ON names.feature = tb.feature LEFT JOIN tc ON names.feature = tc.feature
+LEFT JOIN psi ON names.feature = psi.feature"""
+    )
+)
