@@ -4,17 +4,19 @@ Scores are rounded to 6 decimals before ranking, so the table of distinct
 scores per group has at most 1,000,001 rows whatever the data volume. Curve
 metrics (average precision, ROC-AUC) need only running sums over that table.
 
-Top-k metrics need each row's exact position in the order (score
-descending, id ascending). A window over all rows would run in one task, so
-the position is assembled from three bounded pieces:
-
-1. rows of higher scores in the group (running sum over distinct scores),
-2. rows of the same score in earlier id-prefix buckets (running sum over at
-   most a few hundred prefixes),
-3. the row number inside its (score, prefix) bucket.
-
-A score shared by a large share of the rows is thereby still spread over
-many tasks.
+Top-k metrics need the rows among the first k in the order (score
+descending, id ascending). Sorting every row would shuffle the whole scored
+set, so only the boundary is resolved:
+
+1. the running sums over distinct scores give, for each cut k, the boundary
+   score: all rows of higher scores are in, all of lower scores out;
+2. rows of the boundary score are narrowed by id-prefix buckets (running
+   sums over each bucket level, a few hundred buckets per level) to the one
+   bucket the k-th row falls in;
+3. only that bucket's rows are numbered in id order.
+
+A score shared by a large share of the rows is thereby spread over many
+tasks, and no step holds more than one bucket of one score in a task.
 """
 
 from __future__ import annotations
@@ -25,8 +27,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revrisk.sources.sinks import stored_copy
+
 SCORE_DECIMALS = 6
-PREFIX_CHARS = 2
+# Id-prefix lengths of the bucket levels that narrow a boundary score.
+PREFIX_LEVELS = (2, 4)
 
 
 def rounded_score(c: Column, decimals: int = SCORE_DECIMALS) -> Column:
@@ -80,41 +85,6 @@ def curve_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = "score
     )
 
 
-def with_rank(scored: DataFrame, by: Sequence[str] = (), score: str = "score", tiebreak: str = "order_id") -> DataFrame:
-    """Add ``rank``: 1-based position by score descending, ties by
-    ``tiebreak`` ascending, within each group; plus ``group_n``."""
-    prefix = F.substring(F.coalesce(F.col(tiebreak).cast("string"), F.lit("")), 1, PREFIX_CHARS)
-    rows = scored.withColumn("_prefix", prefix)
-
-    per_score = rows.groupBy(*by, score).agg(F.count(F.lit(1)).alias("n_s"))
-    higher = Window.partitionBy(*by).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_score = per_score.select(
-        *by,
-        score,
-        F.coalesce(F.sum("n_s").over(higher), F.lit(0)).alias("_before_score"),
-        F.sum("n_s").over(Window.partitionBy(*by)).alias("group_n"),
-    )
-
-    per_prefix = rows.groupBy(*by, score, "_prefix").agg(F.count(F.lit(1)).alias("n_p"))
-    earlier = Window.partitionBy(*by, score).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
-    per_prefix = per_prefix.select(*by, score, "_prefix", F.coalesce(F.sum("n_p").over(earlier), F.lit(0)).alias("_before_prefix"))
-
-    inside = Window.partitionBy(*by, score, "_prefix").orderBy(F.col(tiebreak).asc_nulls_first())
-    ranked = rows.withColumn("_within", F.row_number().over(inside))
-    keys = [*by, score]
-    # Null group keys must still match their own totals, so join null-safe
-    # on renamed copies of the keys and keep the row side's columns.
-    s_side = per_score.select(*[F.col(c).alias(f"_s_{c}") for c in keys], "_before_score", "group_n")
-    out = ranked.join(s_side, [ranked[c].eqNullSafe(s_side[f"_s_{c}"]) for c in keys], "inner")
-    pkeys = [*keys, "_prefix"]
-    p_side = per_prefix.select(*[F.col(c).alias(f"_p_{c}") for c in pkeys], "_before_prefix")
-    out = out.join(p_side, [out[c].eqNullSafe(p_side[f"_p_{c}"]) for c in pkeys], "inner")
-    out = out.drop(*[f"_s_{c}" for c in keys], *[f"_p_{c}" for c in pkeys])
-    return out.withColumn("rank", F.col("_before_score") + F.col("_before_prefix") + F.col("_within")).drop(
-        "_prefix", "_before_score", "_before_prefix", "_within"
-    )
-
-
 def k_for_fraction(fraction: float | Decimal, n: Column) -> Column:
     """``ceil(fraction * n)`` in exact decimal arithmetic, at most ``n``."""
     frac = F.lit(str(Decimal(str(fraction)))).cast("decimal(20,10)")
@@ -122,6 +92,115 @@ def k_for_fraction(fraction: float | Decimal, n: Column) -> Column:
     return F.least(k, n.cast("bigint"))
 
 
+def _group_key(by: Sequence[str]) -> Column:
+    # One non-null join key for any number of group columns; a struct with
+    # null fields still matches itself.
+    return F.struct(*[F.col(c) for c in by]) if by else F.lit(0)
+
+
+def top_hits(
+    scored: DataFrame,
+    cuts: Sequence[tuple[int, Column]],
+    indicators: Sequence[str],
+    by: Sequence[str] = (),
+    score: str = "score",
+    tiebreak: str = "order_id",
+    store: bool = True,
+) -> DataFrame:
+    """Per group and cut: ``k`` and, per indicator column, how many of the
+    group's first k rows (score descending, ``tiebreak`` ascending with
+    nulls first) have it equal to 1.
+
+    ``cuts`` pairs a cut id with its k as an expression of ``group_n``, the
+    group's row count. Returns ``by..., cut, k, group_n, <indicator>_hits,
+    <indicator>_all``.
+
+    The narrow rows (keys, score, id, flags) are read by several branches;
+    with ``store`` they are written once rather than recomputed from the
+    scored set's whole plan in each.
+    """
+    flags = {c: F.when(F.col(c) == 1, 1).otherwise(0) for c in indicators}
+    rows = scored.select(*by, score, tiebreak, *[flags[c].alias(c) for c in indicators]).withColumn("_g", _group_key(by))
+    if store:
+        rows = stored_copy(rows.sparkSession, rows, "ranked-rows")
+
+    per_score = rows.groupBy("_g", score).agg(F.count(F.lit(1)).alias("n_s"), *[F.sum(c).alias(f"_s_{c}") for c in indicators])
+    higher = Window.partitionBy("_g").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_g")
+    per_score = per_score.select(
+        "_g",
+        score,
+        "n_s",
+        F.coalesce(F.sum("n_s").over(higher), F.lit(0)).alias("_before"),
+        F.sum("n_s").over(whole).alias("group_n"),
+        *[F.coalesce(F.sum(f"_s_{c}").over(higher), F.lit(0)).alias(f"_acc_{c}") for c in indicators],
+        *[F.sum(f"_s_{c}").over(whole).alias(f"{c}_all") for c in indicators],
+    )
+    cut_array = F.array(*[F.struct(F.lit(i).alias("cut"), k.cast("bigint").alias("k")) for i, k in cuts])
+
+    # Every cut of every group, with its k and the group totals. Without
+    # groups the whole set is one group, present even when empty.
+    if by:
+        groups = per_score.groupBy("_g").agg(F.first("group_n").alias("group_n"), *[F.first(f"{c}_all").alias(f"{c}_all") for c in indicators])
+    else:
+        groups = rows.agg(
+            F.count(F.lit(1)).alias("group_n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_all") for c in indicators]
+        ).withColumn("_g", F.lit(0))
+    all_cuts = groups.select("*", F.inline(cut_array))
+
+    # The boundary score of each cut with k > 0: fewer than k rows above it,
+    # at least k up to and including it.
+    boundary = per_score.select(
+        "*", F.inline(F.filter(cut_array, lambda x: (F.col("_before") < x["k"]) & (x["k"] <= F.col("_before") + F.col("n_s"))))
+    ).select("_g", score, "cut", (F.col("k") - F.col("_before")).alias("_m"), *[f"_acc_{c}" for c in indicators])
+
+    # Rows of each boundary score, once per cut that ends inside it.
+    at_boundary = rows.join(boundary.select("_g", score, "cut"), ["_g", score]).drop(score)
+    state = boundary.drop(score).withColumn("_pfx", F.lit(""))
+    text = F.coalesce(F.col(tiebreak).cast("string"), F.lit(""))
+    previous = 0
+    for length in PREFIX_LEVELS:
+        narrowed = at_boundary.join(state.select("_g", "cut", "_pfx"), ["_g", "cut"]).where(F.substring(text, 1, max(previous, 0)) == F.col("_pfx"))
+        buckets = narrowed.groupBy("_g", "cut", F.substring(text, 1, length).alias("_p")).agg(
+            F.count(F.lit(1)).alias("n_p"), *[F.sum(c).alias(f"_b_{c}") for c in indicators]
+        )
+        earlier = Window.partitionBy("_g", "cut").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+        buckets = buckets.select(
+            "_g",
+            "cut",
+            "_p",
+            "n_p",
+            F.coalesce(F.sum("n_p").over(earlier), F.lit(0)).alias("_bp"),
+            *[F.coalesce(F.sum(f"_b_{c}").over(earlier), F.lit(0)).alias(f"_e_{c}") for c in indicators],
+        )
+        chosen = state.drop("_pfx").join(buckets, ["_g", "cut"]).where((F.col("_bp") < F.col("_m")) & (F.col("_m") <= F.col("_bp") + F.col("n_p")))
+        state = chosen.select(
+            "_g",
+            "cut",
+            (F.col("_m") - F.col("_bp")).alias("_m"),
+            *[(F.col(f"_acc_{c}") + F.col(f"_e_{c}")).alias(f"_acc_{c}") for c in indicators],
+            F.col("_p").alias("_pfx"),
+        )
+        previous = length
+
+    # Number the rows of the one remaining bucket per cut in id order.
+    last = at_boundary.join(state, ["_g", "cut"]).where(F.substring(text, 1, previous) == F.col("_pfx"))
+    in_id_order = Window.partitionBy("_g", "cut").orderBy(F.col(tiebreak).asc_nulls_first())
+    last = last.withColumn("_rn", F.row_number().over(in_id_order))
+    tail = last.groupBy("_g", "cut").agg(
+        *[(F.first(f"_acc_{c}") + F.count_if((F.col("_rn") <= F.col("_m")) & (F.col(c) == 1))).alias(f"{c}_hits") for c in indicators]
+    )
+    out = all_cuts.join(tail, ["_g", "cut"], "left")
+    return out.select(
+        *[F.col("_g")[c].alias(c) for c in by],
+        "cut",
+        "k",
+        "group_n",
+        *[F.coalesce(F.col(f"{c}_hits"), F.lit(0)).cast("bigint").alias(f"{c}_hits") for c in indicators],
+        *[F.col(f"{c}_all").cast("bigint").alias(f"{c}_all") for c in indicators],
+    )
+
+
 def top_k_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),
@@ -130,29 +209,28 @@ def top_k_metrics(
     score: str = "score",
     label: str = "label",
     tiebreak: str = "order_id",
+    store: bool = True,
 ) -> DataFrame:
     """``k, precision_at_k, recall_at_k`` per group. ``k`` is a count given
     directly, or ``ceil(fraction * n)`` of the group's rows."""
-    ranked = with_rank(scored, by, score, tiebreak)
-    kcol = F.least(F.lit(int(k)).cast("bigint"), F.col("group_n")) if k is not None else k_for_fraction(fraction, F.col("group_n"))
-    ranked = ranked.withColumn("_k", kcol)
-    agg = ranked.groupBy(*by).agg(
-        F.first("_k").alias("k"),
-        F.count_if((F.col("rank") <= F.col("_k")) & (F.col(label) == 1)).alias("tp"),
-        F.count_if(F.col(label) == 1).alias("pos"),
-    )
-    return agg.select(
+    n = F.col("group_n")
+    kcol = F.least(F.lit(int(k)).cast("bigint"), n) if k is not None else k_for_fraction(fraction, n)
+    hits = top_hits(scored, [(0, kcol)], [label], by, score, tiebreak, store)
+    tp, pos = F.col(f"{label}_hits"), F.col(f"{label}_all")
+    return hits.select(
         *by,
-        F.col("k").cast("bigint").alias("k"),
-        F.when(F.col("k") > 0, F.col("tp") / F.col("k")).alias("precision_at_k"),
-        F.when(F.col("pos") > 0, F.col("tp") / F.col("pos")).alias("recall_at_k"),
+        "k",
+        F.when(F.col("k") > 0, tp / F.col("k")).alias("precision_at_k"),
+        F.when(pos > 0, tp / pos).alias("recall_at_k"),
     )
 
 
 def ranking_report(scored: DataFrame, by: Sequence[str] = (), fraction: float = 0.10, score: str = "score", label: str = "label", tiebreak: str = "order_id") -> DataFrame:
-    """Curve and top-k metrics per group in one table."""
-    curves = curve_metrics(scored, by, score, label)
-    tops = top_k_metrics(scored, by, fraction, None, score, label, tiebreak)
+    """Curve and top-k metrics per group in one table; both read one
+    stored copy of the narrow scored rows."""
+    narrow = stored_copy(scored.sparkSession, scored.select(*by, score, label, tiebreak), "report-rows")
+    curves = curve_metrics(narrow, by, score, label)
+    tops = top_k_metrics(narrow, by, fraction, None, score, label, tiebreak, store=False)
     if not by:
         # Both sides are single rows; attach with a constant key.
         curves = curves.withColumn("_one", F.lit(1))
@@ -186,27 +264,16 @@ def capture_by_decile(
 ) -> DataFrame:
     """For each top fraction d/deciles: k and, per indicator column, the
     share of all its positives found among the top k rows."""
-    ranked = with_rank(scored, (), score, tiebreak)
-    aggs = [F.first("group_n").alias("n")]
-    for d in range(1, deciles + 1):
-        kd = k_for_fraction(Decimal(d) / Decimal(deciles), F.col("group_n"))
-        for c in indicator_cols:
-            aggs.append(F.count_if((F.col("rank") <= kd) & (F.col(c) == 1)).alias(f"{c}__{d}"))
+    cuts = [(d, k_for_fraction(Decimal(d) / Decimal(deciles), F.col("group_n"))) for d in range(1, deciles + 1)]
+    hits = top_hits(scored, cuts, indicator_cols, (), score, tiebreak)
+    fields = [
+        F.col("cut").cast("int").alias("decile"),
+        (F.col("cut") / F.lit(deciles)).cast("double").alias("fraction"),
+        "k",
+    ]
     for c in indicator_cols:
-        aggs.append(F.count_if(F.col(c) == 1).alias(f"{c}__all"))
-    agg = ranked.agg(*aggs)
-    rows = []
-    for d in range(1, deciles + 1):
-        frac = Decimal(d) / Decimal(deciles)
-        fields = [
-            F.lit(d).cast("int").alias("decile"),
-            F.lit(float(frac)).alias("fraction"),
-            k_for_fraction(frac, F.col("n")).alias("k"),
-        ]
-        for c in indicator_cols:
-            fields.append(F.when(F.col(f"{c}__all") > 0, F.col(f"{c}__{d}") / F.col(f"{c}__all")).alias(c))
-        rows.append(F.struct(*fields))
-    return agg.select(F.inline(F.array(*rows)))
+        fields.append(F.when(F.col(f"{c}_all") > 0, F.col(f"{c}_hits") / F.col(f"{c}_all")).alias(c))
+    return hits.select(*fields)
 
 
 def best_threshold(scored: DataFrame, cost: float, benefit: float, score: str = "score", label: str = "label") -> DataFrame:
