@@ -90,7 +90,10 @@ def text_counts(text: Column) -> Column:
 def measured(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """Counts, base verdict and metrics per document, without its text."""
     c = F.col("c")
-    ratio = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
     counts = docs.select("doc_id", "lang", "source", text_counts(F.col("text")).alias("c")).select(
         "doc_id",
         "lang",
@@ -120,11 +123,12 @@ def thresholds(metrics: DataFrame, reach: float = 3.0, min_group: int = 200) ->
     rules and then merged upwards; no document is read again. A group where
     none passes takes the limits of its language or of the corpus.
     """
-    passed = lambda m: F.when(~F.col("base_failed"), F.col(m.name))
-    groups = metrics.groupBy("lang", "source").agg(
-        F.count_if(~F.col("base_failed")).alias("n"), *[F.kll_sketch_agg_double(passed(m), F.lit(1024)).alias(m.name) for m in METRICS]
-    )
-    merged = lambda prefix: [F.kll_merge_agg_double(F.col(m.name)).alias(f"{prefix}_{m.name}") for m in METRICS]
+
+    def merged(prefix: str) -> list[Column]:
+        return [F.kll_merge_agg_double(F.col(m.name)).alias(f"{prefix}_{m.name}") for m in METRICS]
+
+    sketches = [F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(m.name)), F.lit(1024)).alias(m.name) for m in METRICS]
+    groups = metrics.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"), *sketches)
     by_lang = groups.groupBy("lang").agg(F.sum("n").alias("lang_n"), *merged("lang")).withColumnRenamed("lang", "of_lang")
     overall = groups.agg(F.sum("n").alias("all_n"), *merged("all"))
     joined = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).join(F.broadcast(overall))  # overall is one row
@@ -133,11 +137,11 @@ def thresholds(metrics: DataFrame, reach: float = 3.0, min_group: int = 200) ->
         sketch = (
             F.when(F.col("n") >= min_group, F.col(m.name)).when(F.col("lang_n") >= min_group, F.col(f"lang_{m.name}")).when(F.col("all_n") > 0, F.col(f"all_{m.name}"))
         )
-        quartile = lambda q, s=sketch: F.kll_sketch_get_quantile_double(s, F.lit(q))
-        spread = F.greatest(quartile(0.75) - quartile(0.25), F.lit(m.least_spread))
-        limits.append((quartile(0.75) + reach * spread).alias(f"{m.name}_high"))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        spread = F.greatest(high - low, F.lit(m.least_spread))
+        limits.append((high + reach * spread).alias(f"{m.name}_high"))
         if m.low_fails:
-            limits.append((quartile(0.25) - reach * spread).alias(f"{m.name}_low"))
+            limits.append((low - reach * spread).alias(f"{m.name}_low"))
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
 
 
