@@ -7,8 +7,11 @@ characters (space, tab, line feed, vertical tab, form feed, carriage return).
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +56,13 @@ def ascii_lower(text: Column) -> Column:
 def ascii_lower_text(text: str) -> str:
     """:func:`ascii_lower` for a Python string."""
     return text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """Per code point: 2 for capital letters, 1 for other letters, 0 else."""
+    return np.fromiter((c.isalpha() + c.isupper() * c.isalpha() for c in map(chr, range(sys.maxunicode + 1))), dtype=np.uint8)
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
