@@ -17,11 +17,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import character_kinds, code_points, read_documents
+from revrisk.llm.text import character_kinds, kinds_in, read_documents
 from revrisk.llm.toxicity import id_remainder
 from revrisk.sources.sinks import stored_copy
 
@@ -51,14 +51,14 @@ class Machine:
     intercept: float
 
 
-def described(text: str) -> np.ndarray | None:
+def described(text: str, kinds: np.ndarray) -> np.ndarray | None:
     """Share in percent of each hashed pattern of one to three characters.
 
     Words are runs of letters in lower case with one mark between them; None
     for a text without letters.
     """
-    codes = code_points(text.lower())
-    letters = character_kinds()[codes] > 0
+    codes, found = kinds_in(text.lower(), kinds)
+    letters = found > 0
     if not letters.any():
         return None
     kept = np.where(letters, codes, 0)[letters | np.concatenate([[True], letters[:-1]])].astype(np.uint64)
@@ -77,13 +77,12 @@ def training_rows(docs: DataFrame, per_language: int, seed: int = 5) -> DataFram
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(2**53))
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(counts), F.col("lang") == F.col("of_lang")).where(draw < per_language / F.col("lang_rows"))
 
-    @F.udf(VectorUDT())
-    def vector(text: str):
-        shares = described(text)
-        used = np.flatnonzero(shares)
-        return Vectors.sparse(BUCKETS, used, shares[used])
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kinds = character_kinds()
+        for batch in batches:
+            yield batch[["doc_id", "lang"]].assign(shares=[described(text, kinds) for text in batch["text"]])
 
-    return sample.select("doc_id", "lang", vector("text").alias("features"))
+    return sample.select("doc_id", "lang", "text").mapInPandas(describe, "doc_id bigint, lang string, shares array<double>").where(F.col("shares").isNotNull())
 
 
 def train_machines(rows: DataFrame, groups: dict[str, str]) -> list[Machine]:
@@ -100,7 +99,7 @@ def train_machines(rows: DataFrame, groups: dict[str, str]) -> list[Machine]:
 
 def train(docs: DataFrame, per_language: int = 1000) -> tuple[list[Machine], dict[str, list[Machine]], dict[str, list[str]]]:
     """Machines between families, machines within each, and its languages."""
-    rows = stored_copy(docs.sparkSession, training_rows(docs, per_language), "language-sample")
+    rows = stored_copy(docs.sparkSession, training_rows(docs, per_language), "language-sample").select("lang", array_to_vector("shares").alias("features"))
     families: dict[str, list[str]] = {}
     for r in rows.select("lang").distinct().collect():
         families.setdefault(FAMILY_OF.get(r["lang"], r["lang"]), []).append(r["lang"])
@@ -138,8 +137,8 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) ->
     weights = np.stack([m.weights for m in machines], 1) if machines else np.zeros((BUCKETS, 0))
     intercepts = np.array([m.intercept for m in machines])
 
-    def judge(text: str | None) -> tuple[str, float]:
-        shares = described(text or "") if families else None
+    def judge(text: str | None, kinds: np.ndarray) -> tuple[str, float]:
+        shares = described(text or "", kinds) if families else None
         if shares is None:
             return UNDETERMINED, 0.0
         margins = shares @ weights + intercepts
@@ -148,8 +147,9 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 1000) ->
         return lang, sure * surer
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kinds = character_kinds()
         for batch in batches:
-            found = [judge(text) for text in batch["text"]]
+            found = [judge(text, kinds) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, lang_pred string, score double")

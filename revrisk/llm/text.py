@@ -7,9 +7,7 @@ characters (space, tab, line feed, vertical tab, form feed, carriage return).
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +56,16 @@ def ascii_lower_text(text: str) -> str:
     return text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
 
 
-@cache
+# No letters are assigned from here on.
+LAST_LETTER = 0x323B0
+
+
 def character_kinds() -> np.ndarray:
     """Per code point: 2 for capital letters, 1 for other letters, 0 else."""
-    return np.fromiter((c.isalpha() + c.isupper() * c.isalpha() for c in map(chr, range(sys.maxunicode + 1))), dtype=np.uint8)
+    return np.fromiter((c.isalpha() and 1 + c.isupper() for c in map(chr, range(LAST_LETTER + 1))), dtype=np.uint8)
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+def kinds_in(text: str, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of ``text`` and the kind of each."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    return codes, kinds[np.minimum(codes, LAST_LETTER)]

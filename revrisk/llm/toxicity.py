@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import WORD_PATTERN, character_kinds, code_points, read_documents
+from revrisk.llm.text import WORD_PATTERN, character_kinds, kinds_in, read_documents
 from revrisk.sources.sinks import stored_copy
 
 SECOND_PERSON = frozenset(
@@ -66,6 +66,7 @@ class WordMarks(dict):
     def __init__(self, lexicon: dict[str, float], capacity: int = 300_000):
         super().__init__()
         self.lexicon = lexicon
+        self.kinds = character_kinds()
         self.capacity = capacity
 
     def __missing__(self, word: str) -> tuple[float, bool, bool] | None:
@@ -95,7 +96,7 @@ def text_features(text: str | None, marks: WordMarks) -> list[float]:
         distance = np.minimum(np.abs(people[np.minimum(after, len(people) - 1)] - at), np.abs(at - people[np.maximum(after - 1, 0)]))
         near = float((distance <= NEAR).mean())
     n, chars = len(found), sum(map(len, found))
-    _, small, capital = np.bincount(character_kinds()[code_points(text)], minlength=3).tolist()
+    _, small, capital = np.bincount(kinds_in(text, marks.kinds)[1], minlength=3).tolist()
     return [
         100 * len(hits) / n,
         math.log1p(len(hits)),
