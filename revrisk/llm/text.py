@@ -20,7 +20,6 @@ WORD_PATTERN = re.compile(WORD)
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
-_ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +50,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
-def ascii_lower_text(text: str) -> str:
-    """:func:`ascii_lower` for a Python string."""
-    return text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
-
-
 # No letters are assigned from here on.
 LAST_LETTER = 0x323B0
 
