@@ -70,7 +70,7 @@ class Shingler:
     def reserve(self, length: int) -> None:
         """Powers of the base, and of its inverse modulo 2**64."""
         bases = [self.BASE, pow(self.BASE, -1, 2**64)]
-        self.powers, self.back = (np.cumprod(np.concatenate([[1], np.full(length, b, dtype=np.uint64)]).astype(np.uint64)) for b in bases)
+        self.powers, self.back = (np.cumprod(np.array([1] + [b] * length, dtype=np.uint64)) for b in bases)
 
     def words(self, text: str) -> np.ndarray:
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
