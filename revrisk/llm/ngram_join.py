@@ -24,15 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import WHITE_SPACE, read_documents
+from revrisk.llm.text import WHITE_SPACE, read_documents, summed_counts
 from revrisk.sources.sinks import stored_copy
 
 SLOTS = 2**20
-SLICES = 64
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
@@ -104,26 +102,16 @@ def slot_counts(docs: DataFrame, rule: Rule) -> np.ndarray:
     """How many documents have an n-gram in each of ``SLOTS`` hash slots.
 
     The counts only order n-grams, so slots shared by several do no harm.
-    Tasks send their counts in slices, which are added up in two steps so
-    that no task gets the slices of all others.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> np.ndarray:
         shingler, counts = Shingler(rule.words), np.zeros(SLOTS, dtype=np.uint32)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, shingler.shingles(text) % np.uint64(SLOTS), np.uint32(1))
-        lane = TaskContext.get().partitionId() % 32
-        yield pd.DataFrame({"slice": range(SLICES), "lane": lane, "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
+        return counts
 
-    def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(np.frombuffer(c, dtype=np.uint32).astype(np.uint64) for part in parts for c in part["counts"])
-        yield pd.DataFrame({"slice": [key[0]], "lane": [0], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
-
-    schema = "slice int, lane int, counts binary"
-    partial = docs.select("text").mapInPandas(count, schema).groupBy("slice", "lane").applyInPandas(add, schema)
-    merged = partial.groupBy("slice").applyInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(merged, key=lambda r: r["slice"])] or [np.zeros(SLOTS, dtype=np.uint32)])
+    return summed_counts(docs.select("text"), count)
 
 
 def prefixes(docs: DataFrame, rule: Rule) -> DataFrame:
@@ -268,6 +256,12 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
     return found.join(classed, ["n", "a", "b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_class(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """``docs`` with only the smallest id of each near-duplicate class."""
+    later = near_duplicates(docs, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    return docs.join(later, "doc_id", "left_anti")
+
+
 def ngram_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document: four-word n-grams, 85 percent."""
     return near_duplicates(read_documents(spark, data_dir), Rule(words=4, percent=85))

@@ -166,6 +166,15 @@ def judge(docs: DataFrame, reach: float = 3.0, min_group: int = 200, min_words:
     )
 
 
+def without_rejected(docs: DataFrame, **rules: float) -> DataFrame:
+    """``docs`` without the documents that :func:`judge` rejects.
+
+    Only ids of rejected documents are joined, which are few as a rule.
+    """
+    rejected = judge(docs, **rules).where(~F.col("kept")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
+
+
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict and counts of every document."""
     return judge(read_documents(spark, data_dir))

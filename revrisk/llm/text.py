@@ -7,9 +7,11 @@ characters (space, tab, line feed, vertical tab, form feed, carriage return).
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,25 @@ def kinds_in(text: str, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code points of ``text`` and the kind of each."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     return codes, kinds[np.minimum(codes, LAST_LETTER)]
+
+
+def summed_counts(rows: DataFrame, count: Callable[[Iterator[pd.DataFrame]], np.ndarray], slices: int = 64, lanes: int = 32) -> np.ndarray:
+    """The sum over all tasks of the fixed-size uint32 arrays that ``count``
+    makes of its task's rows; empty if there are no tasks.
+
+    Arrays travel in slices and are added up in two steps, so that no task
+    gets those of all others. Sums stop at the largest uint32.
+    """
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lane = TaskContext.get().partitionId() % lanes
+        yield pd.DataFrame({"slice": range(slices), "lane": lane, "counts": [part.tobytes() for part in np.array_split(count(batches), slices)]})
+
+    def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.frombuffer(c, dtype=np.uint32).astype(np.uint64) for part in parts for c in part["counts"])
+        yield pd.DataFrame({"slice": [key[0]], "lane": [0], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
+
+    schema = "slice int, lane int, counts binary"
+    by_lane = rows.mapInPandas(partial, schema).groupBy("slice", "lane").applyInPandas(add, schema)
+    merged = by_lane.groupBy("slice").applyInPandas(add, schema).collect()
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *(np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(merged, key=lambda r: r["slice"]))])
