@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import WORD, bound, read_documents
+from revrisk.llm.text import WORD, bound, read_documents, screened
+from revrisk.sources.sinks import stored_copy
 
 WINDOW = 2
 
@@ -52,17 +53,20 @@ def repeated_chunks(docs: DataFrame, mean_lines: int = 4, min_lines: int = 2) ->
     """Occurrences to remove: doc_id and the chunk positions, one row per
     document that has any.
 
-    Grouping by hash and text compares the bytes and merges copies before
-    they move, so a passage that a third of all documents share costs one row
-    per task. Occurrences carry 128 hash bits instead of the text.
+    Occurrences carry 128 hash bits instead of their text. Only the texts of
+    hashes that repeat are compared byte by byte, by grouping on them; copies
+    merge before they move, so a passage that a third of all documents share
+    costs one row per task.
     """
     digest = F.struct(F.xxhash64("c.text").alias("a"), F.xxhash64(F.lit(1), F.col("c.text")).alias("b"))
     chunks = docs.select("doc_id", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("at", "c")).where(F.col("c.lines") >= min_lines)
-    first = F.min(F.struct("doc_id", "at"))
-    equal = chunks.groupBy(digest.alias("digest"), F.col("c.text").alias("text")).agg(F.count("*").alias("n"), first.alias("first"))
+    chunks = chunks.select("doc_id", "at", digest.alias("digest"), F.col("c.text").alias("chunk"))
+    found = stored_copy(docs.sparkSession, chunks.drop("chunk"), "chunk-hashes")
+    often = stored_copy(docs.sparkSession, found.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1), "chunk-repeats")
+    possible, _ = screened(chunks, F.col("digest"), often, F.col("digest"))
+    equal = possible.groupBy("digest", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
     repeated = equal.where(F.col("n") > 1).select("digest", "first")
-    found = chunks.select("doc_id", "at", digest.alias("digest")).join(repeated, "digest")
-    later = found.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
+    later = found.join(repeated, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
     return later.groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
 
 
@@ -75,13 +79,15 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 4, min_lines: int
     All columns of ``docs`` keep name and type; an empty table stays empty.
     """
     columns = docs.columns
+    removals = stored_copy(docs.sparkSession, repeated_chunks(docs, mean_lines, min_lines), "chunk-removals")
+    possible, untouched = screened(docs, docs["doc_id"], removals, F.col("doc_id"))
     row, gone = F.col("dedup_row"), F.col("dedup_gone.removed")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("dedup_row"))
-    removals = repeated_chunks(docs, mean_lines, min_lines).select(F.struct("doc_id", "removed").alias("dedup_gone"))
-    joined = whole.join(removals, row["doc_id"] == F.col("dedup_gone.doc_id"), "left")
+    whole = possible.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("dedup_row"))
+    joined = whole.join(removals.select(F.struct("doc_id", "removed").alias("dedup_gone")), row["doc_id"] == F.col("dedup_gone.doc_id"), "left")
     kept = F.array_join(F.transform(F.filter(line_chunks(row["text"], mean_lines), lambda c, i: ~F.array_contains(gone, i)), lambda c: c["text"]), "\n")
     text = F.when(gone.isNull(), row["text"]).otherwise(kept)
-    return joined.select(*[(text if c == "text" else row[c]).alias(c) for c in columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_chunks"))
+    cut = joined.select(*[(text if c == "text" else row[c]).alias(c) for c in columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_chunks"))
+    return cut.union(untouched.select("*", F.lit(0).alias("removed_chunks")))
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import WHITE_SPACE, read_documents, summed_counts
+from revrisk.llm.text import WHITE_SPACE, read_documents, screened, summed_counts, without_ids
 from revrisk.sources.sinks import stored_copy
 
 SLOTS = 2**20
@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [shingler.shingles(text).tobytes() for text in batch["text"]]})
 
     wanted = met.select("doc_id").distinct()
-    sets = stored_copy(spark, docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(grams, "doc_id bigint, grams binary"), "ngram-texts")
+    possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("doc_id"))
+    sets = stored_copy(spark, possible.join(wanted, "doc_id").mapInPandas(grams, "doc_id bigint, grams binary"), "ngram-texts")
 
     def may_link(n: Column, left: Column, m: Column, other_left: Column) -> Column:
         """False for sizes too far apart, and where the first shared n-gram
@@ -259,7 +260,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
 def one_of_each_class(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate class."""
     later = near_duplicates(docs, rule).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti")
+    return without_ids(docs, stored_copy(docs.sparkSession, later, "ngram-later"))
 
 
 def ngram_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import WHITE_SPACE, WORD, bound, read_documents, words
+from revrisk.llm.text import WHITE_SPACE, WORD, bound, read_documents, without_ids, words
 from revrisk.sources.sinks import stored_copy
 
 SYMBOLS = "#*$%&|<>"
@@ -167,12 +167,9 @@ def judge(docs: DataFrame, reach: float = 3.0, min_group: int = 200, min_words:
 
 
 def without_rejected(docs: DataFrame, **rules: float) -> DataFrame:
-    """``docs`` without the documents that :func:`judge` rejects.
-
-    Only ids of rejected documents are joined, which are few as a rule.
-    """
+    """``docs`` without the documents that :func:`judge` rejects."""
     rejected = judge(docs, **rules).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without_ids(docs, stored_copy(docs.sparkSession, rejected, "quality-rejected"))
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:

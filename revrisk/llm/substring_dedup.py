@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import read_documents
+from revrisk.llm.text import read_documents, screened
 from revrisk.sources.sinks import stored_copy
 
 UNIT_END = re.compile(r"[.!?…。]\s+|\n")
@@ -79,16 +79,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     taken as one document. An empty table gives an empty result; extra
     columns are ignored.
     """
-    spans = repeated_spans(docs, min_words).withColumnRenamed("doc_id", "of_doc")
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("of_doc"), "left")
+    spans = stored_copy(docs.sparkSession, repeated_spans(docs, min_words), "text-spans")
+    possible, untouched = screened(docs.select("doc_id", "text"), F.col("doc_id"), spans, F.col("doc_id"))
+    none = F.array().cast("array<struct<start: int, end: int>>")
     spans_end = F.concat(F.array(F.lit(0)), F.transform("removed", lambda s: s["end"]))
     next_start = F.concat(F.transform("removed", lambda s: s["start"]), F.array(F.char_length("text")))
     kept = F.array_join(F.zip_with(spans_end, next_start, lambda a, b: F.substring(F.col("text"), a + 1, b - a)), "")
-    return joined.select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce("removed", F.array().cast("array<struct<start: int, end: int>>")).alias("removed"),
+    cut = possible.join(spans, "doc_id", "left").select(
+        "doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"), F.coalesce("removed", none).alias("removed")
     )
+    return cut.union(untouched.select("doc_id", "text", none.alias("removed")))
 
 
 def substring_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

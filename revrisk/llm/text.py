@@ -52,6 +52,31 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+SCREEN_SLOTS = 2**20
+
+
+def screened(rows: DataFrame, key: Column, few: DataFrame, few_key: Column) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among ``few_key``, and the rest.
+
+    Rows with long texts are then joined without moving those that cannot
+    match. Keys are compared by hash slot, so the first part may hold others
+    too, the second holds none. ``SCREEN_SLOTS`` bounds what is broadcast.
+    """
+
+    def slot(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(SCREEN_SLOTS)).cast("int")
+
+    slots = F.broadcast(few.select(slot(few_key).alias("screen_slot")).distinct())
+    same = slot(key) == slots["screen_slot"]
+    return rows.join(slots, same, "left_semi"), rows.join(slots, same, "left_anti")
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the ids in ``dropped`` (doc_id)."""
+    possible, rest = screened(docs, docs["doc_id"], dropped, F.col("doc_id"))
+    return possible.join(dropped, "doc_id", "left_anti").select(docs.columns).union(rest)
+
+
 # No letters are assigned from here on.
 LAST_LETTER = 0x323B0
 
