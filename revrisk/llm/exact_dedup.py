@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revrisk.llm.text import ascii_lower, read_documents
+from revrisk.llm.text import ascii_lower, read_documents, screened
 from revrisk.session import scratch_path
 from revrisk.sources.sinks import stored_copy
 
@@ -61,20 +61,31 @@ def hashed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("norm")).select("doc_id", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256"), "norm")
 
 
-def write_index(docs: DataFrame, path: str, capacity: int = 200_000) -> None:
-    """Group ``docs`` by text and write the index under ``path``.
+def text_groups(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per distinct text: key, text_sha256, keep_id and group_size.
 
     Grouping by hash and text compares the bytes of every text with the
     others of its hash, so texts that collide get entries of their own,
-    chained under the key. Copies are merged before any text moves, so a
-    text that fills a third of the table costs one row per task.
+    chained under the key. Texts whose hash occurs once stay where they are.
+    Copies are merged before any text moves, so a text that fills a third of
+    the table costs one row per task.
     """
-    spark = docs.sparkSession
-    groups = hashed(docs).groupBy("key", "text_sha256", "norm").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = stored_copy(spark, groups.drop("norm"), "dedup-entries")
-    directory = build_directory(entries.select("key"), capacity)
-    owned = entries.withColumn("bucket", bucket_of(F.col("key"), directory)).repartitionByRange("bucket", "key")
-    owned.sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy("bucket").parquet(path)
+    repeated = stored_copy(docs.sparkSession, entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1), "dedup-repeated")
+    possible, _ = screened(hashed(docs), F.col("key"), repeated, F.col("key"))
+    _, single = screened(entries, F.col("key"), repeated, F.col("key"))
+    group = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
+    compared = possible.groupBy("key", "text_sha256", "norm").agg(*group).drop("norm")
+    return compared.union(single.select("key", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")))
+
+
+def write_index(docs: DataFrame, entries: DataFrame, path: str, capacity: int = 200_000) -> None:
+    """Group ``docs`` by text and write the index under ``path``.
+
+    ``entries`` holds the documents' hashes.
+    """
+    groups = stored_copy(docs.sparkSession, text_groups(docs, entries), "dedup-groups")
+    owned = groups.withColumn("bucket", bucket_of(F.col("key"), build_directory(groups.select("key"), capacity)))
+    owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy("bucket").parquet(path)
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = 200_000) -> DataFrame:
@@ -87,9 +98,10 @@ def exact_duplicates(docs: DataFrame, capacity: int = 200_000) -> DataFrame:
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "dedup-index")
-    write_index(docs, path, capacity)
+    entries = stored_copy(spark, hashed(docs).drop("norm"), "dedup-entries")
+    write_index(docs, entries, path, capacity)
     index = spark.read.schema("key bigint, text_sha256 string, keep_id bigint, group_size bigint, bucket string").parquet(path)
-    found = hashed(docs).drop("norm").join(index.drop("bucket"), ["key", "text_sha256"])
+    found = entries.join(index.drop("bucket"), ["key", "text_sha256"])
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
