@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted forms: a date, or a date and time separated by a space or 'T',
 # optionally with fractional seconds. Nothing else is a readable time.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -70,8 +70,8 @@ def curve_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = "score
     pr_term = (F.col("pos_s") / F.col("group_pos")) * (F.col("cum_pos") / F.col("cum_n"))
     roc_term = F.col("pos_s").cast("double") * (neg_lower.cast("double") + 0.5 * neg_s.cast("double"))
     agg = t.groupBy(*by).agg(
-        F.sum("n_s").cast("bigint").alias("n"),
-        F.sum("pos_s").cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("n_s"), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.sum("pos_s"), F.lit(0)).cast("bigint").alias("n_pos"),
         F.sum(F.when(F.col("group_pos") > 0, pr_term)).alias("pr_sum"),
         F.sum(roc_term).alias("roc_sum"),
     )

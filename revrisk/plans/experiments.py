@@ -108,10 +108,11 @@ def ab_readout(modeling: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("arm") == "control", F.col("y"))).alias("pos_control"),
         F.sum(F.when(F.col("arm") == "treatment", F.col("y"))).alias("pos_treatment"),
     )
-    rate_c = F.col("pos_control") / F.col("n_control")
-    rate_t = F.col("pos_treatment") / F.col("n_treatment")
-    pooled = (F.coalesce("pos_control", F.lit(0.0)) + F.coalesce("pos_treatment", F.lit(0.0))) / (F.col("n_control") + F.col("n_treatment"))
-    root = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_treatment") + 1 / F.col("n_control")))
+    rate_c = F.try_divide("pos_control", "n_control")
+    rate_t = F.try_divide("pos_treatment", "n_treatment")
+    positives = F.coalesce("pos_control", F.lit(0.0)) + F.coalesce("pos_treatment", F.lit(0.0))
+    pooled = F.try_divide(positives, F.col("n_control") + F.col("n_treatment"))
+    root = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("n_treatment")) + F.try_divide(F.lit(1), F.col("n_control"))))
     both = (F.col("n_control") > 0) & (F.col("n_treatment") > 0)
     return agg.select(
         F.col("n_control").cast("bigint").alias("n_control"),

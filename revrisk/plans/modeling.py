@@ -11,6 +11,7 @@ and are computed once, then joined for the customer and the seller.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 
@@ -22,6 +23,7 @@ from revrisk.functions.zips import normalize_zip
 from revrisk.operators.lookups import with_category_english, zip_centroids
 from revrisk.operators.rollups import latest_review, order_item_rollup, primary_payment
 from revrisk.schema import MODELING_COLUMNS, MODELING_INPUTS, ORDER_TIME_COLUMNS
+from revrisk.session import run_path
 from revrisk.sources.sinks import save_table
 from revrisk.sources.tables import load_tables
 
@@ -173,7 +175,13 @@ def run_modeling_build(spark: SparkSession, data_dir: str, save_path: str | None
 
 
 def modeling_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_modeling_table(modeling_inputs(spark, data_dir))
+    """Build, save and profile the modeling table; the report is written as
+    JSON beside it."""
+    path = run_path(spark, "modeling-table", data_dir)
+    modeling, report = run_modeling_build(spark, data_dir, f"{path}/table.parquet")
+    rows = [(section, json.dumps(values, default=str)) for section, values in report.items()]
+    spark.createDataFrame(rows, "section string, values string").coalesce(1).write.json(f"{path}/report")
+    return modeling
 
 
 def orders_with_target_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,4 +41,9 @@ def normalize_zip_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_english_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_english(load_table(spark, data_dir, "products"), load_table(spark, data_dir, "category_translation"))
+    """Without a translation table every category keeps its original name."""
+    try:
+        translation = load_table(spark, data_dir, "category_translation")
+    except FileNotFoundError:
+        translation = None
+    return category_english(load_table(spark, data_dir, "products"), translation)

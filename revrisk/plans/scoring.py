@@ -26,7 +26,7 @@ from revrisk.operators.explain import Explainer, explain, top_features
 from revrisk.plans.features import NUMERIC_FEATURES
 from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.training import best_model_path, load_explainer, model_inputs, probability_of_one, registry
-from revrisk.session import scratch_path
+from revrisk.session import run_path
 from revrisk.sources.sinks import stored_copy
 from revrisk.sources.tables import load_table
 
@@ -83,7 +83,10 @@ def parse_request_bodies(requests: DataFrame) -> DataFrame:
     The body is parsed once and each field's JSON type named once, in
     separate projections, so the checks reuse them instead of re-parsing.
     """
-    parsed = requests.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("_v"))
+    # The parser stops after the first value. Only a body that is one value
+    # and nothing else also parses inside brackets and inside an object.
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}"))).isNotNull()
+    parsed = requests.select("request_id", "received_at", F.when(alone, F.try_parse_json(F.col("body"))).alias("_v"))
     typed = parsed.select(
         "*",
         F.schema_of_variant(F.col("_v")).alias("_t"),
@@ -209,8 +212,10 @@ def score_requests_batch(
 
 def stand_in_risk(parsed: DataFrame) -> DataFrame:
     """Freight share of valid requests as a transparent probability, banded."""
-    total = F.col("order_value") + F.col("freight_value")
-    p = F.col("freight_value") / total
+    order_value, freight = (F.col(c).cast("decimal(18,2)") for c in ("order_value", "freight_value"))
+    total = order_value + freight
+    # Decimal, so that a share of exactly 0.3 meets the band's limit.
+    p = F.try_divide(freight, total).cast("double")
     return parsed.where(F.col("error").isNull() & (total > 0)).select(
         "request_id", p.alias("probability"), risk_level(p).alias("risk_level")
     )
@@ -247,7 +252,11 @@ def _model(spark: SparkSession, data_dir: str) -> tuple[dict, str]:
 
 
 def parse_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(_requests(spark, data_dir))
+    """Every parsed request; those with an error are also written to the
+    job's quarantine folder."""
+    parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
+    parsed.where(F.col("error").isNotNull()).write.parquet(run_path(spark, "request-quarantine", data_dir))
+    return parsed
 
 
 def request_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +306,7 @@ def prediction_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, path = _model(spark, data_dir)
-    out = scratch_path(spark, "scored-requests")
+    out = run_path(spark, "scored-requests", data_dir)
     return score_requests_batch(
         spark, _requests(spark, data_dir), tables, path, responses_path=f"{out}/responses", quarantine_path=f"{out}/quarantine"
     )

@@ -146,9 +146,12 @@ def score_rows(model: PipelineModel, features: DataFrame, keep: tuple[str, ...]
 
 
 def split_metrics(scored: DataFrame, split: str) -> dict[str, float | None]:
-    """metrics_summary of one split's labelled rows, scored by probability."""
-    rows = labelled(scored.where(F.col("split") == split)).select(
-        "order_id", "label", rounded_score(F.col("probability")).alias("score")
+    """metrics_summary of all rows of one split, scored by probability.
+
+    Reviews without a score count as not low, as in the modeling table.
+    """
+    rows = scored.where(F.col("split") == split).select(
+        "order_id", F.col("target").cast("double").alias("label"), rounded_score(F.col("probability")).alias("score")
     )
     row = metrics_summary(rows).first()
     return {m: (None if row is None or row[m] is None else float(row[m])) for m in METRIC_NAMES}

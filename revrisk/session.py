@@ -45,13 +45,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only when none is set (local
-    runs and tests) create a fresh one under the system temp folder."""
+    """Use the configured checkpoint folder; only when none is set and the
+    session is local, create a fresh one under the system temp folder.
+
+    On a cluster executors would each write to their own disk, so a missing
+    setting is an error there."""
     current = checkpoint_dir(spark)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="revrisk-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -83,6 +88,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def run_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A new folder for one run's outputs, under a stable folder per job and
+    input, so that runs sort by time and none replaces another."""
+    import datetime
+    import uuid
+
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{work_dir(spark, name)}/{dataset_key(data_dir)}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def dataset_key(data_dir: str) -> str:
     """A short stable name for an input folder, to keep per-dataset state
     (models, stream checkpoints) apart."""

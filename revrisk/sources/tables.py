@@ -70,7 +70,8 @@ def cast_declared(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         if wanted is not None and current[name] != wanted:
             if wanted in ("bigint", "int") and current[name] == "string":
                 # '3.0' is a whole number written by a float-minded exporter.
-                c = F.trim(c).try_cast("double").try_cast(wanted)
+                # Large ids keep every digit, as they never pass through a double.
+                c = F.coalesce(F.trim(c).try_cast(wanted), F.trim(c).try_cast("decimal(38,6)").try_cast(wanted))
             else:
                 c = c.try_cast(wanted)
         cols.append(c.alias(name))
