@@ -225,9 +225,7 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
         counts = np.zeros(size, dtype=np.uint32)
         for batch in batches:
             for ids in batch["ids"]:
-                present = np.zeros(size, dtype=bool)
-                present[np.frombuffer(ids, dtype=width)] = True
-                counts += present
+                counts[np.unique(np.frombuffer(ids, dtype=width))] += 1
         return counts
 
     counts = summed_counts(stored.select("ids"), document_counts, slices=4).astype(np.float64)
@@ -240,7 +238,9 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
             for ids in batch["ids"]:
                 terms, times = np.unique(np.frombuffer(ids, dtype=width), return_counts=True)
                 topics.append(int(terms[np.argmax(times / (times + K1) * idf[terms])]))
-            yield batch.assign(topic=topics)
+            # A topic's documents are at most as many as contain its token.
+            spread = 1 + (counts[topics] * mean_length // SHARD_TOKENS).astype(np.int64)
+            yield batch.assign(topic=topics, part=batch["doc_id"].to_numpy() % spread)
 
     def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         windows = Windows(TaskContext.get().partitionId() << 32)
@@ -259,9 +259,9 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
         windows.finish()
         yield windows.taken()
 
-    routed = stored.mapInPandas(route, "doc_id bigint, n_tokens bigint, ids binary, topic int")
+    routed = stored.mapInPandas(route, "doc_id bigint, n_tokens bigint, ids binary, topic int, part bigint")
     shards = max(1, round(n_tokens / SHARD_TOKENS))
-    spread = routed.repartitionByRange(shards, "topic", "doc_id").sortWithinPartitions("topic", "doc_id")
+    spread = routed.repartition(shards, "topic", "part").sortWithinPartitions("topic", "doc_id")
     schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     return spread.select("doc_id", "ids").mapInPandas(shard, schema)
 
