@@ -144,19 +144,24 @@ def shared_members(found: DataFrame, rule: Rule) -> DataFrame:
     sizes, or a prefix group that holds several sets. ``left`` counts the
     set's n-grams from that one on, in the common order.
     """
-    sets = found.where(F.col("n") > 0).groupBy("n", "a", "b").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets = stored_copy(found.sparkSession, found.join(sets, "doc_id").withColumn("grouped", F.xxhash64("n", "prefix")), "ngram-sets")
-    groups = sets.groupBy("grouped").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"))
-    led = sets.join(groups.select("doc_id"), "doc_id").select("grouped", "n", F.posexplode("prefix").alias("at", "gram"))
-    shared = led.groupBy("gram").agg(F.count("*").alias("groups")).where(F.col("groups") > 1).select("gram")
+    spark = found.sparkSession
+    firsts = found.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
+    copies = found.join(firsts, ["n", "a", "b"]).where((F.col("doc_id") != F.col("first")) | (F.col("n") == 0)).select("doc_id")
+    distinct = without_ids(found, stored_copy(spark, copies, "ngram-copies"))
+    sets = stored_copy(spark, distinct.select("doc_id", "n", "prefix", F.xxhash64("n", "prefix").alias("grouped")), "ngram-sets")
+    groups = stored_copy(spark, sets.groupBy("grouped").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where(F.col("members") > 1), "ngram-groups")
+    others = sets.join(groups, "grouped").where(F.col("doc_id") != F.col("leader")).select("doc_id")
+    led = without_ids(sets, stored_copy(spark, others, "ngram-others")).select("grouped", "n", F.posexplode("prefix").alias("at", "gram"))
+    shared = stored_copy(spark, led.groupBy("gram").agg(F.count("*").alias("groups")).where(F.col("groups") > 1).select("gram"), "ngram-shared")
+    led, _ = screened(led, F.col("gram"), shared, F.col("gram"))
     # Linking sets differ in size by less than one band, so they meet in the
     # band of the larger one.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100 / rule.percent)) + 1e-9))
     banded = led.join(shared, "gram").select("grouped", "at", F.explode(F.array(F.xxhash64("gram", band), F.xxhash64("gram", band + 1))).alias("bucket"))
     members = sets.select("doc_id", "n", "grouped")
     across = banded.join(members, "grouped").select("bucket", "doc_id", "n", (F.col("n") - F.col("at")).alias("left"))
-    within = members.join(groups.where(F.col("members") > 1).select("grouped"), "grouped").select(F.col("grouped").alias("bucket"), "doc_id", "n", F.col("n").alias("left"))
-    met = across.union(within)
+    within = members.join(groups.select("grouped"), "grouped").select(F.col("grouped").alias("bucket"), "doc_id", "n", F.col("n").alias("left"))
+    met = stored_copy(spark, across.union(within), "ngram-met")
     return met.join(met.groupBy("bucket").agg(F.count("*").alias("met")).where(F.col("met") > 1).select("bucket"), "bucket")
 
 
