@@ -58,8 +58,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     struct(start, end), in order.
 
     Repeated digests are counted with map-side aggregation, so a line that
-    most documents share is one row per task; joining them back to the units
-    is a plain equi-join whose skewed keys Spark splits.
+    most documents share is one row per task there. Joining them back to the
+    units brings all occurrences of one digest to one task.
     """
     found = stored_copy(docs.sparkSession, hashed_units(docs), "text-units")
     first = F.min(F.struct("doc_id", "at")).alias("first")
