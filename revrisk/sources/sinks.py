@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from revrisk.schema import MODELING_TYPES
 from revrisk.sources.tables import _is_path_not_found, cast_declared, read_csv_text
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders that this process wrote as intermediate tables, by their unique names.
+STORED: dict[str, str] = {}
+
 
 def is_parquet_path(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -61,9 +66,27 @@ def load_saved_table(spark: SparkSession, path: str, types: Mapping[str, str] =
 def stored_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the checkpoint folder and read
     back: later branches read stored rows instead of recomputing the plan,
-    and a lost executor costs a re-read, not a rebuild."""
+    and a lost executor costs a re-read, not a rebuild. The shuffle files
+    behind the written rows are removed at once."""
     from revrisk.session import scratch_path
 
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    STORED[path.rsplit("/", 1)[-1]] = path
     return spark.read.parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored_copy` wrote in this run, once nothing
+    reads them any more. Other tables are left alone."""
+    for table in tables:
+        folders = {file.rsplit("/", 2)[-2] for file in table.inputFiles()}
+        for path in filter(None, (STORED.pop(folder, None) for folder in folders)):
+            spark = table.sparkSession
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
