@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revrisk.llm.text import WHITE_SPACE, read_documents, screened, summed_counts, without_ids
-from revrisk.sources.sinks import stored_copy
+from revrisk.sources.sinks import discard, stored_copy
 
 SLOTS = 2**20
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
@@ -162,14 +162,23 @@ def shared_members(found: DataFrame, rule: Rule) -> DataFrame:
     across = banded.join(members, "grouped").select("bucket", "doc_id", "n", (F.col("n") - F.col("at")).alias("left"))
     within = members.join(groups.select("grouped"), "grouped").select(F.col("grouped").alias("bucket"), "doc_id", "n", F.col("n").alias("left"))
     met = stored_copy(spark, across.union(within), "ngram-met")
-    return met.join(met.groupBy("bucket").agg(F.count("*").alias("met")).where(F.col("met") > 1).select("bucket"), "bucket")
+    several = met.groupBy("bucket").agg(F.count("*").alias("met")).where(F.col("met") > 1).select("bucket")
+    buckets = stored_copy(spark, met.join(several, "bucket"), "ngram-buckets")
+    discard(sets, met)
+    return buckets
 
 
-def links(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
+def links(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     """The rows of ``pairs`` (x, y) whose sets really link.
 
-    ``texts`` (doc_id, grams) holds the sets as bytes.
+    Only the documents that occur in a pair are read for their sets.
     """
+    spark = pairs.sparkSession
+
+    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(rule.words)
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [shingler.shingles(text).tobytes() for text in batch["text"]]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,8 +191,14 @@ def links(pairs: DataFrame, texts: DataFrame, rule: Rule) -> DataFrame:
                 linked.append(100 * common >= rule.percent * (len(both) - common))
             yield batch.loc[linked, ["x", "y"]]
 
+    paired = pairs.select(F.explode(F.array("x", "y")).alias("doc_id"))
+    possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), paired, F.col("doc_id"))
+    texts = stored_copy(spark, possible.mapInPandas(grams, "doc_id bigint, grams binary").dropDuplicates(["doc_id"]), "ngram-texts")
     left, right = (texts.select(F.col("doc_id").alias(key), F.col("grams").alias(side)) for key, side in (("x", "left"), ("y", "right")))
-    return pairs.join(right, "y").join(left, "x").select("x", "y", "left", "right").mapInPandas(compare, "x bigint, y bigint")
+    compared = pairs.join(right, "y").join(left, "x").select("x", "y", "left", "right").mapInPandas(compare, "x bigint, y bigint")
+    linked = stored_copy(spark, compared, "ngram-links")
+    discard(texts)
+    return linked
 
 
 def components(edges: DataFrame, known: DataFrame) -> DataFrame:
@@ -216,16 +231,7 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
     """
     spark = docs.sparkSession
     found = stored_copy(spark, prefixes(docs, rule), "ngram-prefixes")
-    met = stored_copy(spark, shared_members(found, rule), "ngram-buckets")
-
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(rule.words)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [shingler.shingles(text).tobytes() for text in batch["text"]]})
-
-    wanted = met.select("doc_id").distinct()
-    possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("doc_id"))
-    sets = stored_copy(spark, possible.join(wanted, "doc_id").mapInPandas(grams, "doc_id bigint, grams binary"), "ngram-texts")
+    met = shared_members(found, rule)
 
     def may_link(n: Column, left: Column, m: Column, other_left: Column) -> Column:
         """False for sizes too far apart, and where the first shared n-gram
@@ -254,7 +260,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
         pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["x", "y"], "left_anti")
         pairs = stored_copy(spark, pairs, "ngram-pairs")
         tried = pairs if tried is None else tried.union(pairs)
-        linked = stored_copy(spark, links(pairs, sets, rule), "ngram-links")
+        discard(open_members)
+        linked = links(pairs, docs, rule)
         if not linked.isEmpty():
             labels = components(linked, labels)
     same = found.where(F.col("n") > 0).groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
