@@ -153,7 +153,6 @@ def shared_members(found: DataFrame, rule: Rule) -> DataFrame:
     others = sets.join(groups, "grouped").where(F.col("doc_id") != F.col("leader")).select("doc_id")
     led = without_ids(sets, stored_copy(spark, others, "ngram-others")).select("grouped", "n", F.posexplode("prefix").alias("at", "gram"))
     shared = stored_copy(spark, led.groupBy("gram").agg(F.count("*").alias("groups")).where(F.col("groups") > 1).select("gram"), "ngram-shared")
-    led, _ = screened(led, F.col("gram"), shared, F.col("gram"))
     # Linking sets differ in size by less than one band, so they meet in the
     # band of the larger one.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100 / rule.percent)) + 1e-9))
@@ -191,9 +190,9 @@ def links(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
                 linked.append(100 * common >= rule.percent * (len(both) - common))
             yield batch.loc[linked, ["x", "y"]]
 
-    paired = pairs.select(F.explode(F.array("x", "y")).alias("doc_id"))
+    paired = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
     possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), paired, F.col("doc_id"))
-    texts = stored_copy(spark, possible.mapInPandas(grams, "doc_id bigint, grams binary").dropDuplicates(["doc_id"]), "ngram-texts")
+    texts = stored_copy(spark, possible.join(paired, "doc_id", "left_semi").mapInPandas(grams, "doc_id bigint, grams binary"), "ngram-texts")
     left, right = (texts.select(F.col("doc_id").alias(key), F.col("grams").alias(side)) for key, side in (("x", "left"), ("y", "right")))
     compared = pairs.join(right, "y").join(left, "x").select("x", "y", "left", "right").mapInPandas(compare, "x bigint, y bigint")
     linked = stored_copy(spark, compared, "ngram-links")
