@@ -14,17 +14,21 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revrisk.llm.text import WORD_PATTERN, read_documents, summed_counts
+from revrisk.llm.text import read_documents, summed_counts
 from revrisk.sources.sinks import stored_copy
 
 WINDOW = 4096
@@ -57,7 +61,7 @@ class WordTokens(dict):
     what the whole tokenizer gives.
     """
 
-    def __init__(self, vocabulary: str, capacity: int = 300_000, trial: int = 300):
+    def __init__(self, vocabulary: str, capacity: int = 500_000, trial: int = 300):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
@@ -66,13 +70,15 @@ class WordTokens(dict):
         self.characters = byte_characters()
 
     def whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def run(self, letters: str) -> bytes:
         found = self.runs.get(letters)
         if found is None:
-            spelled = letters.encode().decode("latin-1").translate(self.characters)
-            found = np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
+            spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.characters)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
             if len(self.runs) < self.capacity:
                 self.runs[letters] = found
         return found
@@ -91,10 +97,23 @@ class WordTokens(dict):
             self[word] = found
         return found
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """Ids of the text and the separator that ends every document."""
-        found = b"".join(map(self.__getitem__, WORD_PATTERN.findall(text or "")))
-        return np.append(np.frombuffer(found, dtype="<u4"), np.uint32(SEPARATOR))
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Per text its ids and the separator that ends every document.
+
+        Each distinct word of ``texts`` is looked up once. Words end at the
+        six ASCII white-space characters only.
+        """
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        found = words.flatten().dictionary_encode()
+        tokens = pa.array([self[word] for word in found.dictionary.to_pylist()], pa.large_binary()).take(found.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, tokens), pa.scalar(b"", pa.large_binary()))
+        return [np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(SEPARATOR)) for ids in joined.to_pylist()]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The words that a Python worker knows, kept from task to task."""
+    return WordTokens(vocabulary)
 
 
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -102,13 +121,15 @@ def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     width = id_type(vocabulary)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(shared.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_tokens(shared.value)
         for batch in batches:
-            found = [words.ids(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in found], "ids": [x.astype(width).tobytes() for x in found]})
+            found = words.ids(batch["text"])
+            lengths = pa.array([len(ids) for ids in found], pa.int64())
+            stored = pa.array([ids.astype(width).tobytes() for ids in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), lengths, stored], ["doc_id", "n_tokens", "ids"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n_tokens bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary")
 
 
 def vocabulary_size(vocabulary: str) -> int:
