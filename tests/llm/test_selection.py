@@ -8,11 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from revrisk.llm.mixing import mixed_documents, mixing_plan, source_targets
-from revrisk.llm.packing import VOCABULARY_FILE, WINDOW, pack, read_vocabulary
+from revrisk.llm.packing import VOCABULARY_FILE, WINDOW, WordTokens, pack, read_vocabulary
 from revrisk.llm.quality_rules import judge, without_rejected
 from revrisk.llm.sharding import shard_by_bytes
 
@@ -67,6 +68,16 @@ def test_pieces_give_every_token_once(odd_documents, odd_texts, no_documents):
     assert pack(no_documents, read_vocabulary()).count() == 0
 
 
+@pytest.mark.parametrize("capacity", [3, 1000])
+def test_word_lookup_gives_the_tokenizers_ids(odd_texts, capacity):
+    texts = [*odd_texts, "don't É'S 123abc x.. \x1c\x85 ß İ ﬁ e\u0301", "\n two  spaces \x0b", "日本語 テスト, hello."]
+    words = WordTokens(read_vocabulary(), capacity=capacity, trial=2)
+    expected = [[*words.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for _ in range(2):
+        assert [x.tolist() for x in words.ids(pa.array(texts))] == expected
+    assert len(words) <= capacity and words.ids(pa.array([], pa.string())) == []
+
+
 def test_quality_counts(spark, odd_documents, odd_texts, no_documents):
     for r in judge(odd_documents).collect():
         text = odd_texts[r["doc_id"]] or ""
