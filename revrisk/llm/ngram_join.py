@@ -8,7 +8,9 @@ the first few of each in one common order, so only those prefixes are joined:
    all documents, so that shared passages and boilerplate come last.
 2. Documents with equal prefixes and set size collapse into one group, and
    groups are paired through the n-grams that several of them share.
-3. Groups expand to their distinct sets, which are compared exactly.
+3. Groups expand to their distinct sets. A short sketch of each set bounds how
+   much two sets differ and rules out most pairs; the others are compared
+   exactly.
 
 What is wanted is which documents hang together, not every pair. Each shared
 n-gram first compares its members with one of them; only members that this
@@ -44,6 +46,11 @@ class Rule:
     def least_overlap(self, size: np.ndarray) -> np.ndarray:
         return -(-self.percent * size // 100)
 
+    def allows(self, different: int, sizes: int) -> bool:
+        """Whether sets with ``sizes`` n-grams together link if ``different``
+        of these are in one set only."""
+        return (100 + self.percent) * different <= (100 - self.percent) * sizes
+
 
 class Shingler:
     """Hashes word n-grams of whole texts with array operations.
@@ -98,6 +105,26 @@ class Shingler:
         return np.unique(mixed)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash slot: whether an odd number of n-grams fall there.
+
+    An n-gram in one of two sets changes one bit, so their sketches differ in
+    no more bits than the sets in n-grams. There are about as many slots as
+    n-grams, always a power of two.
+    """
+    slots = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """A lower bound, from their sketches, on how many n-grams are in only one
+    of two sets. The longer sketch is folded to the length of the shorter."""
+    words = min(len(one), len(two)) // 8
+    folded = [np.bitwise_xor.reduce(np.frombuffer(x, dtype=np.uint64).reshape(-1, words), axis=0) for x in (one, two)]
+    return int(np.bitwise_count(folded[0] ^ folded[1]).sum())
+
+
 def slot_counts(docs: DataFrame, rule: Rule) -> np.ndarray:
     """How many documents have an n-gram in each of ``SLOTS`` hash slots.
 
@@ -115,8 +142,9 @@ def slot_counts(docs: DataFrame, rule: Rule) -> np.ndarray:
 
 
 def prefixes(docs: DataFrame, rule: Rule) -> DataFrame:
-    """Per document: set size ``n``, a 128-bit digest of the set (a, b) and
-    its prefix, the rarest n-grams of which a linking document has one."""
+    """Per document: set size ``n``, a 128-bit digest of the set (a, b), its
+    prefix, the rarest n-grams of which a linking document has one, and its
+    sketch."""
     order = docs.sparkSession.sparkContext.broadcast(slot_counts(docs, rule))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,43 +158,60 @@ def prefixes(docs: DataFrame, rule: Rule) -> DataFrame:
                 first = found[np.lexsort((found, rank[found % np.uint64(SLOTS)]))[:length]]
                 a = int(np.bitwise_xor.reduce(found * MIXERS[1] ^ found >> np.uint64(32))) if n else 0
                 b = int(np.add.reduce((found ^ found >> np.uint64(27)) * MIXERS[2])) if n else 0
-                rows.append((doc_id, n, a - 2**63, b - 2**63, first.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "prefix"])
+                rows.append((doc_id, n, a - 2**63, b - 2**63, first.view(np.int64), sketch(found)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "prefix", "sketch"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, a bigint, b bigint, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n bigint, a bigint, b bigint, prefix array<bigint>, sketch binary")
 
 
 def shared_members(found: DataFrame, rule: Rule) -> DataFrame:
-    """Rows (bucket, doc_id, n, left): distinct sets that must be compared when
-    they meet in a bucket.
+    """Rows (bucket, doc_id, n, left, hub, members): distinct sets that must be
+    compared when they meet in a bucket.
 
     A bucket is an n-gram that two prefix groups share, within a band of set
     sizes, or a prefix group that holds several sets. ``left`` counts the
-    set's n-grams from that one on, in the common order.
+    set's n-grams from that one on, in the common order. ``hub`` is the
+    bucket's member with the smallest id, ``members`` their number.
     """
     spark = found.sparkSession
     firsts = found.groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
     copies = found.join(firsts, ["n", "a", "b"]).where((F.col("doc_id") != F.col("first")) | (F.col("n") == 0)).select("doc_id")
-    distinct = without_ids(found, stored_copy(spark, copies, "ngram-copies"))
+    distinct = without_ids(found.drop("sketch"), stored_copy(spark, copies, "ngram-copies"))
     sets = stored_copy(spark, distinct.select("doc_id", "n", "prefix", F.xxhash64("n", "prefix").alias("grouped")), "ngram-sets")
-    groups = stored_copy(spark, sets.groupBy("grouped").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members")).where(F.col("members") > 1), "ngram-groups")
-    others = sets.join(groups, "grouped").where(F.col("doc_id") != F.col("leader")).select("doc_id")
-    led = without_ids(sets, stored_copy(spark, others, "ngram-others")).select("grouped", "n", F.posexplode("prefix").alias("at", "gram"))
+    groups = sets.groupBy("grouped").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets")).where(F.col("sets") > 1)
+    grouped = stored_copy(spark, sets.select("doc_id", "n", "grouped").join(groups, "grouped"), "ngram-groups")
+    others = grouped.where(F.col("doc_id") != F.col("leader")).select("grouped", F.col("doc_id").alias("other"))
+    led = without_ids(sets, others.select(F.col("other").alias("doc_id"))).select("doc_id", "grouped", "n", F.posexplode("prefix").alias("at", "gram"))
     shared = stored_copy(spark, led.groupBy("gram").agg(F.count("*").alias("groups")).where(F.col("groups") > 1).select("gram"), "ngram-shared")
     # Linking sets differ in size by less than one band, so they meet in the
     # band of the larger one.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100 / rule.percent)) + 1e-9))
-    banded = led.join(shared, "gram").select("grouped", "at", F.explode(F.array(F.xxhash64("gram", band), F.xxhash64("gram", band + 1))).alias("bucket"))
-    members = sets.select("doc_id", "n", "grouped")
-    across = banded.join(members, "grouped").select("bucket", "doc_id", "n", (F.col("n") - F.col("at")).alias("left"))
-    within = members.join(groups.select("grouped"), "grouped").select(F.col("grouped").alias("bucket"), "doc_id", "n", F.col("n").alias("left"))
-    met = stored_copy(spark, across.union(within), "ngram-met")
-    several = met.groupBy("bucket").agg(F.count("*").alias("met")).where(F.col("met") > 1).select("bucket")
+    bucket = F.explode(F.array(F.xxhash64("gram", band), F.xxhash64("gram", band + 1))).alias("bucket")
+    leaders = stored_copy(spark, led.join(shared, "gram").select("grouped", bucket, "doc_id", "n", (F.col("n") - F.col("at")).alias("left")), "ngram-leaders")
+    # Sets of one group have the same size and prefix, so they go where their leader goes.
+    led_by, _ = screened(leaders, F.col("grouped"), others, F.col("grouped"))
+    across = led_by.join(others, "grouped").select("bucket", F.col("other").alias("doc_id"), "n", "left")
+    within = grouped.select(F.col("grouped").alias("bucket"), "doc_id", "n", F.col("n").alias("left"))
+    met = leaders.drop("grouped").union(across).union(within)
+    several = met.groupBy("bucket").agg(F.min(F.struct("doc_id", "n", "left")).alias("hub"), F.count("*").alias("members")).where(F.col("members") > 1)
     buckets = stored_copy(spark, met.join(several, "bucket"), "ngram-buckets")
-    discard(sets, met)
+    discard(sets, leaders)
     return buckets
 
 
+def possible_links(pairs: DataFrame, found: DataFrame, rule: Rule) -> DataFrame:
+    """``pairs`` (x, y) without those that the sets' sketches rule out."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = (batch[c] for c in ("one", "two", "sizes"))
+            yield batch.loc[[rule.allows(least_difference(one, two), sizes) for one, two, sizes in zip(*columns, strict=True)], ["x", "y"]]
+
+    left, right = (found.select(F.col("doc_id").alias(key), F.col("sketch").alias(side), F.col("n").alias(size)) for key, side, size in (("x", "one", "n"), ("y", "two", "m")))
+    sketched = pairs.join(right, "y").join(left, "x").select("x", "y", "one", "two", (F.col("n") + F.col("m")).alias("sizes"))
+    return sketched.mapInPandas(compare, "x bigint, y bigint")
+
+
 def links(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     """The rows of ``pairs`` (x, y) whose sets really link.
 
@@ -200,15 +245,16 @@ def links(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     return linked
 
 
-def components(edges: DataFrame, known: DataFrame) -> DataFrame:
-    """(doc_id, component): the smallest id reachable from every document of
-    ``known`` (doc_id, component) when ``edges`` (x, y) are added to it.
+def components(edges: DataFrame, known: DataFrame | None) -> DataFrame:
+    """(doc_id, component): the smallest id reachable from every document that
+    ``edges`` (x, y) or earlier components ``known`` (doc_id, component) name.
 
     Every round gives a node the smallest label among its neighbours and
     then its label's label, until nothing changes.
     """
     spark = edges.sparkSession
-    both = edges.union(edges.select("y", "x")).union(known.select("doc_id", "component")).union(known.select("component", "doc_id"))
+    edges = edges if known is None else edges.union(known)
+    both = edges.union(edges.select(*reversed(edges.columns)))
     both = stored_copy(spark, both.toDF("doc_id", "other").distinct(), "ngram-edges")
     labels = stored_copy(spark, both.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("component")), "ngram-labels")
     while True:
@@ -238,10 +284,24 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
         overlap = (100 + rule.percent) * F.least(left, other_left) >= rule.percent * (n + m)
         return overlap & (100 * F.least(n, m) >= rule.percent * F.greatest(n, m))
 
-    labels = met.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    tried = None
-    for turn in range(hub_rounds + 1):
-        placed = met.join(labels, "doc_id")
+    with_hub = may_link(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"))
+    pairs = met.where((F.col("doc_id") != F.col("hub.doc_id")) & with_hub).select(F.col("hub.doc_id").alias("x"), F.col("doc_id").alias("y"))
+    labels = tried = open_members = None
+    # Two members are done with once they are compared.
+    crowded = met.where(F.col("members") > 2).drop("hub", "members")
+    for turn in range(1, hub_rounds + 2):
+        pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["x", "y"], "left_anti")
+        pairs = stored_copy(spark, pairs, "ngram-pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        if open_members is not None:
+            discard(open_members)
+        linked = links(stored_copy(spark, possible_links(pairs, found, rule), "ngram-possible"), docs, rule)
+        if not linked.isEmpty():
+            labels = components(linked, labels)
+        if turn > hub_rounds:
+            break
+        component = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
+        placed = (crowded if labels is None else crowded.join(labels, "doc_id", "left")).withColumn("component", component)
         # The hub is a member of the bucket's first component, another one each turn.
         draw = F.xxhash64("doc_id", F.lit(turn)).alias("draw")
         hub = F.min(F.struct("component", draw, "doc_id", "n", "left")).alias("hub")
@@ -250,21 +310,16 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), hub_rounds: int = 2) -
         if open_members.isEmpty():
             break
         if turn < hub_rounds:
-            pairs = open_members.where(may_link(F.col("n"), F.col("left"), F.col("hub.n"), F.col("hub.left"))).select(F.col("hub.doc_id").alias("x"), F.col("doc_id").alias("y"))
+            pairs = open_members.where(with_hub).select(F.col("hub.doc_id").alias("x"), F.col("doc_id").alias("y"))
         else:
             # What no hub joined is compared with every member elsewhere.
             others = placed.select("bucket", F.col("doc_id").alias("x"), F.col("n").alias("m"), F.col("left").alias("other_left"), F.col("component").alias("elsewhere"))
             apart = (F.col("elsewhere") != F.col("component")) & ((F.col("elsewhere") == F.col("hub.component")) | (F.col("x") < F.col("doc_id")))
             pairs = open_members.join(others, "bucket").where(apart & may_link(F.col("n"), F.col("left"), F.col("m"), F.col("other_left"))).select("x", F.col("doc_id").alias("y"))
-        pairs = pairs.distinct() if tried is None else pairs.distinct().join(tried, ["x", "y"], "left_anti")
-        pairs = stored_copy(spark, pairs, "ngram-pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        discard(open_members)
-        linked = links(pairs, docs, rule)
-        if not linked.isEmpty():
-            labels = components(linked, labels)
     same = found.where(F.col("n") > 0).groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
-    classed = same.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select("n", "a", "b", F.coalesce("component", "first").alias("component_id"))
+    if labels is not None:
+        same = same.join(labels.withColumnRenamed("doc_id", "first"), "first", "left")
+    classed = same.select("n", "a", "b", (F.col("first") if labels is None else F.coalesce("component", "first")).alias("component_id"))
     return found.join(classed, ["n", "a", "b"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

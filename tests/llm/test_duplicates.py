@@ -6,9 +6,11 @@ import hashlib
 import re
 from itertools import combinations
 
+import numpy as np
+
 from revrisk.llm.exact_dedup import build_directory, exact_duplicates
 from revrisk.llm.line_dedup import line_chunks, remove_repeated_chunks
-from revrisk.llm.ngram_join import Rule, near_duplicates, one_of_each_class
+from revrisk.llm.ngram_join import Rule, least_difference, near_duplicates, one_of_each_class, sketch
 from revrisk.llm.substring_dedup import remove_repeated_passages
 from revrisk.llm.text import LOWER, UPPER
 
@@ -67,6 +69,19 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_sketches_never_overstate_the_difference():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(0, 2**64, 3000, dtype=np.uint64)
+    for size, other, shared in ((1, 1, 0), (1, 70, 1), (64, 65, 60), (1000, 900, 850), (1000, 1100, 0), (2000, 40, 40)):
+        one, two = pool[:size], pool[size - shared : size - shared + other]
+        different = len(np.setxor1d(one, two))
+        assert least_difference(sketch(one), sketch(two)) <= different
+    assert least_difference(sketch(pool[:1000]), sketch(pool[:1000])) == 0
+    assert not Rule().allows(least_difference(sketch(pool[:1000]), sketch(pool[1000:2000])), 2000)
+    # 8 of 10 n-grams shared: 2 of 18 are in one set only.
+    assert Rule().allows(2, 18) and not Rule().allows(3, 18)
+
+
 def test_line_chunks_join_back_and_later_copies_go(odd_documents, odd_texts, no_documents):
     rows = odd_documents.select("doc_id", line_chunks(odd_documents["text"]).alias("c")).collect()
     chunks = {r["doc_id"]: r["c"] for r in rows}
