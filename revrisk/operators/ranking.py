@@ -10,13 +10,12 @@ set, so only the boundary is resolved:
 
 1. the running sums over distinct scores give, for each cut k, the boundary
    score: all rows of higher scores are in, all of lower scores out;
-2. rows of the boundary score are narrowed by id-prefix buckets (running
-   sums over each bucket level, a few hundred buckets per level) to the one
-   bucket the k-th row falls in;
-3. only that bucket's rows are numbered in id order.
+2. rows of the boundary score are range-partitioned by id and counted per
+   range, which gives the one range the k-th row falls in;
+3. only that range's rows are numbered in id order.
 
 A score shared by a large share of the rows is thereby spread over many
-tasks, and no step holds more than one bucket of one score in a task.
+tasks, and no step holds more than one range of ids in a task.
 """
 
 from __future__ import annotations
@@ -30,8 +29,6 @@ from pyspark.sql import functions as F
 from revrisk.sources.sinks import stored_copy
 
 SCORE_DECIMALS = 6
-# Id-prefix lengths of the bucket levels that narrow a boundary score.
-PREFIX_LEVELS = (2, 4)
 
 
 def rounded_score(c: Column, decimals: int = SCORE_DECIMALS) -> Column:
@@ -154,37 +151,32 @@ def top_hits(
         "*", F.inline(F.filter(cut_array, lambda x: (F.col("_before") < x["k"]) & (x["k"] <= F.col("_before") + F.col("n_s"))))
     ).select("_g", score, "cut", (F.col("k") - F.col("_before")).alias("_m"), *[f"_acc_{c}" for c in indicators])
 
-    # Rows of each boundary score, once per cut that ends inside it.
+    # Rows of each boundary score, once per cut that ends inside it, in ranges
+    # of ids. They are written, so that every later read sees the same ranges.
     at_boundary = rows.join(boundary.select("_g", score, "cut"), ["_g", score]).drop(score)
-    state = boundary.drop(score).withColumn("_pfx", F.lit(""))
-    text = F.coalesce(F.col(tiebreak).cast("string"), F.lit(""))
-    previous = 0
-    for length in PREFIX_LEVELS:
-        narrowed = at_boundary.join(state.select("_g", "cut", "_pfx"), ["_g", "cut"]).where(F.substring(text, 1, max(previous, 0)) == F.col("_pfx"))
-        buckets = narrowed.groupBy("_g", "cut", F.substring(text, 1, length).alias("_p")).agg(
-            F.count(F.lit(1)).alias("n_p"), *[F.sum(c).alias(f"_b_{c}") for c in indicators]
-        )
-        earlier = Window.partitionBy("_g", "cut").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-        buckets = buckets.select(
-            "_g",
-            "cut",
-            "_p",
-            "n_p",
-            F.coalesce(F.sum("n_p").over(earlier), F.lit(0)).alias("_bp"),
-            *[F.coalesce(F.sum(f"_b_{c}").over(earlier), F.lit(0)).alias(f"_e_{c}") for c in indicators],
-        )
-        chosen = state.drop("_pfx").join(buckets, ["_g", "cut"]).where((F.col("_bp") < F.col("_m")) & (F.col("_m") <= F.col("_bp") + F.col("n_p")))
-        state = chosen.select(
-            "_g",
-            "cut",
-            (F.col("_m") - F.col("_bp")).alias("_m"),
-            *[(F.col(f"_acc_{c}") + F.col(f"_e_{c}")).alias(f"_acc_{c}") for c in indicators],
-            F.col("_p").alias("_pfx"),
-        )
-        previous = length
+    ranged = at_boundary.repartitionByRange("_g", "cut", F.col(tiebreak).asc_nulls_first()).withColumn("_range", F.spark_partition_id())
+    ranged = stored_copy(rows.sparkSession, ranged, "boundary-rows")
+    sizes = ranged.groupBy("_g", "cut", "_range").agg(F.count(F.lit(1)).alias("n_r"), *[F.sum(c).alias(f"_r_{c}") for c in indicators])
+    earlier = Window.partitionBy("_g", "cut").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        "_g",
+        "cut",
+        "_range",
+        "n_r",
+        F.coalesce(F.sum("n_r").over(earlier), F.lit(0)).alias("_skipped"),
+        *[F.coalesce(F.sum(f"_r_{c}").over(earlier), F.lit(0)).alias(f"_e_{c}") for c in indicators],
+    )
+    holds_kth = (F.col("_skipped") < F.col("_m")) & (F.col("_m") <= F.col("_skipped") + F.col("n_r"))
+    chosen = boundary.drop(score).join(sizes, ["_g", "cut"]).where(holds_kth).select(
+        "_g",
+        "cut",
+        "_range",
+        (F.col("_m") - F.col("_skipped")).alias("_m"),
+        *[(F.col(f"_acc_{c}") + F.col(f"_e_{c}")).alias(f"_acc_{c}") for c in indicators],
+    )
 
-    # Number the rows of the one remaining bucket per cut in id order.
-    last = at_boundary.join(state, ["_g", "cut"]).where(F.substring(text, 1, previous) == F.col("_pfx"))
+    # Number the rows of the one remaining range per cut in id order.
+    last = ranged.join(chosen, ["_g", "cut", "_range"])
     in_id_order = Window.partitionBy("_g", "cut").orderBy(F.col(tiebreak).asc_nulls_first())
     last = last.withColumn("_rn", F.row_number().over(in_id_order))
     tail = last.groupBy("_g", "cut").agg(
@@ -225,10 +217,12 @@ def top_k_metrics(
     )
 
 
-def ranking_report(scored: DataFrame, by: Sequence[str] = (), fraction: float = 0.10, score: str = "score", label: str = "label", tiebreak: str = "order_id") -> DataFrame:
-    """Curve and top-k metrics per group in one table; both read one
-    stored copy of the narrow scored rows."""
-    narrow = stored_copy(scored.sparkSession, scored.select(*by, score, label, tiebreak), "report-rows")
+def ranking_report(scored: DataFrame, by: Sequence[str] = (), fraction: float = 0.10, score: str = "score", label: str = "label", tiebreak: str = "order_id", store: bool = True) -> DataFrame:
+    """Curve and top-k metrics per group in one table; both read one copy of
+    the narrow scored rows, written first unless ``store`` is off."""
+    narrow = scored.select(*by, score, label, tiebreak)
+    if store:
+        narrow = stored_copy(scored.sparkSession, narrow, "report-rows")
     curves = curve_metrics(narrow, by, score, label)
     tops = top_k_metrics(narrow, by, fraction, None, score, label, tiebreak, store=False)
     if not by:

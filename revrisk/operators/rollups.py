@@ -82,6 +82,12 @@ def _cents(c: str) -> Column:
     return F.col(c).cast("decimal(20,2)")
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` without exact repeats, dealt by ``key``: a join or grouping by
+    that key can then use the same shuffle."""
+    return rows.repartition(key).dropDuplicates()
+
+
 def _first_by_item(value: str) -> Column:
     """Non-null ``value`` of the line with the smallest ``order_item_id``
     among lines that have both."""
@@ -99,7 +105,7 @@ def order_item_rollup(items: DataFrame) -> DataFrame:
     """
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
     # Exact repeated rows count once: de-duplicate on every column the export has.
-    distinct = items.dropDuplicates().select(lines.columns)
+    distinct = distinct_rows(items, "order_id").select(lines.columns)
     agg = distinct.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum(_cents("price")).alias("order_value"),
         F.sum(_cents("freight_value")).alias("freight_value"),

@@ -27,6 +27,7 @@ from revrisk.operators.ranking import (
 )
 from revrisk.plans.features import seller_history
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
+from revrisk.sources.sinks import stored_copy
 
 DEFAULT_COST = 1.0
 DEFAULT_BENEFIT = 4.0
@@ -50,7 +51,8 @@ def freight_share_scored(modeling: DataFrame) -> DataFrame:
 def metrics_summary(scored: DataFrame, fraction: float = 0.10) -> DataFrame:
     """One row: n, n_pos, roc_auc, pr_auc, precision and recall at the top
     ``fraction``, and the Brier score."""
-    report = ranking_report(scored, (), fraction)
+    scored = stored_copy(scored.sparkSession, scored.select("score", "label", "order_id"), "scored-rows")
+    report = ranking_report(scored, (), fraction, store=False)
     brier = scored.agg(F.avg(F.pow(F.col("score") - F.col("label").cast("double"), 2)).alias("brier"), F.lit(1).alias("_one"))
     return report.withColumn("_one", F.lit(1)).join(brier, "_one").select(
         "n",

@@ -19,6 +19,7 @@ from revrisk.plans.evaluation import metrics_summary
 from revrisk.plans.features import with_time_split
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
 from revrisk.plans.training import LOGISTIC, fit_model, score_rows, stored_features
+from revrisk.sources.sinks import stored_copy
 
 PSI_FEATURES = ("order_value", "freight_value", "num_items", "payment_installments", "estimated_delivery_days")
 PSI_FLOOR = 0.0001
@@ -31,16 +32,21 @@ def _long_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(pairs.alias("p")).select("p.feature", "p.value")
 
 
-def decile_edges(base: DataFrame, names: Sequence[str], quantiles: int = PSI_QUANTILES) -> DataFrame:
-    """``feature, edge``: for j = 1..quantiles-1, the smallest base value v
-    with at least j/quantiles of the non-null base values at most v;
-    repeated edges appear once.
+def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``feature, value, c``: how often each value of each column occurs."""
+    return _long_values(rows, names).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+
+
+def decile_edges(counts: DataFrame, quantiles: int = PSI_QUANTILES) -> DataFrame:
+    """``feature, edge``: for j = 1..quantiles-1, the smallest value v with at
+    least j/quantiles of the counted non-null values at most v; repeated edges
+    appear once.
 
     Exact: the cumulative count runs over each feature's distinct values,
     whose number is bounded by the value domain (cents, counts, days), not by
     the number of rows.
     """
-    counts = _long_values(base, names).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    counts = counts.where(F.col("value").isNotNull())
     upto = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.select("feature", "value", F.sum("c").over(upto).alias("cum"), F.sum("c").over(Window.partitionBy("feature")).alias("n"))
     js = F.sequence(F.lit(1), F.lit(quantiles - 1))
@@ -55,23 +61,26 @@ def decile_edges(base: DataFrame, names: Sequence[str], quantiles: int = PSI_QUA
 def population_stability(base: DataFrame, current: DataFrame, names: Sequence[str] = PSI_FEATURES) -> DataFrame:
     """PSI per feature between ``base`` and ``current`` rows over the base
     deciles, plus one bin for nulls; shares are floored at 0.0001."""
-    edges = decile_edges(base, names).groupBy("feature").agg(F.array_sort(F.collect_list("edge")).alias("edges"))
+    spark = base.sparkSession
+    base_counts = stored_copy(spark, value_counts(base, names), "base-values")
+    current_counts = stored_copy(spark, value_counts(current, names), "current-values")
+    edges = decile_edges(base_counts).groupBy("feature").agg(F.array_sort(F.collect_list("edge")).alias("edges"))
 
-    def binned(rows: DataFrame, side: str) -> DataFrame:
-        values = _long_values(rows, names).join(edges, "feature", "left")
+    def binned(counts: DataFrame, side: str) -> DataFrame:
+        values = counts.join(edges, "feature", "left")
         over = F.size(F.filter(F.coalesce(F.col("edges"), F.array().cast("array<double>")), lambda e: F.col("value") > e))
         bin_id = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(over)
-        return values.groupBy("feature", bin_id.alias("bin")).agg(F.count(F.lit(1)).alias(side))
+        return values.groupBy("feature", bin_id.alias("bin")).agg(F.sum("c").alias(side))
 
-    totals_b = _long_values(base, names).groupBy("feature").agg(F.count(F.lit(1)).alias("n_base"))
-    totals_c = _long_values(current, names).groupBy("feature").agg(F.count(F.lit(1)).alias("n_current"))
-    bins = binned(base, "b").join(binned(current, "c"), ["feature", "bin"], "full")
+    totals_b = base_counts.groupBy("feature").agg(F.sum("c").alias("n_base"))
+    totals_c = current_counts.groupBy("feature").agg(F.sum("c").alias("n_current"))
+    bins = binned(base_counts, "b").join(binned(current_counts, "in_current"), ["feature", "bin"], "full")
     bins = bins.join(totals_b, "feature", "left").join(totals_c, "feature", "left")
     p = F.greatest(F.coalesce(F.col("b"), F.lit(0)) / F.col("n_base"), F.lit(PSI_FLOOR))
-    q = F.greatest(F.coalesce(F.col("c"), F.lit(0)) / F.col("n_current"), F.lit(PSI_FLOOR))
+    q = F.greatest(F.coalesce(F.col("in_current"), F.lit(0)) / F.col("n_current"), F.lit(PSI_FLOOR))
     term = (q - p) * F.log(q / p)
     psi = bins.groupBy("feature").agg(F.sum(term).alias("psi"))
-    names_df = base.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    names_df = spark.createDataFrame([(n,) for n in names], "feature string")
     return (
         names_df.join(totals_b, "feature", "left")
         .join(totals_c, "feature", "left")

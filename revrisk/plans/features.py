@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.functions.bands import TRAIN_END, time_split
@@ -109,6 +109,26 @@ def one_hot_encode(modeling: DataFrame) -> DataFrame:
     return model.transform(split).select("order_id", idx.alias("category_index"), vector.alias("category_vector"))
 
 
+def sums_before(events: DataFrame, cutoffs: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``cutoff, n_all, pos_all``: sums of ``n`` and ``pos`` over all events
+    strictly before each distinct cutoff.
+
+    Whole earlier days come from a running sum with one row per day; the
+    cutoff's own day is summed by time, each day on its own.
+    """
+    dated = events.withColumn("day", F.to_date("ts"))
+    asked = cutoffs.select("cutoff").where(F.col("cutoff").isNotNull()).distinct().withColumn("day", F.to_date("cutoff"))
+    same_day = asof_sums(dated, asked, "day", ("n", "pos"), "cutoff", bucket_seconds)
+    zero = F.lit(0.0)
+    days = dated.where(F.col("day").isNotNull()).select("day", "n", "pos").union(asked.select("day", zero, zero))
+    days = days.groupBy("day").agg(F.sum("n").alias("day_n"), F.sum("pos").alias("day_pos"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("day", *[F.coalesce(F.sum(f"day_{c}").over(earlier), zero).alias(f"before_{c}") for c in ("n", "pos")])
+    return asked.join(before, "day").join(same_day, "cutoff", "left").select(
+        "cutoff", *[(F.col(f"before_{c}") + F.coalesce(c, zero)).alias(f"{c}_all") for c in ("n", "pos")]
+    )
+
+
 def category_target_encoding(
     modeling: DataFrame,
     reviews: DataFrame,
@@ -135,19 +155,8 @@ def category_target_encoding(
     )
     probes = split.select("order_id", "product_category_english", cutoff.alias("cutoff"))
     per_category = asof_sums(counted, probes, "product_category_english", ("n", "pos"), "order_id", bucket_seconds)
-    # The prior is the same as-of sum over one key holding every row; its
-    # finer buckets keep that single key spread over many small tasks (the
-    # running sum then covers about a million minute buckets over two years).
-    everything = F.lit("*")
-    overall = asof_sums(
-        counted.withColumn("all", everything),
-        probes.withColumn("all", everything),
-        "all",
-        ("n", "pos"),
-        "order_id",
-        prior_bucket_seconds,
-    ).select("order_id", F.col("n").alias("n_all"), F.col("pos").alias("pos_all"))
-    out = probes.join(per_category, "order_id", "left").join(overall, "order_id", "left")
+    overall = sums_before(counted, probes, prior_bucket_seconds)
+    out = probes.join(per_category, "order_id", "left").join(overall, "cutoff", "left")
     prior = F.col("pos_all") / F.col("n_all")
     n_c = F.coalesce(F.col("n"), F.lit(0.0))
     pos_c = F.coalesce(F.col("pos"), F.lit(0.0))
@@ -243,7 +252,7 @@ def product_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history_column(column: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        tables, modeling = _modeling(spark, data_dir)
+        tables, modeling = _modeling(spark, data_dir, store=True)
         return seller_history(modeling, tables).select("order_id", column)
 
     job.__name__ = f"{column}_job"
@@ -266,7 +275,7 @@ def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_target_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, modeling = _modeling(spark, data_dir)
+    tables, modeling = _modeling(spark, data_dir, store=True)
     return category_target_encoding(modeling, tables["order_reviews"])
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from revrisk.functions.times import parse_time_text
 from revrisk.functions.zips import normalize_zip
 from revrisk.operators.lookups import with_category_english, zip_centroids
-from revrisk.operators.rollups import latest_review, order_item_rollup, primary_payment
+from revrisk.operators.rollups import distinct_rows, latest_review, order_item_rollup, primary_payment
 from revrisk.schema import MODELING_COLUMNS, MODELING_INPUTS, ORDER_TIME_COLUMNS
 from revrisk.session import run_path
 from revrisk.sources.sinks import save_table
@@ -43,7 +43,7 @@ def orders_with_target(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     (1 when the score is 2 or less, else 0; a null score gives 0). Times stay
     as text. Reviews naming unknown orders are ignored."""
     chosen = latest_review(reviews).select("order_id", "review_score")
-    base = orders.dropDuplicates()
+    base = distinct_rows(orders, "order_id")
     joined = base.join(chosen, "order_id", "inner")
     target = F.when(F.col("review_score") <= 2, F.lit(1)).otherwise(F.lit(0)).cast("int")
     return joined.select(*[F.col(f"`{c}`") for c in base.columns], "review_score", target.alias("target"))
@@ -83,19 +83,19 @@ def build_modeling_table(tables: Mapping[str, DataFrame], category_translation:
         }
     )
 
-    customers = _nonblank_key(tables["customers"].dropDuplicates(), "customer_id").select(
+    customers = _nonblank_key(distinct_rows(tables["customers"], "customer_id"), "customer_id").select(
         "customer_id",
         F.col("customer_zip_code_prefix").alias("c_zip"),
         F.col("customer_city").alias("c_city"),
         F.col("customer_state").alias("c_state"),
     )
-    sellers = _nonblank_key(tables["sellers"].dropDuplicates(), "seller_id").select(
+    sellers = _nonblank_key(distinct_rows(tables["sellers"], "seller_id"), "seller_id").select(
         "seller_id",
         F.col("seller_zip_code_prefix").alias("s_zip"),
         F.col("seller_city").alias("s_city"),
         F.col("seller_state").alias("s_state"),
     )
-    products = _nonblank_key(tables["products"].dropDuplicates(), "product_id").select(
+    products = _nonblank_key(distinct_rows(tables["products"], "product_id"), "product_id").select(
         "product_id",
         F.col("product_category_name").alias("p_category"),
         F.col("product_weight_g").alias("p_weight"),

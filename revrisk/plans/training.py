@@ -243,9 +243,14 @@ def select_best(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The feature table written once to the checkpoint folder and read back."""
+    """The feature table written once to the checkpoint folder and read back.
+
+    Rows lie in a fixed order, since the row sample from which trees take
+    their split points depends on it.
+    """
     modeling = stored_copy(spark, build_modeling_table(tables), "modeling-table")
-    return stored_copy(spark, feature_table(modeling, tables), "feature-table")
+    ordered = feature_table(modeling, tables).repartition("order_id").sortWithinPartitions("order_id")
+    return stored_copy(spark, ordered, "feature-table")
 
 
 def train_and_select(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -52,6 +52,13 @@ def test_top_k_breaks_ties_by_id(spark):
     assert abs(got["recall_at_k"] - hits / sum(y for _, y, _ in rows)) < 1e-12
 
 
+def test_ties_among_ids_with_a_common_start(spark):
+    rows = [(f"marketplace-order-{i:06d}", int(i % 7 == 0), 0.5) for i in range(1000)]
+    df = spark.createDataFrame(rows, "order_id string, label int, score double").repartition(4)
+    got = top_k_metrics(df, k=350).first()
+    assert abs(got["precision_at_k"] - 50 / 350) < 1e-12
+
+
 def test_single_class_gives_null_auc(spark):
     df = spark.createDataFrame([("a", 0, 0.1), ("b", 0, 0.2)], "order_id string, label int, score double")
     got = curve_metrics(df).first()
