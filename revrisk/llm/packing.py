@@ -36,6 +36,7 @@ SEPARATOR = 2
 VOCABULARY_FILE = "word_bpe_49k.json"
 K1, B = 1.2, 0.75
 QUERY_TERMS = 12
+TEXTS_AT_ONCE = 1000
 BLOCK_TOKENS = 2_000_000
 SHARD_TOKENS = 4_000_000
 
@@ -61,7 +62,7 @@ class WordTokens(dict):
     what the whole tokenizer gives.
     """
 
-    def __init__(self, vocabulary: str, capacity: int = 500_000, trial: int = 300):
+    def __init__(self, vocabulary: str, capacity: int = 200_000, trial: int = 300):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
@@ -123,7 +124,7 @@ def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokens(shared.value)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             found = words.ids(batch["text"])
             lengths = pa.array([len(ids) for ids in found], pa.int64())
             stored = pa.array([ids.astype(width).tobytes() for ids in found], pa.binary())

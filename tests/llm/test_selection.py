@@ -75,6 +75,7 @@ def test_word_lookup_gives_the_tokenizers_ids(odd_texts, capacity):
     expected = [[*words.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
     for _ in range(2):
         assert [x.tolist() for x in words.ids(pa.array(texts))] == expected
+    assert [x.tolist() for x in words.ids(pa.array(texts).slice(3, 5))] == expected[3:8]
     assert len(words) <= capacity and words.ids(pa.array([], pa.string())) == []
 
 
