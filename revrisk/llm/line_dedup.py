@@ -1,13 +1,13 @@
-"""Remove repeated multi-line passages by content-defined chunks of lines.
+"""Remove repeated multi-line passages by hashing windows of lines.
 
-A document's lines are cut into chunks where a rolling hash over the last
-``WINDOW`` line hashes meets a condition. Boundaries depend on nearby lines
-alone, so lines inserted or deleted earlier do not shift the later chunks,
-and a passage shared by two documents is cut alike in both.
+Every ``min_lines`` neighbouring lines of a document form a window, one
+starting at each line, so a passage of that many lines or more that two
+documents share has the same windows in both, whatever surrounds it. Lines
+without a word don't count; they belong to the window they lie in.
 
-Chunks of two lines or more that occur more than once anywhere are compared
-byte by byte; the first occurrence, by document id and position, stays and
-the others are removed.
+Windows that occur more than once anywhere are compared byte by byte. The
+first occurrence, by document id and position, stays; the lines of all others
+are removed, which takes a repeated passage out up to its edges.
 """
 
 from __future__ import annotations
@@ -18,74 +18,79 @@ from pyspark.sql import functions as F
 from revrisk.llm.text import WORD, bound, read_documents, screened
 from revrisk.sources.sinks import stored_copy
 
-WINDOW = 2
 
+def line_windows(text: Column, min_lines: int = 2) -> Column:
+    """Windows of ``text`` in order: array of struct(start, end, text), with
+    the numbers of their first and last line. Shorter texts have none."""
 
-def line_chunks(text: Column, mean_lines: int = 4) -> Column:
-    """Chunks of ``text`` in order: array of struct(text, lines).
+    def cut(lines: Column) -> Column:
+        worded = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(WORD), i)), lambda i: i.isNotNull())
 
-    Joined with line feeds they give the text back. A boundary follows each
-    line whose rolling hash is 0 modulo ``mean_lines``.
-    """
+        def window(at: Column) -> Column:
+            starts = F.slice(at, 1, F.greatest(F.size(at) - (min_lines - 1), F.lit(0)))
+            ends = F.transform(starts, lambda start, k: F.struct(start.alias("start"), F.get(at, k + (min_lines - 1)).alias("end")))
+            return F.transform(ends, lambda w: F.struct(w["start"], w["end"], F.array_join(F.slice(lines, w["start"] + 1, w["end"] - w["start"] + 1), "\n").alias("text")))
 
-    def ends(hashes: Column) -> Column:
-        rolling = F.transform(hashes, lambda h, i: F.xxhash64(*[F.get(hashes, i - k) for k in range(WINDOW)]))
-        marked = F.filter(F.transform(rolling, lambda h, i: F.when(F.pmod(h, F.lit(mean_lines)) == 0, i + 1)), lambda i: i.isNotNull())
-        return F.array_distinct(F.concat(marked, F.array(F.size(hashes))))
-
-    def cut(lines: Column) -> Column:
-        at = bound(F.transform(lines, lambda line: F.xxhash64(line)), ends)
-        return bound(
-            at,
-            lambda stops: F.transform(
-                stops,
-                lambda stop, i: bound(
-                    F.slice(lines, F.coalesce(F.get(stops, i - 1), F.lit(0)) + 1, stop - F.coalesce(F.get(stops, i - 1), F.lit(0))),
-                    lambda part: F.struct(F.array_join(part, "\n").alias("text"), F.size(F.filter(part, lambda x: x.rlike(WORD))).alias("lines")),
-                ),
-            ),
-        )
+        return bound(worded, window)
 
     return bound(F.split(text, "\n"), cut)
 
 
-def repeated_chunks(docs: DataFrame, mean_lines: int = 4, min_lines: int = 2) -> DataFrame:
-    """Occurrences to remove: doc_id and the chunk positions, one row per
-    document that has any.
+def joined_runs(windows: Column) -> Column:
+    """Sorted windows, array of struct(start, end), with those that overlap
+    or touch made one."""
+
+    def join(found: Column) -> Column:
+        starts = F.filter(found, lambda w, i: (i == 0) | (F.get(found, i - 1)["end"] + 1 < w["start"]))
+        ends = F.filter(found, lambda w, i: (i == F.size(found) - 1) | (w["end"] + 1 < F.get(found, i + 1)["start"]))
+        return F.zip_with(starts, ends, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
+
+    return bound(windows, join)
+
+
+def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """Lines to remove: doc_id and ``removed``, an array of struct(start, end)
+    in order, one row per document that has any.
 
     Occurrences carry 128 hash bits instead of their text. Only the texts of
     hashes that repeat are compared byte by byte, by grouping on them; copies
     merge before they move, so a passage that a third of all documents share
-    costs one row per task.
+    costs one row per task. A window that overlaps its own first occurrence,
+    as in one line repeated three times, is no copy of it.
     """
-    digest = F.struct(F.xxhash64("c.text").alias("a"), F.xxhash64(F.lit(1), F.col("c.text")).alias("b"))
-    chunks = docs.select("doc_id", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("at", "c")).where(F.col("c.lines") >= min_lines)
-    chunks = chunks.select("doc_id", "at", digest.alias("digest"), F.col("c.text").alias("chunk"))
-    found = stored_copy(docs.sparkSession, chunks.drop("chunk"), "chunk-hashes")
-    often = stored_copy(docs.sparkSession, found.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1), "chunk-repeats")
-    possible, _ = screened(chunks, F.col("digest"), often, F.col("digest"))
-    equal = possible.groupBy("digest", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
+    digest = F.struct(F.xxhash64("w.text").alias("a"), F.xxhash64(F.lit(1), F.col("w.text")).alias("b"))
+    windows = docs.select("doc_id", F.explode(line_windows(F.col("text"), min_lines)).alias("w"))
+    windows = windows.select("doc_id", "w.start", "w.end", digest.alias("digest"), F.col("w.text").alias("window"))
+    found = stored_copy(docs.sparkSession, windows.drop("window"), "line-hashes")
+    often = stored_copy(docs.sparkSession, found.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1), "line-repeats")
+    possible, _ = screened(windows, F.col("digest"), often, F.col("digest"))
+    equal = possible.groupBy("digest", "window").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("first"))
     repeated = equal.where(F.col("n") > 1).select("digest", "first")
-    later = found.join(repeated, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
-    return later.groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    later = found.join(repeated, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") > F.col("first.end")))
+    return later.groupBy("doc_id").agg(joined_runs(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("removed"))
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 4, min_lines: int = 2) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text`` and the column
-    ``removed_chunks`` (their number) added at the end.
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and the column
+    ``removed_chunks`` (the number of cuts) added at the end.
 
     Null and empty texts stay as they are. Rows that repeat an id and a text
     keep their first occurrence in each of the rows, as they are one document.
     All columns of ``docs`` keep name and type; an empty table stays empty.
     """
     columns = docs.columns
-    removals = stored_copy(docs.sparkSession, repeated_chunks(docs, mean_lines, min_lines), "chunk-removals")
+    removals = stored_copy(docs.sparkSession, repeated_lines(docs, min_lines), "line-removals")
     possible, untouched = screened(docs, docs["doc_id"], removals, F.col("doc_id"))
     row, gone = F.col("dedup_row"), F.col("dedup_gone.removed")
     whole = possible.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("dedup_row"))
     joined = whole.join(removals.select(F.struct("doc_id", "removed").alias("dedup_gone")), row["doc_id"] == F.col("dedup_gone.doc_id"), "left")
-    kept = F.array_join(F.transform(F.filter(line_chunks(row["text"], mean_lines), lambda c, i: ~F.array_contains(gone, i)), lambda c: c["text"]), "\n")
-    text = F.when(gone.isNull(), row["text"]).otherwise(kept)
+
+    def kept(lines: Column) -> Column:
+        after = F.concat(F.array(F.lit(0)), F.transform(gone, lambda r: r["end"] + 1))
+        until = F.concat(F.transform(gone, lambda r: r["start"]), F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(after, until, lambda a, b: F.slice(lines, a + 1, b - a))), "\n")
+
+    text = F.when(gone.isNull(), row["text"]).otherwise(bound(F.split(row["text"], "\n"), kept))
     cut = joined.select(*[(text if c == "text" else row[c]).alias(c) for c in columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_chunks"))
     return cut.union(untouched.select("*", F.lit(0).alias("removed_chunks")))
 

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from revrisk.llm.exact_dedup import build_directory, exact_duplicates
-from revrisk.llm.line_dedup import line_chunks, remove_repeated_chunks
+from revrisk.llm.line_dedup import remove_repeated_chunks
 from revrisk.llm.ngram_join import Rule, least_difference, near_duplicates, one_of_each_class, sketch
 from revrisk.llm.substring_dedup import remove_repeated_passages
 from revrisk.llm.text import LOWER, UPPER
@@ -82,22 +82,46 @@ def test_sketches_never_overstate_the_difference():
     assert Rule().allows(2, 18) and not Rule().allows(3, 18)
 
 
-def test_line_chunks_join_back_and_later_copies_go(odd_documents, odd_texts, no_documents):
-    rows = odd_documents.select("doc_id", line_chunks(odd_documents["text"]).alias("c")).collect()
-    chunks = {r["doc_id"]: r["c"] for r in rows}
-    assert all("\n".join(c["text"] for c in chunks[i]) == t for i, t in enumerate(odd_texts) if t is not None)
-    seen, expected = set(), {}
-    for i, text in enumerate(odd_texts):
-        kept = []
-        for c in chunks[i] or []:
-            if c["lines"] < 2 or c["text"] not in seen:
-                kept.append(c["text"])
-            seen.add(c["text"])
-        expected[i] = None if text is None else "\n".join(kept)
+def without_repeated_lines(texts: list[str | None]) -> list[str | None]:
+    """Texts without the lines of any two neighbouring lines that occurred before."""
+    first, result = {}, []
+    for i, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        worded = [k for k, line in enumerate(lines) if WORD.search(line)]
+        gone = set()
+        for start, end in zip(worded, worded[1:]):
+            doc, last = first.setdefault("\n".join(lines[start : end + 1]), (i, end))
+            if doc != i or start > last:
+                gone |= set(range(start, end + 1))
+        result.append(None if text is None else "\n".join(line for k, line in enumerate(lines) if k not in gone))
+    return result
+
+
+def test_later_copies_of_lines_go(spark, odd_documents, odd_texts, no_documents):
+    from tests.llm.conftest import SCHEMA, documents
+
     cut = remove_repeated_chunks(odd_documents)
-    assert {r["doc_id"]: r["text"] for r in cut.collect()} == expected
+    assert [r["text"] for r in sorted(cut.collect())] == without_repeated_lines(odd_texts)
     assert cut.columns == [*odd_documents.columns, "removed_chunks"]
     assert remove_repeated_chunks(no_documents).count() == 0
+    few = ["a\na\na", "b\nb\nb\nb\nb", "c\n\nd\n", "x\nc\n\nd\n\ny", "c\nd", "d\n\nc"]
+    rows = sorted(remove_repeated_chunks(spark.createDataFrame(documents(few), SCHEMA)).collect())
+    assert [r["text"] for r in rows] == without_repeated_lines(few) == ["a\na\na", "b\nb", "c\n\nd\n", "x\n\ny", "c\nd", "d\n\nc"]
+
+
+def test_short_passages_go_whole_from_different_texts(spark):
+    from tests.llm.conftest import SCHEMA, documents, prose
+
+    texts, expected = [], []
+    for k in range(12):
+        passage = prose(200 + k, 18, 2 + k % 4)
+        for copy in range(2):
+            before, after = prose(300 + 2 * k + copy, 12, 3), prose(400 + 2 * k + copy, 12, 3)
+            texts.append(f"{before}\n{passage}\n{after}")
+            expected.append(f"{before}\n{after}" if copy else texts[-1])
+    rows = sorted(remove_repeated_chunks(spark.createDataFrame(documents(texts), SCHEMA)).collect())
+    assert [r["text"] for r in rows] == expected
+    assert [r["removed_chunks"] for r in rows] == [0, 1] * 12
 
 
 def test_repeated_passages_go_with_their_offsets(spark, no_documents):
