@@ -1,14 +1,16 @@
-"""Remove passages that repeat across documents by hashing their lines.
-
-Texts are cut into units: lines, and long lines further at sentence ends, so
-that a passage pasted into the middle of a line is found as well. A unit's
-digest is taken over its words in lower case, whatever white space parts them. Digests are
-grouped over the whole corpus and the earliest occurrence, by document id and
-position, stays.
-
-Single short units repeat by chance in clean text. Later occurrences are
-therefore removed only as runs of neighbouring units with ``min_words`` words
-or more together. Each removal keeps its offsets in the original text.
+"""Remove passages that repeat across documents by hashing windows of words.
+
+A passage counts as repeated if ``min_words`` words in a row or more occurred
+before, by document id and position, in any case and parted by any white
+space. Each window of that many words is looked up, so passages are found
+wherever they start and end, and removed up to their edges. Shorter repeats
+happen by chance in clean text and stay.
+
+Most windows occur once. To rule them out cheaply, each window is first
+represented by the part of it, half as long, that has the smallest hash.
+Neighbouring windows mostly share that part, and equal windows always do, so
+only windows whose part occurs again are hashed whole and compared. Each
+removal keeps its offsets in the original text.
 """
 
 from __future__ import annotations
@@ -19,56 +21,105 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revrisk.llm.line_dedup import joined_runs
 from revrisk.llm.text import read_documents, screened
-from revrisk.sources.sinks import stored_copy
+from revrisk.sources.sinks import discard, stored_copy
 
-UNIT_END = re.compile(r"[.!?…。]\s+|\n")
+WORD_START = re.compile(r"\S+")
+TEXTS_AT_ONCE = 500
 
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """(start, end, words, digest) of each unit with a word; end is exclusive."""
-    found, start = [], 0
-    for end in [*[m.end() for m in UNIT_END.finditer(text)], len(text)]:
-        if words := text[start:end].lower().split():
-            found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63))
-        start = end
-    return found
+def word_hashes(text: str | None) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(word) for word in (text or "").lower().split()], dtype=np.uint64)
 
 
-def hashed_units(docs: DataFrame) -> DataFrame:
-    """One row per unit: doc_id, its number in the document, offsets, words
-    and digest."""
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` neighbours, one from every position.
+
+    Two windows that touch or overlap make a longer one, up to twice as long.
+    """
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes, covered = hashes ^ (hashes >> np.uint64(32)), covered + step
+    return hashes
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [units(text or "") for text in batch["text"]]
-            columns = np.array([u for doc in found for u in doc], dtype=np.int64).reshape(-1, 4).T
-            counts = [len(doc) for doc in found]
-            at = np.concatenate([np.arange(0), *map(np.arange, counts)])
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), counts), "at": at} | dict(zip(("start", "end", "words", "digest"), columns, strict=True)))
 
-    return docs.select("doc_id", "text").mapInPandas(split, "doc_id bigint, at int, start int, end int, words int, digest bigint")
+def window_parts(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the half-long parts, and for each window the number of the
+    one that represents it."""
+    size = (min_words + 1) // 2
+    parts = window_hashes(hashes, size)
+    choices = np.lib.stride_tricks.sliding_window_view(parts, min_words - size + 1)
+    return parts, choices.argmin(axis=1) + np.arange(len(choices))
+
+
+def representative_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """doc_id, part and how often the document has it in different places."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+            counts = np.zeros(len(batch), dtype=np.int64)
+            for i, text in enumerate(batch["text"]):
+                hashes = word_hashes(text)
+                if len(hashes) >= min_words:
+                    parts, chosen = window_parts(hashes, min_words)
+                    found.append(np.unique(parts[np.unique(chosen)], return_counts=True))
+                    counts[i] = len(found[-1][0])
+            part, times = (np.concatenate(column) for column in zip(*found, strict=True))
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), counts), "part": part.view(np.int64), "times": times})
+
+    return docs.select("doc_id", "text").mapInPandas(find, "doc_id bigint, part bigint, times int")
+
+
+def possible_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Windows whose part is among the document's ``parts``: doc_id, offsets
+    of the first character and the last one before the next word, the window's
+    hash, and whether the document itself had it before, without overlap."""
+
+    def windows(text: str, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes = word_hashes(text)
+        parts, chosen = window_parts(hashes, min_words)
+        at = np.flatnonzero(np.isin(parts.view(np.int64)[chosen], wanted))
+        found = window_hashes(hashes, min_words)[at].view(np.int64)
+        _, first, same = np.unique(found, return_index=True, return_inverse=True)
+        starts = np.array([*(m.start() for m in WORD_START.finditer(text)), len(text)])
+        return starts[at], starts[at + min_words] - 1, found, at >= at[first][same] + min_words
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (whole[at : at + TEXTS_AT_ONCE] for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
+            found = [windows(text, wanted) for text, wanted in zip(batch["text"], batch["parts"], strict=True)]
+            columns = dict(zip(("start", "end", "window", "again"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])} | columns)
+
+    return docs.select("doc_id", "text", "parts").mapInPandas(find, "doc_id bigint, start int, end int, window bigint, again boolean")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """Spans to remove per document: doc_id and ``removed``, an array of
     struct(start, end), in order.
 
-    Repeated digests are counted with map-side aggregation, so a line that
-    most documents share is one row per task there. Joining them back to the
-    units brings all occurrences of one digest to one task.
+    Repeated hashes are counted with map-side aggregation, so a passage that
+    most documents share is one row per task there.
     """
-    found = stored_copy(docs.sparkSession, hashed_units(docs), "text-units")
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    repeated = found.groupBy("digest").agg(F.count("*").alias("n"), first).where(F.col("n") > 1).select("digest", "first")
-    later = found.join(repeated, "digest").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("at") != F.col("first.at")))
-    run = F.col("at") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("at"))
-    spans = later.select("doc_id", "start", "end", "words", run.alias("run")).groupBy("doc_id", "run")
-    long_enough = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")).where(F.col("words") >= min_words)
-    return long_enough.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    spark = docs.sparkSession
+    parts = stored_copy(spark, representative_parts(docs, min_words), "text-parts")
+    often = parts.groupBy("part").agg(F.sum("times").alias("n")).where(F.col("n") > 1).select("part")
+    wanted = stored_copy(spark, parts.join(often, "part").groupBy("doc_id").agg(F.collect_set("part").alias("parts")), "text-wanted")
+    possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("doc_id"))
+    found = stored_copy(spark, possible_windows(possible.join(wanted, "doc_id"), min_words), "text-windows")
+    discard(parts, wanted)
+    shared = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(F.col("first") < F.col("last"))
+    later = found.join(shared.select("window", "first"), "window").where(F.col("doc_id") > F.col("first"))
+    spans = later.select("doc_id", "start", "end").union(found.where("again").select("doc_id", "start", "end"))
+    runs = spans.groupBy("doc_id").agg(joined_runs(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("runs"))
+    return runs.select("doc_id", F.transform("runs", lambda r: F.struct(r["start"].alias("start"), (r["end"] + 1).alias("end"))).alias("removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:

@@ -135,3 +135,21 @@ def test_repeated_passages_go_with_their_offsets(spark, no_documents):
     assert texts[1][span["start"] : span["end"]].strip() == passage
     assert all(rows[i]["text"] == texts[i] and not rows[i]["removed"] for i in (0, 2, 3, 4, 5))
     assert remove_repeated_passages(no_documents).count() == 0
+
+
+def test_repeated_passages_go_up_to_their_edges(spark):
+    from tests.llm.conftest import SCHEMA, documents, prose
+
+    texts, expected = [], []
+    for k in range(10):
+        # The passage starts and ends within sentences and holds one whole sentence at most.
+        passage = (prose(500 + k, 22) + " " + prose(520 + k, 8 * (k % 2) + 1) + " " + prose(540 + k, 24)).rstrip(".")
+        for copy in range(2):
+            before, after = prose(600 + 2 * k + copy, 40).rstrip("."), prose(700 + 2 * k + copy, 40)
+            texts.append(f"{before} {passage.upper() if copy else passage} {after}")
+            expected.append(f"{before} {after}" if copy else texts[-1])
+    short = prose(800, 29)
+    texts += [f"{prose(801, 20)} {short} {prose(802, 20)}", f"{prose(803, 20)}\n{short}\n{prose(804, 20)}", "la " * 59, "la " * 61]
+    expected += [*texts[-4:-2], "la " * 59, ""]
+    rows = sorted(remove_repeated_passages(spark.createDataFrame(documents(texts), SCHEMA)).collect())
+    assert [r["text"] for r in rows] == expected
