@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,18 @@ def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return possible.join(dropped, "doc_id", "left_anti").select(docs.columns).union(rest)
 
 
+def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 2**22, most_rows: int = 2**14) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, whose texts (``text``) hold about
+    ``most_bytes``; a longer text comes alone."""
+    for batch in batches:
+        ends, start = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = min(max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right"))), start + most_rows)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 # No letters are assigned from here on.
 LAST_LETTER = 0x323B0
 

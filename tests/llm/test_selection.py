@@ -27,6 +27,38 @@ def test_targets_share_the_excess_of_capped_sources(spark):
     assert found == pytest.approx({"a": 200, "b": 2800 * 2 / 3, "c": 2800 / 3, None: 0})
 
 
+def reshared(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Targets by sharing what capped sources leave until none is above its cap."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    targets, left = {}, 1.5 * sum(sizes.values())
+    while open_sources := [s for s in order if s not in targets]:
+        level = left / sum(weights[s] for s in open_sources)
+        capped = [s for s in open_sources if level * weights[s] > 2 * sizes[s]]
+        for s in capped or open_sources:
+            targets[s] = min(2 * sizes[s], level * weights[s])
+            left -= targets[s]
+    return targets
+
+
+def test_targets_match_repeated_resharing(spark):
+    draw = np.random.default_rng(8)
+    cases = [{"a": 500, "b": 200, "c": 100}, dict.fromkeys("abcdef", 1000), {None: 0, "a": 0}]
+    cases += [dict(zip([*"abcdefg", None], draw.choice([0, 100, 200, 500, 1000], 8).tolist())) for _ in range(12)]
+    for sizes in cases:
+        rows = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")).collect()
+        assert {r["source"]: r["target"] for r in rows} == pytest.approx(reshared(sizes))
+
+
+def test_few_long_documents_do_not_miss_the_target(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "array('a', 'b')[cast(id % 2 AS int)] AS source", "repeat('word ', if(id % 60 < 2, 2000, 10)) AS text")
+    plan = mixing_plan(docs).collect()
+    for target in {r["target"] for r in plan}:
+        taken = sum(r["size"] * r["copies"] for r in plan if r["target"] == target)
+        assert taken == pytest.approx(target, abs=2500)
+    assert max(r["copies"] for r in plan) <= 2
+
+
 def test_mix_repeats_documents_as_planned(odd_documents, no_documents):
     plan = {r["doc_id"]: r for r in mixing_plan(odd_documents).collect()}
     mixed = mixed_documents(odd_documents)
