@@ -16,7 +16,7 @@ from revrisk.functions.times import day_diff
 from revrisk.operators.indexing import dense_index
 from revrisk.operators.ranking import rounded_score
 from revrisk.plans.evaluation import metrics_summary
-from revrisk.plans.features import with_time_split
+from revrisk.plans.features import NUMERIC_FEATURES, with_time_split
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
 from revrisk.plans.training import LOGISTIC, fit_model, score_rows, stored_features
 from revrisk.sources.sinks import stored_copy
@@ -172,15 +172,20 @@ DEFAULT_MIN_SEGMENT_ROWS = 200
 
 def segment_models(features: DataFrame, min_rows: int = DEFAULT_MIN_SEGMENT_ROWS) -> DataFrame:
     """Probabilities from a per-segment logistic model where the segment has
-    at least ``min_rows`` scored training rows, else from the global one."""
+    at least ``min_rows`` scored training rows, else from the global one.
+
+    New sellers have no history, so their segment lacks some features
+    altogether; its model takes the means of all training rows for them.
+    """
     rows = features.withColumn("segment", seller_segment(F.col("seller_order_volume")))
+    means = rows.where((F.col("split") == "train") & F.col("review_score").isNotNull()).select([F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first().asDict()
     eligible = rows.where((F.col("split") == "train") & F.col("review_score").isNotNull()).groupBy("segment").count().collect()
     own = sorted(r["segment"] for r in eligible if r["segment"] is not None and r["count"] >= min_rows)
     global_scores = score_rows(fit_model(rows, LOGISTIC), rows, ("order_id", "segment"))
     parts = [global_scores.where(~F.coalesce(F.col("segment").isin(own), F.lit(False))).withColumn("used_model", F.lit("global"))]
     for segment in own:
         seg_rows = rows.where(F.col("segment") == segment)
-        model = fit_model(seg_rows, LOGISTIC)
+        model = fit_model(seg_rows, LOGISTIC, means)
         parts.append(score_rows(model, seg_rows, ("order_id", "segment")).withColumn("used_model", F.lit("segment")))
     out = parts[0]
     for part in parts[1:]:

@@ -45,6 +45,8 @@ REQUEST_FIELDS = (
 )
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = (*_INTEGER_TYPES, "FLOAT", "DOUBLE")
+# White space of any kind, line breaks included, at either end of a text.
+OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def _field_check(body: Column, json_type: Column, name: str, kind: str) -> tuple[Column, Column]:
@@ -53,7 +55,7 @@ def _field_check(body: Column, json_type: Column, name: str, kind: str) -> tuple
     path = f"$.{name}"
     missing = json_type.isNull() | (json_type == F.lit("VOID"))
     if kind == "string":
-        text = F.trim(F.try_variant_get(body, path, "string"))
+        text = F.regexp_replace(F.try_variant_get(body, path, "string"), OUTER_SPACE, "")
         if name == "customer_state":
             text = F.upper(text)
         ok_type = json_type == F.lit("STRING")
@@ -211,13 +213,15 @@ def score_requests_batch(
 
 
 def stand_in_risk(parsed: DataFrame) -> DataFrame:
-    """Freight share of valid requests as a transparent probability, banded."""
-    order_value, freight = (F.col(c).cast("decimal(18,2)") for c in ("order_value", "freight_value"))
-    total = order_value + freight
-    # Decimal, so that a share of exactly 0.3 meets the band's limit.
-    p = F.try_divide(freight, total).cast("double")
-    return parsed.where(F.col("error").isNull() & (total > 0)).select(
-        "request_id", p.alias("probability"), risk_level(p).alias("risk_level")
+    """Freight share of valid requests as a transparent probability, banded.
+
+    A share that equals a band's limit but for the last bits of its division
+    belongs to the band above, so shares are compared at 12 decimals.
+    """
+    order_value, freight = F.col("order_value"), F.col("freight_value")
+    p = freight / (order_value + freight)
+    return parsed.where(F.col("error").isNull() & (order_value + freight > 0)).select(
+        "request_id", p.alias("probability"), risk_level(F.round(p, 12)).alias("risk_level")
     )
 
 

@@ -26,10 +26,11 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, ImputerModel, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -82,18 +83,27 @@ def model_inputs(features: DataFrame) -> DataFrame:
     return features.withColumns({**cast, **cats})
 
 
-def feature_stages() -> list:
+def fit_imputer(train: DataFrame, fallback: Mapping[str, float | None]) -> ImputerModel:
+    """Training means for missing numbers. A feature that no training row has
+    takes its value from ``fallback``, or 0."""
+    known = train.select([F.count(c).alias(c) for c in NUMERIC_FEATURES]).first()
+    stand_in = tuple(None if known[c] else float(fallback.get(c) or 0.0) for c in NUMERIC_FEATURES)
+    values = train.select(*NUMERIC_FEATURES)
+    values = values.union(train.sparkSession.createDataFrame([stand_in], ", ".join(f"{c} double" for c in NUMERIC_FEATURES)))
+    return Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=[f"{c}__imp" for c in NUMERIC_FEATURES], strategy="mean").fit(values)
+
+
+def feature_stages(imputer: ImputerModel) -> list:
     """Mean imputation, category indexing with a slot for unseen values,
     one-hot encoding and assembly into ``features``. Slot names start with
     their source feature followed by ``__``."""
-    imputed = [f"{c}__imp" for c in NUMERIC_FEATURES]
     indexed = [f"{c}__idx" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}__ohe" for c in CATEGORICAL_FEATURES]
     return [
-        Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="mean"),
+        imputer,
         StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
+        VectorAssembler(inputCols=imputer.getOutputCols() + encoded, outputCol="features"),
     ]
 
 
@@ -119,13 +129,14 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("review_score").isNotNull()).withColumn("label", F.col("target").cast("double"))
 
 
-def fit_model(features: DataFrame, kind: str) -> PipelineModel:
+def fit_model(features: DataFrame, kind: str, fallback: Mapping[str, float | None] = MappingProxyType({})) -> PipelineModel:
     """Fit the feature stages on the training rows, then the classifier: on
     training rows only, or for boosted trees on training plus validation rows
-    with the latter used only for stopping."""
+    with the latter used only for stopping. ``fallback`` has values for
+    numeric features that no training row has."""
     rows = labelled(model_inputs(features))
     train = rows.where(F.col("split") == "train")
-    prep = Pipeline(stages=feature_stages()).fit(train)
+    prep = Pipeline(stages=feature_stages(fit_imputer(train, fallback))).fit(train)
     if kind == BOOSTED_TREES:
         fit_rows = rows.where(F.col("split").isin("train", "validation")).withColumn(
             "is_validation", F.col("split") == "validation"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revrisk.operators.explain import explain, top_features
 from revrisk.plans import training as tr
+from revrisk.plans.experiments import segment_models
 from revrisk.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 
@@ -97,3 +98,15 @@ def test_boosted_trees_are_additive_and_repeatable(spark, tmp_path):
 def test_select_best_on_empty_log(spark, tmp_path):
     row = tr.select_best(spark, str(tmp_path / "registry")).first()
     assert row["best_model"] is None and row["test_metrics"] == {}
+
+
+def test_segment_without_any_history_gets_its_own_model(spark):
+    features = _features(spark)
+    new = F.substring("order_id", -1, 1) == "0"
+    history = ("seller_avg_rating", "seller_late_delivery_rate", "seller_tenure_days")
+    features = features.withColumns({"seller_order_volume": F.when(new, 0.0).otherwise(50.0), **{c: F.when(~new, F.col(c)) for c in history}})
+    rows = segment_models(features, min_rows=20).collect()
+    assert len(rows) == 600 and all(0 <= r["probability"] <= 1 for r in rows)
+    assert {(r["segment"], r["used_model"]) for r in rows} == {("cold_start", "segment"), ("10-99", "segment")}
+    rows = segment_models(features, min_rows=100).collect()
+    assert {(r["segment"], r["used_model"]) for r in rows} == {("cold_start", "global"), ("10-99", "segment")}

@@ -46,6 +46,16 @@ def test_parse_requests(spark):
     assert bad["order_value"] is None and bad["freight_value"] == 20.0
 
 
+def test_white_space_of_any_kind_is_trimmed(spark):
+    # Made-up padding: tabs, line breaks and a no-break space.
+    bodies = [(1, GOOD.replace('" boleto "', '"\\t"')), (2, GOOD.replace('"s1"', '"\\n s1\\t\\r\\n"')), (3, GOOD.replace('" sp "', '"\\u00a0s p\\t"'))]
+    df = spark.createDataFrame([(i, T0, b) for i, b in bodies], "request_id bigint, received_at timestamp_ntz, body string")
+    out = {r["request_id"]: r for r in parse_requests(df).collect()}
+    assert out[1]["error"] == "missing:payment_type"
+    assert out[2]["error"] is None and out[2]["seller_id"] == "s1"
+    assert out[3]["customer_state"] == "S P"
+
+
 def test_request_error_summary(spark):
     sellers = spark.createDataFrame([("s1",)], "seller_id string")
     summary = {r["error"]: r for r in request_error_summary(parse_requests(_requests(spark)), sellers).collect()}
@@ -61,9 +71,14 @@ def test_stand_in_risk_bands(spark):
         (1, GOOD.replace("100.5", "70").replace('"freight_value": 20', '"freight_value": 30'), "medium"),
         (2, GOOD.replace("100.5", "40").replace('"freight_value": 20', '"freight_value": 60'), "high"),
         (3, GOOD.replace("100.5", "0").replace('"freight_value": 20', '"freight_value": 0'), None),
+        # Amounts far below a cent and far above any price, and shares of exactly 0.3 and 0.6.
+        (4, GOOD.replace("100.5", "0.004").replace('"freight_value": 20', '"freight_value": 0.001'), "low"),
+        (5, GOOD.replace("100.5", "1e20"), "low"),
+        *[(6 + i, GOOD.replace("100.5", repr(7 * c / 100)).replace('"freight_value": 20', f'"freight_value": {3 * c / 100!r}'), "medium") for i, c in enumerate(range(1, 40))],
+        *[(50 + i, GOOD.replace("100.5", repr(4 * c / 100)).replace('"freight_value": 20', f'"freight_value": {6 * c / 100!r}'), "high") for i, c in enumerate(range(1, 40))],
     ]
     df = spark.createDataFrame([(i, T0, b) for i, b, _ in bodies], "request_id bigint, received_at timestamp_ntz, body string")
     out = {r["request_id"]: r for r in stand_in_risk(parse_requests(df)).collect()}
     assert out[1]["risk_level"] == "medium" and abs(out[1]["probability"] - 0.3) < 1e-12
     assert out[2]["risk_level"] == "high"
-    assert 3 not in out
+    assert {i: r["risk_level"] for i, r in out.items()} == {i: level for i, _, level in bodies if level}
