@@ -37,7 +37,7 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 HISTORY_COLUMNS = ("seller_order_volume", "seller_avg_rating", "seller_late_delivery_rate", "seller_tenure_days")
 
-_EVENT_SUMS = ("e_orders", "e_score_sum", "e_rated", "e_late", "e_delivered")
+EVENT_SUMS = ("e_orders", "e_score_sum", "e_rated", "e_late", "e_delivered")
 
 
 def _micros(ts: Column) -> Column:
@@ -88,7 +88,7 @@ def seller_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> Da
     zero = F.lit(0).cast("double")
 
     def shape(df: DataFrame, ts: Column, **sums: Column) -> DataFrame:
-        cols = [F.col("seller_id"), ts.alias("ts")] + [sums.get(name, zero).cast("double").alias(name) for name in _EVENT_SUMS]
+        cols = [F.col("seller_id"), ts.alias("ts")] + [sums.get(name, zero).cast("double").alias(name) for name in EVENT_SUMS]
         return df.select(cols)
 
     bought = shape(so.where(F.col("purchase").isNotNull()), F.col("purchase"), e_orders=F.lit(1))
@@ -112,7 +112,7 @@ def seller_first_purchase(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def with_history_columns(df: DataFrame) -> DataFrame:
     """Turn summed events into the four history columns."""
     return df.select(
         "*",
@@ -206,7 +206,7 @@ def history_at(
     """
     base = probes.select(probe_key, "seller_id", "cutoff")
     valid_probe = F.col("seller_id").isNotNull() & (F.col("seller_id") != "") & F.col("cutoff").isNotNull()
-    sums = asof_sums(events, base.where(valid_probe), "seller_id", _EVENT_SUMS, probe_key, bucket_seconds).select(
+    sums = asof_sums(events, base.where(valid_probe), "seller_id", EVENT_SUMS, probe_key, bucket_seconds).select(
         probe_key,
         F.col("e_orders").alias("orders"),
         F.col("e_score_sum").alias("score_sum"),
@@ -214,7 +214,7 @@ def history_at(
         F.col("e_late").alias("late"),
         F.col("e_delivered").alias("delivered"),
     )
-    out = _finish(base.join(sums, probe_key, "left").join(first_purchase, "seller_id", "left"))
+    out = with_history_columns(base.join(sums, probe_key, "left").join(first_purchase, "seller_id", "left"))
     return out.select(
         probe_key,
         F.when(valid_probe, F.col("seller_order_volume")).otherwise(F.lit(0).cast("bigint")).alias("seller_order_volume"),
@@ -239,4 +239,4 @@ def history_snapshot(events: DataFrame, first_purchase: DataFrame, sellers: Data
     )
     out = sellers.select("seller_id").join(sums, "seller_id", "left").join(first_purchase, "seller_id", "left")
     out = out.withColumn("cutoff", cutoff)
-    return _finish(out).select("seller_id", *HISTORY_COLUMNS)
+    return with_history_columns(out).select("seller_id", *HISTORY_COLUMNS)

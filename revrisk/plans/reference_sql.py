@@ -645,3 +645,25 @@ FROM names LEFT JOIN tb ON names.feature = tb.feature LEFT JOIN tc ON names.feat
 LEFT JOIN psi ON names.feature = psi.feature"""
     )
 )
+
+REPURCHASE_AFTER_REVIEW_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT order_id, customer_id, {_ts('order_purchase_timestamp')} AS bought
+  FROM market_orders WHERE {_ts('order_purchase_timestamp')} IS NOT NULL
+), mine AS (
+  SELECT DISTINCT customer_unique_id AS person, order_id, bought
+  FROM bought JOIN customers USING (customer_id) WHERE customer_unique_id IS NOT NULL
+), numbered AS (
+  SELECT *, row_number() OVER w AS n, first_value(bought) OVER w AS since
+  FROM mine WINDOW w AS (PARTITION BY person ORDER BY bought, order_id)
+), people AS (
+  SELECT person, any_value(order_id) FILTER (n = 1) AS order_id, any_value(since) AS since,
+         bool_or(n > 1 AND bought > since AND bought <= since + INTERVAL 180 DAY) AS returned
+  FROM numbered GROUP BY person
+)
+SELECT CASE WHEN review_score <= 2 THEN 'low' WHEN review_score > 2 THEN 'better' ELSE 'none' END AS first_review,
+       count(*) AS n_customers, count(*) FILTER (returned) AS n_returned, count(*) FILTER (returned) / count(*) AS return_rate
+FROM people LEFT JOIN ({LATEST_REVIEW_SQL}) USING (order_id)
+WHERE since <= (SELECT max(bought) - INTERVAL 180 DAY FROM bought)
+GROUP BY 1
+"""

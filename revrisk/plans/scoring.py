@@ -8,8 +8,11 @@ the same bucketed as-of sums the training features use, so a request and a
 training row with the same facts get the same history.
 
 The batch path here and the streaming path in
-:mod:`revrisk.streaming.requests` share :func:`score_parsed`, so both give
+:mod:`revrisk.streaming.requests` share :func:`score_valid`, so both give
 the same rows for the same requests.
+
+Where history up to a period old will do, :func:`score_with_snapshots` joins
+the seller snapshot of each request's period instead.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from revrisk.functions.bands import risk_level
 from revrisk.operators.asof import HISTORY_COLUMNS, history_at, seller_events, seller_first_purchase
 from revrisk.operators.explain import Explainer, explain, top_features
+from revrisk.operators.snapshots import SellerHistory
 from revrisk.plans.features import NUMERIC_FEATURES
 from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.training import best_model_path, load_explainer, model_inputs, probability_of_one, registry
@@ -166,20 +170,10 @@ def prediction_response(scored: DataFrame, explainer: Explainer, k: int = DEFAUL
     return out.withColumn("response", response)
 
 
-def score_parsed(
-    parsed: DataFrame,
-    events: DataFrame,
-    first_purchase: DataFrame,
-    sellers: DataFrame | None,
-    model: PipelineModel,
-    explainer: Explainer,
-    k: int = DEFAULT_TOP_K,
-) -> DataFrame:
-    """The response rows of the valid requests among ``parsed``."""
-    valid = parsed.where(F.col("error").isNull())
-    enriched = enrich_requests(valid, events, first_purchase, sellers)
-    scored = batch_score(request_features(valid, enriched), model)
-    return prediction_response(scored, explainer, k)
+def score_valid(valid: DataFrame, history: DataFrame, model: PipelineModel, explainer: Explainer, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The response rows of valid parsed requests, given their sellers'
+    ``history`` (request_id and the history columns)."""
+    return prediction_response(batch_score(request_features(valid, history), model), explainer, k)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -203,7 +197,8 @@ def score_requests_batch(
     explainer = load_explainer(spark, model_path, model)
     parsed = stored_copy(spark, parse_requests(requests), "parsed-requests")
     events, first = stored_history_sources(spark, tables)
-    responses = score_parsed(parsed, events, first, tables.get("sellers"), model, explainer, k)
+    valid = parsed.where(F.col("error").isNull())
+    responses = score_valid(valid, enrich_requests(valid, events, first, tables.get("sellers")), model, explainer, k)
     if quarantine_path is not None:
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     if responses_path is not None:
@@ -212,6 +207,26 @@ def score_requests_batch(
     return responses.select("request_id", "received_at", "risk_probability", "risk_level", "top_features")
 
 
+def score_with_snapshots(parsed: DataFrame, history: SellerHistory, model: PipelineModel) -> DataFrame:
+    """Probability and risk level of each valid request, with its seller's
+    history as of the latest refresh before the request."""
+    valid = parsed.where(F.col("error").isNull())
+    snapshot = history.at_refresh(valid)
+    scored = batch_score(request_features(valid, snapshot), model).join(snapshot.select("request_id", "snapshot_as_of"), "request_id")
+    return scored.select(
+        "request_id",
+        "received_at",
+        "seller_id",
+        "snapshot_as_of",
+        F.col("seller_order_volume").cast("bigint").alias("seller_order_volume"),
+        "seller_avg_rating",
+        "seller_late_delivery_rate",
+        F.col("seller_tenure_days").cast("bigint").alias("seller_tenure_days"),
+        "risk_probability",
+        risk_level(F.col("risk_probability")).alias("risk_level"),
+    )
+
+
 def stand_in_risk(parsed: DataFrame) -> DataFrame:
     """Freight share of valid requests as a transparent probability, banded.
 
@@ -314,3 +329,16 @@ def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests_batch(
         spark, _requests(spark, data_dir), tables, path, responses_path=f"{out}/responses", quarantine_path=f"{out}/quarantine"
     )
+
+
+def seller_snapshot_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all requests against daily seller snapshots; responses and
+    quarantined requests are written to the run's folder."""
+    tables, path = _model(spark, data_dir)
+    out = run_path(spark, "snapshot-scored-requests", data_dir)
+    parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
+    quarantined(parsed).write.parquet(f"{out}/quarantine")
+    history = SellerHistory(spark, f"{out}/sellers")
+    history.add_events(seller_history_sources(tables)[0])
+    score_with_snapshots(parsed, history, PipelineModel.load(path)).write.parquet(f"{out}/responses")
+    return spark.read.parquet(f"{out}/responses")

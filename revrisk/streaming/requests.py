@@ -9,9 +9,8 @@ with overwrite: a micro-batch replayed after a failure replaces its own
 output instead of adding to it, and the checkpoint makes a restart resume
 at the first unfinished micro-batch.
 
-The seller history sources are written once to the checkpoint folder before
-the stream starts, so micro-batches read stored rows instead of recomputing
-joins over the raw tables.
+Seller history comes from daily snapshots plus the events since: a micro-batch
+reads the days that its requests fall in, not the whole history.
 """
 
 from __future__ import annotations
@@ -20,13 +19,14 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from revrisk.plans.scoring import DEFAULT_TOP_K, parse_request_bodies, quarantined, score_parsed, seller_history_sources
+from revrisk.operators.snapshots import SellerHistory
+from revrisk.plans.scoring import DEFAULT_TOP_K, parse_request_bodies, quarantined, score_valid, seller_history_sources
 from revrisk.plans.training import FEATURE_SET_VERSION, load_explainer
-from revrisk.session import dataset_key, path_exists, stream_source, work_dir
-from revrisk.sources.sinks import stored_copy
+from revrisk.session import dataset_key, path_exists, scratch_path, stream_source, work_dir
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -67,16 +67,13 @@ def start_request_scoring(
     requests with their reason to ``quarantine_path``."""
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
-    events, first = seller_history_sources(tables)
-    events = stored_copy(spark, events, "seller-events")
-    first = stored_copy(spark, first, "seller-first-purchase")
-    sellers = tables.get("sellers")
-    if sellers is not None:
-        sellers = stored_copy(spark, sellers.select("seller_id").distinct(), "known-sellers")
+    history = SellerHistory(spark, scratch_path(spark, "seller-history"))
+    history.add_events(seller_history_sources(tables)[0])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
-        responses = score_parsed(parsed, events, first, sellers, model, explainer, k).select(*RESPONSE_COLUMNS)
+        valid = parsed.where(F.col("error").isNull())
+        responses = score_valid(valid, history.at_receipt(valid), model, explainer, k).select(*RESPONSE_COLUMNS)
         responses.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
         quarantined(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         parsed.unpersist()

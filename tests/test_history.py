@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from revrisk.operators.asof import history_at, seller_events, seller_first_purchase
+from revrisk.operators.snapshots import SellerHistory
 
 
 def _fmt(t: dt.datetime | None) -> str | None:
@@ -69,8 +72,7 @@ def _brute(orders, items, reviews, probes):
     return out
 
 
-def test_history_matches_brute_force(spark):
-    orders, items, reviews, probes = _build()
+def _tables(spark, orders, items, reviews):
     o = spark.createDataFrame(
         orders,
         "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, "
@@ -80,17 +82,44 @@ def test_history_matches_brute_force(spark):
         items,
         "order_id string, order_item_id bigint, product_id string, seller_id string, shipping_limit_date string, price double, freight_value double",
     )
-    r = spark.createDataFrame(reviews, "review_id string, order_id string, review_score bigint, review_creation_date string")
-    p = spark.createDataFrame(probes, "pid string, seller_id string, cutoff timestamp_ntz")
-    got = {
-        row["pid"]: (row["seller_order_volume"], row["seller_avg_rating"], row["seller_late_delivery_rate"], row["seller_tenure_days"])
-        for row in history_at(seller_events(o, i, r), seller_first_purchase(o, i), p, "pid", bucket_seconds=86400).collect()
-    }
-    want = _brute(orders, items, reviews, probes)
+    return o, i, spark.createDataFrame(reviews, "review_id string, order_id string, review_score bigint, review_creation_date string")
+
+
+def _check(rows, key, want):
+    got = {row[key]: (row["seller_order_volume"], row["seller_avg_rating"], row["seller_late_delivery_rate"], row["seller_tenure_days"]) for row in rows}
     assert set(got) == set(want)
-    for key, (vol, avg, late, tenure) in want.items():
-        g = got[key]
-        assert g[0] == vol, key
-        assert (g[1] is None and avg is None) or abs(g[1] - avg) < 1e-9, key
-        assert (g[2] is None and late is None) or abs(g[2] - late) < 1e-9, key
-        assert g[3] == tenure, key
+    for probe, (vol, avg, late, tenure) in want.items():
+        g = got[probe]
+        assert g[0] == vol, probe
+        assert (g[1] is None and avg is None) or abs(g[1] - avg) < 1e-9, probe
+        assert (g[2] is None and late is None) or abs(g[2] - late) < 1e-9, probe
+        assert g[3] == tenure, probe
+
+
+def test_history_matches_brute_force(spark):
+    orders, items, reviews, probes = _build()
+    o, i, r = _tables(spark, orders, items, reviews)
+    p = spark.createDataFrame(probes, "pid string, seller_id string, cutoff timestamp_ntz")
+    rows = history_at(seller_events(o, i, r), seller_first_purchase(o, i), p, "pid", bucket_seconds=86400).collect()
+    _check(rows, "pid", _brute(orders, items, reviews, probes))
+
+
+def test_snapshots_and_later_events_match_brute_force(spark, tmp_path):
+    orders, items, reviews, probes = _build()
+    midnight = dt.datetime(2018, 2, 1)
+    # Requests at a refresh time and one microsecond around it, too.
+    probes = [p for p in probes if p[1]] + [(f"m{k}", "s0", midnight + dt.timedelta(microseconds=k)) for k in (-1, 0, 1)]
+    requests = spark.createDataFrame(probes, "request_id string, seller_id string, received_at timestamp_ntz")
+    for days in (1, 7):
+        period = dt.timedelta(days=days)
+        history = SellerHistory(spark, str(tmp_path / f"history{days}"), period)
+        history.add_events(seller_events(*_tables(spark, orders, items, reviews)))
+        # Late requests come first, so that some snapshots are made between others.
+        late = F.col("received_at") > F.lit(midnight)
+        for part in (requests.where(late), requests):
+            asked = {r["request_id"] for r in part.collect()}
+            refreshed = history.at_refresh(part).collect()
+            as_of = {p: t - (t - dt.datetime(1970, 1, 1)) % period for p, _, t in probes if p in asked}
+            assert {r["request_id"]: r["snapshot_as_of"] for r in refreshed} == as_of
+            _check(refreshed, "request_id", _brute(orders, items, reviews, [(p, s, as_of[p]) for p, s, _ in probes if p in asked]))
+            _check(history.at_receipt(part).collect(), "request_id", _brute(orders, items, reviews, [p for p in probes if p[0] in asked]))
