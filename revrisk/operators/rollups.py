@@ -26,8 +26,10 @@ def latest_review(reviews: DataFrame) -> DataFrame:
     a null or unreadable date beating every dated row; ties to the larger
     ``review_id``, then to the lower score with null scores last.
 
-    Returns ``order_id, review_id, review_score, review_creation_date``.
+    Returns ``order_id, review_id, review_score, review_creation_date``. An
+    export without dates or ids counts as having nulls there.
     """
+    reviews = reviews.withColumns({c: F.lit(None).cast("string") for c in ("review_id", "review_creation_date") if c not in reviews.columns})
     date = parse_time_text("review_creation_date")
     score = F.col("review_score")
     # max() order: undated first, then later date, larger id, lower score, nulls last.

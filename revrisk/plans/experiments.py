@@ -5,8 +5,10 @@ readout, rolling retraining, per-segment models and seller/product vectors.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from revrisk.operators.ranking import rounded_score
 from revrisk.plans.evaluation import metrics_summary
 from revrisk.plans.features import NUMERIC_FEATURES, with_time_split
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
-from revrisk.plans.training import LOGISTIC, fit_model, score_rows, stored_features
+from revrisk.plans.training import LOGISTIC, METRIC_NAMES, fit_model, log_run, score_rows, stored_features
+from revrisk.session import path_exists, run_path
 from revrisk.sources.sinks import stored_copy
 
 PSI_FEATURES = ("order_value", "freight_value", "num_items", "payment_installments", "estimated_delivery_days")
@@ -137,36 +140,99 @@ FOLD_MONTHS = [dt.date(2018, m, 1) for m in range(1, 11)]
 FOLD_SCHEMA = "fold_month date, n_train bigint, n_eval bigint, roc_auc double, pr_auc double"
 
 
-def rolling_retrain(spark: SparkSession, features: DataFrame, months: Sequence[dt.date] = FOLD_MONTHS) -> DataFrame:
-    """One fold per month with rows: a fresh logistic model trained on rows
-    purchased before the month (with a score), evaluated on the month's rows.
+@dataclass
+class Fold:
+    """A month's orders and the model trained on all orders before it; none
+    if these have no score or are all alike."""
+
+    month: dt.date
+    rows: DataFrame
+    n_train: int
+    model: PipelineModel | None
+
+    def evaluation(self) -> DataFrame:
+        return self.rows.where(F.col("split") == "eval")
+
+    def metrics(self, model: PipelineModel | None) -> dict[str, float | None]:
+        """The logged metrics of ``model`` on the month's orders."""
+        if model is None:
+            return dict.fromkeys(METRIC_NAMES)
+        scored = score_rows(model, self.evaluation(), ("order_id", "target"))
+        row = metrics_summary(scored.select("order_id", F.col("target").alias("label"), rounded_score(F.col("probability")).alias("score"))).first()
+        return {name: row[name] for name in METRIC_NAMES}
+
+
+def monthly_folds(features: DataFrame, months: Sequence[dt.date] = FOLD_MONTHS) -> Iterator[Fold]:
+    """One fold per month with rows, in order: a fresh logistic model trained
+    on rows purchased before the month (with a score).
 
     The folds are few and fixed (one per month), so they run one after the
     other, each as distributed fits and aggregates.
     """
     month = F.trunc(F.col("order_purchase_timestamp"), "month")
     present = {r["m"] for r in features.select(month.alias("m")).where(F.col("m").isin(list(months))).distinct().collect()}
-    results = []
-    for m in months:
-        if m not in present:
-            continue
+    for m in sorted(present):
         start = F.lit(m).cast("timestamp_ntz")
-        fold = features.withColumn(
+        rows = features.withColumn(
             "split",
             F.when(F.col("order_purchase_timestamp") < start, F.lit("train")).when(month == F.lit(m), F.lit("eval")),
         )
-        train = fold.where((F.col("split") == "train") & F.col("review_score").isNotNull())
-        evaluation = fold.where(F.col("split") == "eval")
-        n_train, n_eval = train.count(), evaluation.count()
-        roc = pr = None
-        if n_train > 0 and train.select("target").distinct().count() > 1:
-            scored = score_rows(fit_model(fold, LOGISTIC), evaluation, ("order_id", "target"))
-            metrics = metrics_summary(scored.select("order_id", F.col("target").alias("label"), rounded_score(F.col("probability")).alias("score"))).first()
-            roc, pr = metrics["roc_auc"], metrics["pr_auc"]
-        results.append((m, n_train, n_eval, roc, pr))
+        train = rows.where((F.col("split") == "train") & F.col("review_score").isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("target").alias("kinds")).first()
+        yield Fold(m, rows, train["n"], fit_model(rows, LOGISTIC) if train["kinds"] > 1 else None)
+
+
+def rolling_retrain(spark: SparkSession, features: DataFrame, months: Sequence[dt.date] = FOLD_MONTHS) -> DataFrame:
+    """Size and metrics of every monthly fold."""
+    results = []
+    for fold in monthly_folds(features, months):
+        metrics = fold.metrics(fold.model)
+        results.append((fold.month, fold.n_train, fold.evaluation().count(), metrics["roc_auc"], metrics["pr_auc"]))
     return spark.createDataFrame(results, FOLD_SCHEMA)
 
 
+PROMOTION_SCHEMA = "round_month date, n_eval bigint, champion_month date, champion_pr_auc double, challenger_pr_auc double, promoted boolean"
+
+
+def promote(spark: SparkSession, root: str, version: str, model: PipelineModel) -> None:
+    """Save ``model`` under the registry ``root`` and make it the champion.
+
+    The model is complete before the one row that names it is added, so a
+    reader always finds a whole champion, the old or the new one.
+    """
+    model.write().overwrite().save(f"{root}/models/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{root}/champions")
+
+
+def champion(spark: SparkSession, root: str) -> tuple[str, PipelineModel] | None:
+    """The version promoted last and its model as saved."""
+    if not path_exists(spark, f"{root}/champions"):
+        return None
+    version = spark.read.schema("version string").parquet(f"{root}/champions").agg(F.max("version")).first()[0]
+    return version, PipelineModel.load(f"{root}/models/{version}")
+
+
+def retrain_and_promote(spark: SparkSession, features: DataFrame, root: str, months: Sequence[dt.date] = FOLD_MONTHS) -> DataFrame:
+    """Each month, train a challenger on all earlier orders and let it replace
+    the champion if it ranks the month's orders better by average precision.
+
+    ``root`` holds the registry: promoted models by month, the champion, and
+    the log with every challenger's metrics. A tie, or a month on which either
+    has no metric, keeps the champion.
+    """
+    rounds = []
+    for fold in monthly_folds(features, months):
+        current = champion(spark, root)
+        metrics, held = fold.metrics(fold.model), fold.metrics(current and current[1])["pr_auc"]
+        better = None not in (metrics["pr_auc"], held) and metrics["pr_auc"] > held
+        promoted = fold.model is not None and (current is None or better)
+        if fold.model is not None:
+            log_run(spark, root, f"{fold.month}", LOGISTIC, metrics, notes=f"challenger promoted={promoted}")
+        if promoted:
+            promote(spark, root, f"{fold.month}", fold.model)
+        rounds.append((fold.month, fold.evaluation().count(), current and dt.date.fromisoformat(current[0]), held, metrics["pr_auc"], promoted))
+    return spark.createDataFrame(rounds, PROMOTION_SCHEMA)
+
+
 DEFAULT_MIN_SEGMENT_ROWS = 200
 
 
@@ -245,6 +311,12 @@ def rolling_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_retrain(spark, stored_features(spark, modeling_inputs(spark, data_dir)))
 
 
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rounds from the first month on, in a registry of this run's own."""
+    features = stored_features(spark, modeling_inputs(spark, data_dir))
+    return retrain_and_promote(spark, features, run_path(spark, "monthly-retraining", data_dir))
+
+
 def segment_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_models(stored_features(spark, modeling_inputs(spark, data_dir)))
 

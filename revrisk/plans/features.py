@@ -180,10 +180,9 @@ NUMERIC_FEATURES = (
 CATEGORICAL_FEATURES = ("payment_type", "product_category", "customer_state")
 
 
-def feature_table(modeling: DataFrame, tables: Mapping[str, DataFrame], m: float = DEFAULT_SMOOTHING) -> DataFrame:
-    """One model-ready row per order: order, seller-history, product,
-    logistics and encoded features, plus the split, label and score used
-    for training and evaluation. Post-prediction columns are not carried."""
+def model_features(modeling: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The features that models read: order, seller history, product and
+    logistics, plus the split, label and score."""
     base = with_time_split(modeling).select(
         "order_id",
         "split",
@@ -203,11 +202,17 @@ def feature_table(modeling: DataFrame, tables: Mapping[str, DataFrame], m: float
         haversine_km(F.col("customer_lat"), F.col("customer_lng"), F.col("seller_lat"), F.col("seller_lng")).alias("distance_km"),
     )
     prices = first_product_price(tables["order_items"].dropDuplicates())
-    history = seller_history(modeling, tables)
+    return base.join(prices, "order_id", "left").join(seller_history(modeling, tables), "order_id", "left")
+
+
+def feature_table(modeling: DataFrame, tables: Mapping[str, DataFrame], m: float = DEFAULT_SMOOTHING) -> DataFrame:
+    """One model-ready row per order: order, seller-history, product,
+    logistics and encoded features, plus the split, label and score used
+    for training and evaluation. Post-prediction columns are not carried."""
     encoding = category_target_encoding(modeling, tables["order_reviews"], m).select(
         "order_id", F.col("target_encoding").alias("category_target_encoding")
     )
-    out = base.join(prices, "order_id", "left").join(history, "order_id", "left").join(encoding, "order_id", "left")
+    out = model_features(modeling, tables).join(encoding, "order_id", "left")
     leaked = set(out.columns) & (set(POST_PREDICTION_COLUMNS) - {"review_score", "target"})
     if leaked:
         raise ValueError(f"post-prediction columns in the feature table: {sorted(leaked)}")

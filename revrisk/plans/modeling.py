@@ -22,7 +22,7 @@ from revrisk.functions.times import parse_time_text
 from revrisk.functions.zips import normalize_zip
 from revrisk.operators.lookups import with_category_english, zip_centroids
 from revrisk.operators.rollups import distinct_rows, latest_review, order_item_rollup, primary_payment
-from revrisk.schema import MODELING_COLUMNS, MODELING_INPUTS, ORDER_TIME_COLUMNS
+from revrisk.schema import MODELING_COLUMNS, MODELING_INPUTS, MODELING_TYPES, ORDER_TIME_COLUMNS
 from revrisk.session import run_path
 from revrisk.sources.sinks import save_table
 from revrisk.sources.tables import load_tables
@@ -60,84 +60,60 @@ def _nonblank_key(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull() & (F.col(key) != F.lit("")))
 
 
-def build_modeling_table(tables: Mapping[str, DataFrame], category_translation: bool = True) -> DataFrame:
-    """Join the nine raw tables into one labelled row per reviewed order.
+def _with_columns_of(left: DataFrame, right: DataFrame, key: str, *wanted: str) -> DataFrame:
+    """``left`` with those ``wanted`` columns of ``right`` that exist, joined
+    by ``key``. Of two columns with the same name, the left one stays."""
+    taken = {c.lower() for c in left.columns}
+    new = [c for c in right.columns if c in wanted and c.lower() not in taken]
+    return left.join(right.select(key, *new), key, "left") if new else left
 
-    Exact repeated rows count once, except geolocation points, which are all
-    averaged. Returns the columns of :data:`revrisk.schema.MODELING_COLUMNS`.
-    """
-    orders = parse_order_times(orders_with_target(tables["market_orders"], tables["order_reviews"]))
 
+def with_order_details(orders: DataFrame, tables: Mapping[str, DataFrame], category_translation: bool = True) -> DataFrame:
+    """``orders`` (with parsed times, ``review_score`` and ``target``) with
+    their items, payment, customer, seller, product and zip centroids.
+
+    Columns that an export lacks are null; extra columns of the orders table
+    come last, and one that is named like a detail takes its place.
+    """
     items = order_item_rollup(tables["order_items"])
-    payments = primary_payment(tables["order_payments"]).drop("payment_sequential")
-    df = orders.join(items, "order_id", "left").join(payments, "order_id", "left")
-    df = df.withColumns(
-        {
-            "order_value": F.coalesce("order_value", F.lit(0.0)),
-            "freight_value": F.coalesce("freight_value", F.lit(0.0)),
-            "num_items": F.coalesce("num_items", F.lit(0).cast("bigint")),
-            "product_id": F.coalesce("product_id", F.lit("")),
-            "seller_id": F.coalesce("seller_id", F.lit("")),
-            "payment_type": F.coalesce("payment_type", F.lit("unknown")),
-            "payment_installments": F.coalesce("payment_installments", F.lit(0).cast("bigint")),
-        }
-    )
-
-    customers = _nonblank_key(distinct_rows(tables["customers"], "customer_id"), "customer_id").select(
-        "customer_id",
-        F.col("customer_zip_code_prefix").alias("c_zip"),
-        F.col("customer_city").alias("c_city"),
-        F.col("customer_state").alias("c_state"),
-    )
-    sellers = _nonblank_key(distinct_rows(tables["sellers"], "seller_id"), "seller_id").select(
-        "seller_id",
-        F.col("seller_zip_code_prefix").alias("s_zip"),
-        F.col("seller_city").alias("s_city"),
-        F.col("seller_state").alias("s_state"),
-    )
-    products = _nonblank_key(distinct_rows(tables["products"], "product_id"), "product_id").select(
-        "product_id",
-        F.col("product_category_name").alias("p_category"),
-        F.col("product_weight_g").alias("p_weight"),
-        F.col("product_length_cm").alias("p_length"),
-        F.col("product_height_cm").alias("p_height"),
-        F.col("product_width_cm").alias("p_width"),
-    )
-    df = df.join(customers, "customer_id", "left").join(sellers, "seller_id", "left").join(products, "product_id", "left")
-    df = df.withColumns(
-        {
-            "customer_zip_code_prefix": normalize_zip("c_zip"),
-            "seller_zip_code_prefix": normalize_zip("s_zip"),
-            "product_category_name": F.col("p_category"),
-        }
-    )
-    translation = tables.get("category_translation") if category_translation else None
-    df = with_category_english(df, translation)
+    payments = primary_payment(tables["order_payments"])
+    df = _with_columns_of(orders, items, "order_id", "order_value", "freight_value", "num_items", "product_id", "seller_id")
+    df = _with_columns_of(df, payments, "order_id", "payment_type", "payment_installments", "payment_value")
+    defaults = {"order_value": 0, "freight_value": 0, "num_items": 0, "product_id": "", "seller_id": "", "payment_type": "unknown", "payment_installments": 0}
+    df = df.withColumns({c: F.coalesce(F.col(c).try_cast(MODELING_TYPES[c]), F.lit(default).cast(MODELING_TYPES[c])) for c, default in defaults.items()})
+
+    for name, key, wanted in (
+        ("customers", "customer_id", ("customer_zip_code_prefix", "customer_city", "customer_state")),
+        ("sellers", "seller_id", ("seller_zip_code_prefix", "seller_city", "seller_state")),
+        ("products", "product_id", ("product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")),
+    ):
+        df = _with_columns_of(df, _nonblank_key(distinct_rows(tables[name], key), key), key, *wanted)
+    df = df.withColumns({c: normalize_zip(c) for c in ("customer_zip_code_prefix", "seller_zip_code_prefix")})
+    if "product_category_english" not in df.columns:
+        df = with_category_english(df, tables.get("category_translation") if category_translation else None)
 
     centroids = zip_centroids(tables["geolocation"])
-    cust_geo = centroids.select(
-        F.col("zip_prefix").alias("customer_zip_code_prefix"), F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng")
-    )
-    sell_geo = centroids.select(
-        F.col("zip_prefix").alias("seller_zip_code_prefix"), F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng")
-    )
-    df = df.join(cust_geo, "customer_zip_code_prefix", "left").join(sell_geo, "seller_zip_code_prefix", "left")
-
-    renamed = {
-        "customer_city": "c_city",
-        "customer_state": "c_state",
-        "seller_city": "s_city",
-        "seller_state": "s_state",
-        "product_weight_g": "p_weight",
-        "product_length_cm": "p_length",
-        "product_height_cm": "p_height",
-        "product_width_cm": "p_width",
-    }
-    out = [F.col(renamed.get(name, name)).cast(dtype).alias(name) for name, dtype in MODELING_COLUMNS]
-    extra = [F.col(f"`{c}`") for c in tables["market_orders"].columns if c not in dict(MODELING_COLUMNS)]
+    for role in ("customer", "seller"):
+        names = {"zip_prefix": f"{role}_zip_code_prefix", "lat": f"{role}_lat", "lng": f"{role}_lng"}
+        df = _with_columns_of(df, centroids.withColumnsRenamed(names), *names.values())
+
+    present = set(df.columns)
+    out = [(F.col(name) if name in present else F.lit(None)).try_cast(dtype).alias(name) for name, dtype in MODELING_COLUMNS]
+    extra = [F.col(f"`{c}`") for c in orders.columns if c not in MODELING_TYPES]
     return df.select(*out, *extra)
 
 
+def build_modeling_table(tables: Mapping[str, DataFrame], category_translation: bool = True) -> DataFrame:
+    """Join the nine raw tables into one labelled row per reviewed order.
+
+    Exact repeated rows count once, except geolocation points, which are all
+    averaged. Returns the columns of :data:`revrisk.schema.MODELING_COLUMNS`
+    and any extra ones of the orders.
+    """
+    reviewed = parse_order_times(orders_with_target(tables["market_orders"], tables["order_reviews"]))
+    return with_order_details(reviewed, tables, category_translation)
+
+
 def modeling_report(tables: Mapping[str, DataFrame], modeling: DataFrame) -> dict:
     """Raw row counts, build shape, target distribution and null counts."""
     from revrisk.plans.quality import build_shape, null_profile, raw_table_counts, target_distribution

@@ -204,6 +204,12 @@ def load_explainer(spark: SparkSession, path: str, model: PipelineModel | None =
     return tree_explainer(spark, stage_path, list(head.treeWeights), list(info["slots"]))
 
 
+def log_run(spark: SparkSession, root: str, experiment_id: str, kind: str, metrics: Mapping[str, float | None], notes: str = "") -> None:
+    """Append one run to the experiment log."""
+    row = [(experiment_id, kind, *[metrics[m] for m in METRIC_NAMES], notes)]
+    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/experiment_log")
+
+
 def train_run(spark: SparkSession, features: DataFrame, kind: str, root: str, notes: str = "") -> Run:
     """Fit one model, save it, and append its validation metrics to the log
     and its test metrics to the per-run test table."""
@@ -218,8 +224,7 @@ def train_run(spark: SparkSession, features: DataFrame, kind: str, root: str, no
     scored.unpersist()
     if kind == BOOSTED_TREES:
         notes = (notes + f" trees={model.stages[-1].getNumTrees}").strip()
-    log_row = [(experiment_id, kind, *[validation[m] for m in METRIC_NAMES], notes)]
-    spark.createDataFrame(log_row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/experiment_log")
+    log_run(spark, root, experiment_id, kind, validation, notes)
     test_row = [(experiment_id, *[test[m] for m in METRIC_NAMES])]
     spark.createDataFrame(test_row, TEST_METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/run_test_metrics")
     return Run(experiment_id, kind, path, validation, test)

@@ -70,3 +70,25 @@ def test_modeling_job_saves_table_and_report(spark, small_dir, tmp_path):
     (report,) = glob.glob(f"{tmp_path}/modeling-table/*/*/report")
     assert spark.read.parquet(saved).count() == rows > 0
     assert {r["section"] for r in spark.read.json(report).collect()} == {"raw_counts", "shape", "target_distribution", "null_counts"}
+
+
+def test_missing_optional_and_clashing_columns(spark, small_dir):
+    tables = modeling.modeling_inputs(spark, small_dir)
+    whole = {r["order_id"]: r for r in modeling.build_modeling_table(tables).collect()}
+    fewer = dict(
+        tables,
+        customers=tables["customers"].drop("customer_city"),
+        products=tables["products"].drop("product_weight_g"),
+        order_reviews=tables["order_reviews"].drop("review_creation_date"),
+        market_orders=tables["market_orders"].withColumns({"payment_type": F.lit("cash"), "a.b": F.lit(1)}),
+    )
+    rows = modeling.build_modeling_table(fewer).collect()
+    assert sorted(r["order_id"] for r in rows) == sorted(whole)
+    for r in rows:
+        assert (r["customer_city"], r["product_weight_g"], r["payment_type"], r["a.b"]) == (None, None, "cash", 1)
+        before = whole[r["order_id"]]
+        assert all(r[c] == before[c] for c in ("customer_state", "product_length_cm", "payment_value", "order_value", "seller_lat"))
+    # The orders' own seller is the one whose details are joined.
+    seller = tables["sellers"].where("seller_state IS NOT NULL").first()
+    rows = modeling.build_modeling_table(dict(tables, market_orders=tables["market_orders"].withColumn("seller_id", F.lit(seller["seller_id"])))).collect()
+    assert {(r["seller_id"], r["seller_state"]) for r in rows} == {(seller["seller_id"], seller["seller_state"])}
