@@ -7,8 +7,9 @@ history by an equi-join with the snapshot of its period, at most one period
 old. Where it must be exact, the period's own events up to the request are
 added.
 
-Both tables lie in one folder, partitioned by period, so a batch of requests
-reads the periods it falls in and nothing else.
+Both tables lie in one folder: snapshots partitioned by period, events by spans
+of periods and sorted by time within, so a batch of requests reads little more
+than the periods it falls in.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from revrisk.operators.asof import EVENT_SUMS, HISTORY_COLUMNS, asof_sums, with_
 from revrisk.session import path_exists
 
 EPOCH = dt.datetime(1970, 1, 1)
+# Periods whose events share a folder.
+SPAN = 32
 STATE_SCHEMA = f"seller_id string, {', '.join(f'{c} double' for c in EVENT_SUMS)}, first_purchase timestamp_ntz, period bigint"
 
 
@@ -48,11 +51,16 @@ class SellerHistory:
 
     def add_events(self, events: DataFrame) -> None:
         """Add events that no snapshot covers yet."""
-        dated = events.where(F.col("ts").isNotNull()).withColumn("period", self.period_of(F.col("ts")))
-        dated.repartition("period").write.mode("append").partitionBy("period").parquet(self.events_path)
+        dated = events.where(F.col("ts").isNotNull()).withColumn("period", self.period_of(F.col("ts"))).withColumn("span", F.floor(F.col("period") / SPAN))
+        dated.repartitionByRange("ts").sortWithinPartitions("ts").write.mode("append").partitionBy("span").parquet(self.events_path)
 
-    def _events(self) -> DataFrame:
-        return self.spark.read.schema(f"seller_id string, ts timestamp_ntz, {', '.join(f'{c} double' for c in EVENT_SUMS)}, period bigint").parquet(self.events_path)
+    def _events(self, first: int | None, last: int) -> DataFrame:
+        """Events of the periods from ``first`` (or the beginning) to ``last``."""
+        columns = f"seller_id string, ts timestamp_ntz, {', '.join(f'{c} double' for c in EVENT_SUMS)}, period bigint, span bigint"
+        events = self.spark.read.schema(columns).parquet(self.events_path)
+        if first is not None:
+            events = events.where((F.col("span") >= first // SPAN) & (F.col("period") >= first))
+        return events.where((F.col("span") <= last // SPAN) & (F.col("period") <= last)).drop("span")
 
     def _snapshots(self) -> DataFrame:
         if not path_exists(self.spark, self.snapshots_path):
@@ -72,9 +80,7 @@ class SellerHistory:
             return
         before = max((p for p in saved if p < missing[0]), default=None)
         totals = [F.sum(c).alias(c) for c in EVENT_SUMS]
-        events = self._events().where(F.col("period") < missing[-1])
-        if before is not None:
-            events = events.where(F.col("period") >= before)
+        events = self._events(before, missing[-1] - 1)
         bought = F.min(F.when(F.col("e_orders") > 0, F.col("ts"))).alias("first_purchase")
         changes = events.groupBy("seller_id", "period").agg(*totals, bought)
         if before is not None:
@@ -87,7 +93,7 @@ class SellerHistory:
         running = changes.select("seller_id", "period", until.alias("until"), *[F.sum(c).over(in_order).alias(c) for c in EVENT_SUMS], F.min("first_purchase").over(in_order).alias("first_purchase"))
         valid = F.filter(F.array(*[F.lit(p).cast("bigint") for p in missing]), lambda p: (p >= F.col("period")) & (p < F.col("until")))
         snapshots = running.withColumn("period", F.explode(valid)).drop("until")
-        snapshots.repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(self.snapshots_path)
+        snapshots.repartitionByRange("period", "seller_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(self.snapshots_path)
 
     def _probes(self, requests: DataFrame) -> tuple[DataFrame, list[int]]:
         """Requests with their period, and the distinct periods, whose number
@@ -111,7 +117,7 @@ class SellerHistory:
         probes, periods = self._probes(requests)
         snapshots = self._snapshots().where(F.col("period").isin(periods))
         both = F.concat_ws(":", "period", "seller_id").alias("within")
-        events = self._events().where(F.col("period").isin(periods)).select("*", both)
+        events = self._events(min(periods, default=0), max(periods, default=0)).where(F.col("period").isin(periods)).select("*", both)
         since = asof_sums(events, probes.select("request_id", both, F.col("received_at").alias("cutoff")), "within", EVENT_SUMS, "request_id")
         began = events.where(F.col("e_orders") > 0).groupBy("period", "seller_id").agg(F.min("ts").alias("began"))
         joined = probes.join(snapshots, ["period", "seller_id"], "left").join(began, ["period", "seller_id"], "left")
