@@ -3,14 +3,18 @@
 Texts that are equal after lower-casing A-Z form a group, of which the row
 with the largest id stays. The index maps a 64-bit hash of the text to its
 group. Its directory starts with one bucket and doubles while a bucket holds
-more than ``capacity`` distinct texts; only overfull buckets split, so a
-bucket is named by as many leading hash bits as it needed. Buckets are
-written as folders in the shared file system, each by the tasks that own its
-key range, and a later lookup reads only the buckets it needs.
+more than ``capacity`` hashes; only overfull buckets split, so a bucket is
+named by as many leading hash bits as it needed. Texts are then dealt to the
+buckets, where those of one hash are compared byte by byte and chained if they
+differ. Buckets are written as folders in the shared file system, each by the
+tasks that own its key range; documents find their group through the
+directory.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,41 +22,52 @@ from revrisk.llm.text import ascii_lower, read_documents, screened
 from revrisk.session import scratch_path
 from revrisk.sources.sinks import stored_copy
 
-MAX_DEPTH = 12
+# Doublings for which one pass over the keys counts the buckets.
+DOUBLINGS = 10
 
 
 def leading_bits(key: Column, depth: int) -> Column:
     """The first ``depth`` bits of a 64-bit key, as a number."""
-    return F.shiftrightunsigned(key, 64 - depth).cast("int") if depth else F.lit(0)
+    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("bigint")
 
 
 def build_directory(keys: DataFrame, capacity: int = 200_000) -> list[tuple[int, int]]:
-    """Buckets as (depth, leading bits) from a column ``key`` of distinct texts.
+    """Buckets as (depth, leading bits) from a column ``key`` of distinct hashes.
 
-    Each doubling counts only the keys of buckets that were overfull. The
-    directory has at most ``2 ** MAX_DEPTH`` buckets whatever the input; at
-    that depth buckets grow instead. Equal keys cannot be split by doubling,
-    but they are already one entry per distinct text.
+    Keys are counted by the bits of several doublings at once, and again only
+    where buckets are still overfull; the driver gets a few counts per bucket.
     """
     settled: list[tuple[int, int]] = []
     overfull, depth = [0], 0
     while overfull:
-        counts = {r["at"]: r["n"] for r in keys.where(leading_bits(F.col("key"), depth).isin(overfull)).groupBy(leading_bits(F.col("key"), depth).alias("at")).agg(F.count("*").alias("n")).collect()}
-        full = [b for b in overfull if counts.get(b, 0) > capacity and depth < MAX_DEPTH]
-        settled += [(depth, b) for b in overfull if b not in full]
-        overfull, depth = [2 * b + half for b in full for half in (0, 1)], depth + 1
+        reach = min(depth + DOUBLINGS, 63)
+        found = keys.where(leading_bits(F.col("key"), depth).isin(overfull)).groupBy(leading_bits(F.col("key"), reach).alias("at")).agg(F.count("*").alias("n"))
+        held: Counter[tuple[int, int]] = Counter()
+        for r in found.collect():
+            held.update({(d, r["at"] >> (reach - d)): r["n"] for d in range(depth, reach + 1)})
+        waiting, overfull = [(depth, b) for b in overfull], []
+        while waiting:
+            d, bits = waiting.pop()
+            if held[d, bits] <= capacity:
+                settled.append((d, bits))
+            elif d < reach:
+                waiting += [(d + 1, 2 * bits), (d + 1, 2 * bits + 1)]
+            else:
+                overfull.append(bits)
+        depth = reach
     return settled
 
 
-def bucket_of(key: Column, directory: list[tuple[int, int]]) -> Column:
-    """Name of the bucket that holds ``key``: its leading bits as text."""
-    found = F.lit(None).cast("string")
-    for depth in sorted({d for d, _ in directory}):
-        here = [b for d, b in directory if d == depth]
-        bits = leading_bits(key, depth)
-        name = F.concat(F.lit("b"), F.lpad(F.bin(bits), depth, "0") if depth else F.lit(""))
-        found = F.when(bits.isin(here), name).otherwise(found)
-    return found
+def with_bucket(rows: DataFrame, directory: list[tuple[int, int]]) -> DataFrame:
+    """``rows`` with the name of the ``bucket`` that holds their ``key``.
+
+    The directory has an entry for each value of as many leading bits as the
+    deepest bucket has; shallower buckets have several.
+    """
+    depth = max(d for d, _ in directory)
+    entries = [(at, f"b{bits:0{d}b}" if d else "b") for d, bits in directory for at in range(bits << (depth - d), (bits + 1) << (depth - d))]
+    table = rows.sparkSession.createDataFrame(entries, "entry bigint, bucket string")
+    return rows.join(table, leading_bits(F.col("key"), depth) == table["entry"]).drop("entry")
 
 
 def hashed(docs: DataFrame) -> DataFrame:
@@ -61,31 +76,26 @@ def hashed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("norm")).select("doc_id", F.xxhash64("norm").alias("key"), F.sha2("norm", 256).alias("text_sha256"), "norm")
 
 
-def text_groups(docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per distinct text: key, text_sha256, keep_id and group_size.
+def write_index(docs: DataFrame, entries: DataFrame, path: str, capacity: int = 200_000) -> list[tuple[int, int]]:
+    """Write the index of ``docs`` under ``path`` and return its directory.
 
-    Grouping by hash and text compares the bytes of every text with the
-    others of its hash, so texts that collide get entries of their own,
-    chained under the key. Texts whose hash occurs once stay where they are.
+    It has one row per distinct text: key, text_sha256, keep_id, group_size
+    and bucket. ``entries`` holds the documents' hashes. Texts whose hash
+    occurs once have nothing to be compared with and stay where they are.
     Copies are merged before any text moves, so a text that fills a third of
     the table costs one row per task.
     """
-    repeated = stored_copy(docs.sparkSession, entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1), "dedup-repeated")
+    keys = stored_copy(docs.sparkSession, entries.groupBy("key").agg(F.count("*").alias("n")), "dedup-keys")
+    directory = build_directory(keys, capacity)
+    repeated = keys.where(F.col("n") > 1)
     possible, _ = screened(hashed(docs), F.col("key"), repeated, F.col("key"))
     _, single = screened(entries, F.col("key"), repeated, F.col("key"))
     group = [F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
-    compared = possible.groupBy("key", "text_sha256", "norm").agg(*group).drop("norm")
-    return compared.union(single.select("key", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")))
-
-
-def write_index(docs: DataFrame, entries: DataFrame, path: str, capacity: int = 200_000) -> None:
-    """Group ``docs`` by text and write the index under ``path``.
-
-    ``entries`` holds the documents' hashes.
-    """
-    groups = stored_copy(docs.sparkSession, text_groups(docs, entries), "dedup-groups")
-    owned = groups.withColumn("bucket", bucket_of(F.col("key"), build_directory(groups.select("key"), capacity)))
-    owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy("bucket").parquet(path)
+    compared = with_bucket(possible, directory).groupBy("bucket", "key", "text_sha256", "norm").agg(*group).drop("norm")
+    alone = with_bucket(single, directory).select("bucket", "key", "text_sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
+    owned = compared.union(alone).repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "text_sha256")
+    owned.write.partitionBy("bucket").parquet(path)
+    return directory
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = 200_000) -> DataFrame:
@@ -99,9 +109,9 @@ def exact_duplicates(docs: DataFrame, capacity: int = 200_000) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "dedup-index")
     entries = stored_copy(spark, hashed(docs).drop("norm"), "dedup-entries")
-    write_index(docs, entries, path, capacity)
+    directory = write_index(docs, entries, path, capacity)
     index = spark.read.schema("key bigint, text_sha256 string, keep_id bigint, group_size bigint, bucket string").parquet(path)
-    found = entries.join(index.drop("bucket"), ["key", "text_sha256"])
+    found = with_bucket(entries, directory).join(index, ["bucket", "key", "text_sha256"])
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 

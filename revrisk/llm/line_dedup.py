@@ -70,9 +70,9 @@ def repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     return later.groupBy("doc_id").agg(joined_runs(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("removed"))
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, count: str = "removed_chunks") -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and the column
-    ``removed_chunks`` (the number of cuts) added at the end.
+    ``count`` (the number of cuts) added at the end.
 
     Null and empty texts stay as they are. Rows that repeat an id and a text
     keep their first occurrence in each of the rows, as they are one document.
@@ -91,8 +91,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         return F.array_join(F.flatten(F.zip_with(after, until, lambda a, b: F.slice(lines, a + 1, b - a))), "\n")
 
     text = F.when(gone.isNull(), row["text"]).otherwise(bound(F.split(row["text"], "\n"), kept))
-    cut = joined.select(*[(text if c == "text" else row[c]).alias(c) for c in columns], F.coalesce(F.size(gone), F.lit(0)).alias("removed_chunks"))
-    return cut.union(untouched.select("*", F.lit(0).alias("removed_chunks")))
+    cut = joined.select(*[(text if c == "text" else row[c]).alias(c) for c in columns], F.coalesce(F.size(gone), F.lit(0)).alias(count))
+    return cut.union(untouched.select("*", F.lit(0).alias(count)))
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

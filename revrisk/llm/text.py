@@ -76,7 +76,7 @@ def screened(rows: DataFrame, key: Column, few: DataFrame, few_key: Column) -> t
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped`` (doc_id)."""
     possible, rest = screened(docs, docs["doc_id"], dropped, F.col("doc_id"))
-    return possible.join(dropped, "doc_id", "left_anti").select(docs.columns).union(rest)
+    return possible.join(dropped, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns]).union(rest)
 
 
 def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 2**22, most_rows: int = 2**14) -> Iterator[pa.RecordBatch]:
