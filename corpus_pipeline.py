@@ -27,8 +27,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ``n_chars`` follows the new text. Documents of which nothing is left are
     dropped; those that were empty or null before stay.
     """
-    cut = line_dedup.remove_repeated_chunks(docs)
-    some_left = cut.where((F.col("removed_chunks") == 0) | F.col("text").rlike(r"\S")).drop("removed_chunks")
+    count = "removed_chunks" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    cut = line_dedup.remove_repeated_chunks(docs, count=count)
+    some_left = cut.where((F.col(count) == 0) | F.col("text").rlike(r"\S")).drop(count)
     return some_left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
