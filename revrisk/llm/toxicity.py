@@ -166,10 +166,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, t
     kinds = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not (kinds.get(0) and kinds.get(1)):
         return docs.select("doc_id", F.lit(1.0 if kinds.get(1) else 0.0).alias("score"))
-    lexicon = learn_lexicon(sample, kinds[1], kinds[0])
+    # The lexicon is learned without the rows that calibrate, on which it would look better than it is.
+    calibration = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0
+    known = {r["toxic"]: r["n"] for r in sample.where(~calibration).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    lexicon = learn_lexicon(sample.where(~calibration), known.get(1, 0), known.get(0, 0))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     rows = stored_copy(spark, with_features(sample, lexicon, ("toxic",)), "toxicity-features")
-    calibration = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0
     fitting = rows.where(~calibration).sort("doc_id").coalesce(4)
     if fitting.select("toxic").distinct().count() < 2:
         fitting = rows
