@@ -37,6 +37,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 K1, B = 1.2, 0.75
 QUERY_TERMS = 12
 TEXTS_AT_ONCE = 1000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BLOCK_TOKENS = 2_000_000
 SHARD_TOKENS = 4_000_000
 
@@ -123,6 +124,7 @@ def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     width = id_type(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what this worker's earlier tasks left
         words = word_tokens(shared.value)
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             found = words.ids(batch["text"])
@@ -239,7 +241,13 @@ def pack(docs: DataFrame, vocabulary: str) -> DataFrame:
     each; an empty table gives an empty result; extra columns are ignored.
     """
     spark = docs.sparkSession
-    stored = stored_copy(spark, tokenized(docs, vocabulary), "packing-tokens")
+    before = spark.conf.get(BATCH_ROWS)
+    # Executor and Python worker each hold whole batches of texts.
+    spark.conf.set(BATCH_ROWS, TEXTS_AT_ONCE)
+    try:
+        stored = stored_copy(spark, tokenized(docs, vocabulary), "packing-tokens")
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     n_docs, n_tokens = stored.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
     size, width = vocabulary_size(vocabulary), id_type(vocabulary)
 
