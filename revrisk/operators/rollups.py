@@ -10,6 +10,8 @@ separate de-duplication pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ def _null_last_asc(c: Column) -> list[Column]:
     return [c.isNull(), c]
 
 
-def latest_review(reviews: DataFrame) -> DataFrame:
+def latest_review(reviews: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each order's chosen review: the latest parsed ``review_creation_date``,
     a null or unreadable date beating every dated row; ties to the larger
     ``review_id``, then to the lower score with null scores last.
 
-    Returns ``order_id, review_id, review_score, review_creation_date``. An
-    export without dates or ids counts as having nulls there.
+    Returns ``order_id, review_id, review_score, review_creation_date`` and the
+    columns ``also`` of the same row. An export without dates or ids counts as
+    having nulls there.
     """
     reviews = reviews.withColumns({c: F.lit(None).cast("string") for c in ("review_id", "review_creation_date") if c not in reviews.columns})
     date = parse_time_text("review_creation_date")
@@ -41,6 +44,7 @@ def latest_review(reviews: DataFrame) -> DataFrame:
         F.coalesce(-score, F.lit(0).cast("bigint")).alias("k_neg_score"),
         score.alias("review_score"),
         date.alias("review_creation_date"),
+        *also,
     )
     chosen = (
         reviews.where(F.col("order_id").isNotNull())
@@ -52,6 +56,7 @@ def latest_review(reviews: DataFrame) -> DataFrame:
         F.col("c.k_id").alias("review_id"),
         F.col("c.review_score").alias("review_score"),
         F.col("c.review_creation_date").alias("review_creation_date"),
+        *[F.col(f"c.{c}").alias(c) for c in also],
     )
 
 
@@ -125,6 +130,15 @@ def order_item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
+def first_sellers(items: DataFrame) -> DataFrame:
+    """Each order's first seller, for orders with item lines and a seller."""
+    return (
+        order_item_rollup(items.dropDuplicates())
+        .select("order_id", "seller_id")
+        .where(F.col("seller_id").isNotNull() & (F.col("seller_id") != ""))
+    )
+
+
 def first_product_price(items: DataFrame) -> DataFrame:
     """Price of the line that supplies the order's first product (the
     smallest ``order_item_id`` among lines with a product)."""

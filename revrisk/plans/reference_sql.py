@@ -667,3 +667,49 @@ FROM people LEFT JOIN ({LATEST_REVIEW_SQL}) USING (order_id)
 WHERE since <= (SELECT max(bought) - INTERVAL 180 DAY FROM bought)
 GROUP BY 1
 """
+
+SELLER_DELAY_CAUSES_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT order_id, {_ts('order_delivered_customer_date')} AS delivered, {_ts('order_estimated_delivery_date')} AS estimated,
+         {_ts('order_delivered_carrier_date')} AS handed_over
+  FROM market_orders
+), limits AS (SELECT order_id, max({_ts('shipping_limit_date')}) AS dispatch_limit FROM order_items GROUP BY order_id),
+judged AS (
+  SELECT seller_id, review_score, delivered::DATE > estimated::DATE AS late, handed_over > dispatch_limit AS by_seller
+  FROM times JOIN ({ORDER_ITEM_ROLLUP_SQL}) USING (order_id) JOIN limits USING (order_id) LEFT JOIN ({LATEST_REVIEW_SQL}) USING (order_id)
+  WHERE delivered IS NOT NULL AND estimated IS NOT NULL AND seller_id <> ''
+)
+SELECT seller_id, count(*) AS n_delivered, count(*) FILTER (late) AS n_late, count(*) FILTER (late AND by_seller) AS n_late_dispatch,
+       count(*) FILTER (late AND NOT by_seller) AS n_late_carriage, count(*) FILTER (late AND by_seller IS NULL) AS n_unknown,
+       count(*) FILTER (late AND review_score <= 2) AS n_late_low
+FROM judged GROUP BY seller_id
+"""
+
+REVIEW_COMPLAINT_TERMS_SQL = f"""
+WITH texts AS (
+  SELECT DISTINCT order_id, review_id, review_score <= 2 AS low,
+         regexp_extract_all(lower(unnest([review_comment_title, review_comment_message])), '[\\pL\\p{{Nd}}][\\pL\\p{{Nd}}\\pM]*') AS words
+  FROM ({LATEST_REVIEW_SQL}) JOIN order_reviews USING (order_id, review_id, review_score) WHERE review_score IS NOT NULL
+), terms AS (
+  SELECT order_id, low, unnest(words) AS term FROM texts
+  UNION SELECT order_id, low, unnest([words[i] || ' ' || words[i + 1] for i in range(1, len(words))]) FROM texts
+), usual AS (SELECT count(DISTINCT order_id) FILTER (low) / count(DISTINCT order_id) AS share FROM texts WHERE len(words) > 0)
+SELECT term, count(*) FILTER (low) AS n_low, count(*) FILTER (NOT low) AS n_better, avg(low::INT) AS low_rate,
+       CASE WHEN any_value(share) > 0 THEN avg(low::INT) / any_value(share) END AS lift
+FROM terms, usual GROUP BY term
+"""
+
+LOW_REVIEW_FOCUS_AREAS_SQL = _fix(
+    over_modeling(
+        f""", {_SELLER_FACTS},
+vol AS (SELECT v.pid, COUNT(DISTINCT s.order_id) AS n FROM valid v JOIN sot s ON s.seller_id = v.seller_id WHERE s.purchase < v.cutoff GROUP BY v.pid),
+with_volume AS (SELECT m.*, COALESCE(vol.n, 0) AS seller_order_volume FROM modeling m LEFT JOIN vol ON m.order_id = vol.pid),
+banded AS (SELECT customer_state, product_category_english, {_SEGMENT} AS segment, {_VALUE_BUCKET} AS value_bucket, target FROM with_volume)
+SELECT concat_ws('+', CASE WHEN grouping(customer_state) = 0 THEN 'customer_state' END,
+                 CASE WHEN grouping(product_category_english) = 0 THEN 'product_category_english' END,
+                 CASE WHEN grouping(segment) = 0 THEN 'segment' END, CASE WHEN grouping(value_bucket) = 0 THEN 'value_bucket' END) AS grouped_by,
+       customer_state, product_category_english, segment, value_bucket, count(*) AS n_orders, CAST(sum(target) AS BIGINT) AS n_low,
+       avg(target) AS low_rate, count(*) * (SELECT avg(target) FROM banded) AS expected_low
+FROM banded GROUP BY CUBE (customer_state, product_category_english, segment, value_bucket)"""
+    )
+)

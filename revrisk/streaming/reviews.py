@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revrisk.functions.times import parse_time_text
-from revrisk.operators.rollups import order_item_rollup
+from revrisk.operators.rollups import first_sellers
 from revrisk.session import dataset_key, path_exists, stream_source, work_dir
 from revrisk.sources.tables import load_table
 from revrisk.sources.sinks import stored_copy
@@ -47,15 +47,6 @@ def review_stream(spark: SparkSession, source_path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def first_sellers(items: DataFrame) -> DataFrame:
-    """Each order's first seller, for orders with item lines and a seller."""
-    return (
-        order_item_rollup(items.dropDuplicates())
-        .select("order_id", "seller_id")
-        .where(F.col("seller_id").isNotNull() & (F.col("seller_id") != ""))
-    )
-
-
 def seller_daily_counts(reviews: DataFrame, sellers_of_orders: DataFrame) -> DataFrame:
     """Daily review counts per seller; works on a stream or a table."""
     row_key = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in reviews.columns])), 256)

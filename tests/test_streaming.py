@@ -3,14 +3,18 @@ restart with new files arriving in between."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from revrisk.operators.rollups import first_sellers
 from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.scoring import score_requests_batch
 from revrisk.plans.training import best_model_path
 from revrisk.sources.tables import load_table
+from revrisk.streaming.deliveries import EVENT_SCHEMA, order_event_stream, read_alerts, start_overdue_alerts
 from revrisk.streaming.requests import read_responses, request_stream, start_request_scoring
-from revrisk.streaming.reviews import first_sellers, read_counts, review_stream, seller_daily_counts, start_review_monitor
+from revrisk.streaming.reviews import read_counts, review_stream, seller_daily_counts, start_review_monitor
 
 
 def _split_files(df, folder):
@@ -57,3 +61,34 @@ def test_request_stream_equals_batch_after_restart(spark, small_dir, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     bad = spark.read.parquet(quarantine)
     assert bad.count() == bad.select("request_id").distinct().count() > 0
+
+
+def test_overdue_orders_are_reported_at_their_deadline(spark, tmp_path):
+    def at(day, hour=0, second=0):
+        return dt.datetime(2020, 1, day, hour, 0, second)
+
+    def bought(order, day, estimated):
+        return (at(day), "purchase", order, f"customer of {order}", "s", at(estimated, 15))
+
+    def delivered(order, time):
+        return (time, "delivery", order, None, None, None)
+
+    # Made-up orders; each list is one arrival of files.
+    arrivals = [
+        [bought("in time", 1, 4), bought("late", 1, 4), bought("at midnight", 1, 4), bought("never", 1, 4), bought("not yet due", 1, 20), bought("last second", 1, 4), delivered("early", at(3)), bought("overdue at once", 3, 1)],
+        [delivered("in time", at(4, 23)), delivered("last second", dt.datetime(2020, 1, 4, 23, 59, 59, 999999))],
+        [delivered("at midnight", at(5)), bought("early", 5, 9)],
+        [delivered("late", at(7, 1, 2)), bought("due with the last event", 7, 7), delivered("not due", at(8))],
+    ]
+    due_now = {"never", "late", "overdue at once"}
+    expected = [{"overdue at once"}, {"overdue at once"}, due_now | {"at midnight"}, due_now | {"at midnight", "due with the last event"}]
+    out, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+    for number, (events, overdue) in enumerate(zip(arrivals, expected, strict=True)):
+        spark.createDataFrame(events, EVENT_SCHEMA).write.parquet(str(tmp_path / "events" / str(number)))
+        start_overdue_alerts(spark, order_event_stream(spark, str(tmp_path / "events" / "*")), out, checkpoint).awaitTermination()
+        alerts = {r["order_id"]: r for r in read_alerts(spark, out).collect()}
+        assert set(alerts) == overdue
+    assert alerts["late"].asDict() == {"order_id": "late", "customer_id": "customer of late", "seller_id": "s", "overdue_since": at(5), "delivered_at": at(7, 1, 2)}
+    assert alerts["at midnight"]["delivered_at"] == at(5) and alerts["never"]["delivered_at"] is None
+    raised = spark.read.parquet(out).where(F.col("delivered_at").isNull())
+    assert raised.count() == raised.select("order_id").distinct().count()
