@@ -30,6 +30,8 @@ from revrisk.sources.sinks import discard, stored_copy
 
 WORD_START = re.compile(r"\S+")
 TEXTS_AT_ONCE = 500
+# A window is hot if it makes up this share of all, so there are at most 1000.
+HOT_SHARE = 0.001
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -80,25 +82,27 @@ def representative_parts(docs: DataFrame, min_words: int) -> DataFrame:
 
 def possible_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """Windows whose part is among the document's ``parts``: doc_id, offsets
-    of the first character and the last one before the next word, the window's
-    hash, and whether the document itself had it before, without overlap."""
+    of the first character and the last one before the next word, two hashes
+    of the window (96 bits, so that different ones never meet in practice), and
+    whether the document itself had it before, without overlap."""
 
     def windows(text: str, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = word_hashes(text)
         parts, chosen = window_parts(hashes, min_words)
         at = np.flatnonzero(np.isin(parts.view(np.int64)[chosen], wanted))
         found = window_hashes(hashes, min_words)[at].view(np.int64)
+        check = window_hashes(hashes ^ (hashes >> np.uint64(32)), min_words)[at].astype(np.uint32).view(np.int32)
         _, first, same = np.unique(found, return_index=True, return_inverse=True)
         starts = np.array([*(m.start() for m in WORD_START.finditer(text)), len(text)])
-        return starts[at], starts[at + min_words] - 1, found, at >= at[first][same] + min_words
+        return starts[at], starts[at + min_words] - 1, found, check, at >= at[first][same] + min_words
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[at : at + TEXTS_AT_ONCE] for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
             found = [windows(text, wanted) for text, wanted in zip(batch["text"], batch["parts"], strict=True)]
-            columns = dict(zip(("start", "end", "window", "again"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+            columns = dict(zip(("start", "end", "window", "check", "again"), map(np.concatenate, zip(*found, strict=True)), strict=True))
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])} | columns)
 
-    return docs.select("doc_id", "text", "parts").mapInPandas(find, "doc_id bigint, start int, end int, window bigint, again boolean")
+    return docs.select("doc_id", "text", "parts").mapInPandas(find, "doc_id bigint, start int, end int, window bigint, check int, again boolean")
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
@@ -106,7 +110,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     struct(start, end), in order.
 
     Repeated hashes are counted with map-side aggregation, so a passage that
-    most documents share is one row per task there.
+    most documents share is one row per task there. Its occurrences then meet
+    their first one without a shuffle, so no task gets them all.
     """
     spark = docs.sparkSession
     parts = stored_copy(spark, representative_parts(docs, min_words), "text-parts")
@@ -115,8 +120,15 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     possible, _ = screened(docs.select("doc_id", "text"), F.col("doc_id"), wanted, F.col("doc_id"))
     found = stored_copy(spark, possible_windows(possible.join(wanted, "doc_id"), min_words), "text-windows")
     discard(parts, wanted)
-    shared = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(F.col("first") < F.col("last"))
-    later = found.join(shared.select("window", "first"), "window").where(F.col("doc_id") > F.col("first"))
+    key = ["window", "check"]
+
+    def shared(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+        return counted.where(F.col("first") < F.col("last")).drop("last")
+
+    hot = stored_copy(spark, shared(found).where(F.col("n") >= HOT_SHARE * found.count()), "text-hot-windows")
+    rare = found.join(F.broadcast(hot), key, "left_anti")
+    later = found.join(F.broadcast(hot), key).union(rare.join(shared(rare), key)).where(F.col("doc_id") > F.col("first"))
     spans = later.select("doc_id", "start", "end").union(found.where("again").select("doc_id", "start", "end"))
     runs = spans.groupBy("doc_id").agg(joined_runs(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("runs"))
     return runs.select("doc_id", F.transform("runs", lambda r: F.struct(r["start"].alias("start"), (r["end"] + 1).alias("end"))).alias("removed"))
