@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.llm.line_dedup import joined_runs
@@ -110,8 +110,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     struct(start, end), in order.
 
     Repeated hashes are counted with map-side aggregation, so a passage that
-    most documents share is one row per task there. Its occurrences then meet
-    their first one without a shuffle, so no task gets them all.
+    most documents share is one row per task there. Its occurrences are then
+    spread over tasks, so none gets them all.
     """
     spark = docs.sparkSession
     parts = stored_copy(spark, representative_parts(docs, min_words), "text-parts")
@@ -121,14 +121,13 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     found = stored_copy(spark, possible_windows(possible.join(wanted, "doc_id"), min_words), "text-windows")
     discard(parts, wanted)
     key = ["window", "check"]
-
-    def shared(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
-        return counted.where(F.col("first") < F.col("last")).drop("last")
-
-    hot = stored_copy(spark, shared(found).where(F.col("n") >= HOT_SHARE * found.count()), "text-hot-windows")
-    rare = found.join(F.broadcast(hot), key, "left_anti")
-    later = found.join(F.broadcast(hot), key).union(rare.join(shared(rare), key)).where(F.col("doc_id") > F.col("first"))
+    counted = found.groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    hot = stored_copy(spark, counted.where(F.col("n") >= HOT_SHARE * found.count()).select(*key, F.col("first").alias("hot_first")), "text-hot-windows")
+    marked = found.join(F.broadcast(hot), key, "left")
+    # Rows of hot windows know their first occurrence and are spread by document.
+    spread = F.when(F.col("hot_first").isNotNull(), F.col("doc_id"))
+    first = F.coalesce("hot_first", F.min("doc_id").over(Window.partitionBy(*key, spread)))
+    later = marked.withColumn("first", first).where(F.col("doc_id") > F.col("first"))
     spans = later.select("doc_id", "start", "end").union(found.where("again").select("doc_id", "start", "end"))
     runs = spans.groupBy("doc_id").agg(joined_runs(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("runs"))
     return runs.select("doc_id", F.transform("runs", lambda r: F.struct(r["start"].alias("start"), (r["end"] + 1).alias("end"))).alias("removed"))
