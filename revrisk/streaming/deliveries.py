@@ -1,71 +1,58 @@
 """Alerts for orders that pass their estimated delivery date undelivered.
 
-Orders arrive as a stream of purchase and delivery events. Each open order
-keeps its deadline, the midnight that ends its estimated day, as a timer on
-event time: the alert is raised when any event reaches the deadline, not when
-the late delivery arrives at last. A delivery in time clears the order.
-
-Alerts go to ``batch_id=<n>`` of an output table with overwrite, and the
-checkpoint keeps the open orders, so that a stop and restart neither loses an
-alert nor raises one twice. A later delivery adds a row, which
-:func:`read_alerts` merges into the alert.
+Orders arrive as a stream of purchase and delivery events. Each order has a
+deadline, the midnight that ends its estimated day: the alert is raised when
+any event reaches the deadline, not when the late delivery arrives at last. A
+delivery in time clears the order.
+
+Open orders are a table, kept with the checkpoint: each micro-batch joins its
+events to the orders that the one before left open, and writes those still
+open under its own ``batch_id=<n>``. A micro-batch costs a few shuffles of its
+events and of the open orders, however many orders there are.
+
+Alerts go to ``batch_id=<n>`` of an output table. Both tables are written with
+overwrite, so that a stop and restart neither loses an alert nor raises one
+twice. A later delivery adds a row, which :func:`read_alerts` merges into the
+alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revrisk.session import path_exists
+from revrisk.sources.sinks import delete_folder
 
 PURCHASE, DELIVERY = "purchase", "delivery"
 # Deliveries carry no estimated time; what they say of customer and seller is ignored.
 EVENT_SCHEMA = "event_time timestamp_ntz, event string, order_id string, customer_id string, seller_id string, estimated timestamp_ntz"
 ALERT_SCHEMA = "order_id string, customer_id string, seller_id string, overdue_since timestamp_ntz, delivered_at timestamp_ntz"
 
-STATE_SCHEMA = "customer_id string, seller_id string, deadline bigint, delivered bigint, alerted boolean"
-CHANGE_SCHEMA = "order_id string, customer_id string, seller_id string, deadline bigint, delivered bigint"
-MICROS_PER_MILLI = 1000
-
-
-def instant(time: Column) -> Column:
-    """A time without zone as the same clock time in UTC."""
-    return F.to_timestamp(F.concat(time.cast("string"), F.lit("Z")))
-
-
-def clock_time(micros: Column) -> Column:
-    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-
-
-def follow_order(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New events of one order, or its timer: yields the alert, if it is due
-    or changed. Times are microseconds."""
-    customer, seller, deadline, delivered, alerted = state.get if state.exists else (None, None, None, None, False)
-    for batch in batches:
-        for event in batch.itertuples():
-            if event.event == PURCHASE:
-                customer, seller, deadline = event.customer_id, event.seller_id, int(event.deadline)
-            else:
-                delivered = event.at if delivered is None else min(delivered, event.at)
-    # Event time trails the latest event by a millisecond, and timers fire a millisecond late.
-    timer = None if deadline is None else deadline // MICROS_PER_MILLI - 2
-    late = timer is not None and (delivered >= deadline if delivered is not None else timer < state.getCurrentWatermarkMs())
-    if (late and not alerted) or (alerted and delivered is not None):
-        change = [key[0], customer, seller, deadline, delivered]
-        yield pd.DataFrame([change], columns=["order_id", "customer_id", "seller_id", "deadline", "delivered"], dtype=object)
-    if deadline is not None and delivered is not None:
-        if state.exists:
-            state.remove()
-        return
-    state.update((customer, seller, deadline, delivered, alerted or late))
-    if timer is not None and not (alerted or late):
-        state.setTimeoutTimestamp(timer)
+# ``latest`` is the time of the latest event so far, on a row without an order.
+OPEN_SCHEMA = f"{ALERT_SCHEMA}, alerted boolean, latest timestamp_ntz"
+
+
+def follow_orders(known: DataFrame, events: DataFrame) -> DataFrame:
+    """The orders of ``known`` (see ``OPEN_SCHEMA``) after ``events``. Of two
+    purchase events of an order, the newer one counts."""
+    purchase = F.col("event") == PURCHASE
+    overdue_since = F.date_add(F.to_date("estimated"), 1).cast("timestamp_ntz")
+    about = ("customer_id", "seller_id", "overdue_since")
+    heard = events.withColumn("overdue_since", overdue_since).select(
+        "order_id",
+        F.when(purchase, F.struct("event_time", *about)).alias("bought"),
+        F.when(~purchase, F.col("event_time")).alias("delivered_at"),
+        F.lit(False).alias("alerted"),
+    )
+    # What is known of an order is older than any event.
+    before = F.when(F.col("overdue_since").isNotNull(), F.struct(F.lit(None).cast("timestamp_ntz").alias("event_time"), *about))
+    kept = known.where(F.col("order_id").isNotNull()).select("order_id", before.alias("bought"), "delivered_at", "alerted")
+    both = kept.union(heard).groupBy("order_id").agg(F.max("bought").alias("bought"), F.min("delivered_at").alias("delivered_at"), F.bool_or("alerted").alias("alerted"))
+    return both.select("order_id", *[f"bought.{c}" for c in about], "delivered_at", "alerted")
 
 
 def order_event_stream(spark: SparkSession, source_path: str) -> DataFrame:
@@ -77,17 +64,33 @@ def start_overdue_alerts(
     spark: SparkSession, events: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Start watching ``events``, which arrive in order of time, file by file."""
-    deadline = F.date_add(F.to_date("estimated"), 1).cast("timestamp_ntz")
-    timed = events.select("order_id", "customer_id", "seller_id", "event", F.unix_micros(instant(deadline)).alias("deadline"), instant(F.col("event_time")).alias("event_time"))
-    # The millisecond keeps events that share the latest time but come in the next file.
-    timed = timed.withWatermark("event_time", "1 millisecond").withColumn("at", F.unix_micros("event_time"))
-    changes = timed.groupBy("order_id").applyInPandasWithState(follow_order, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    columns = ("order_id", "customer_id", "seller_id", "overdue_since", "delivered_at")
+    written: list[str] = []
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.select("order_id", "customer_id", "seller_id", clock_time(F.col("deadline")).alias("overdue_since"), clock_time(F.col("delivered")).alias("delivered_at"))
-        alerts.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+    def open_orders(batch_id: int) -> str:
+        return f"{checkpoint_path}/open_orders/batch_id={batch_id}"
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = session.read.schema(OPEN_SCHEMA).parquet(open_orders(batch_id - 1)) if batch_id else session.createDataFrame([], OPEN_SCHEMA)
+        times = known.select("latest").union(batch.select("event_time"))
+        latest: dt.datetime | None = times.agg(F.max("latest")).first()[0]
+        now = F.lit(latest).cast("timestamp_ntz")
+        delivered = F.col("delivered_at").isNotNull()
+        late = F.coalesce(F.when(delivered, F.col("delivered_at") >= F.col("overdue_since")).otherwise(F.col("overdue_since") <= now), F.lit(False))
+        orders = follow_orders(known, batch).withColumn("late", late).persist()
+        changed = (F.col("late") & ~F.col("alerted")) | (F.col("alerted") & delivered)
+        orders.where(changed).select(*columns).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        still_open = orders.where(F.col("overdue_since").isNull() | ~delivered).select(*columns, F.col("alerted") | F.col("late"), F.lit(None).cast("timestamp_ntz"))
+        clock = session.range(1).select(*[F.lit(None)] * (len(columns) + 1), now)
+        still_open.union(clock).toDF(*columns, "alerted", "latest").write.mode("overwrite").parquet(open_orders(batch_id))
+        orders.unpersist()
+        # A restart repeats this micro-batch at most, from what the one before left open.
+        written.append(open_orders(batch_id))
+        if len(written) > 2:
+            delete_folder(session, written.pop(0))
+
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time is not None:

@@ -92,3 +92,22 @@ def test_overdue_orders_are_reported_at_their_deadline(spark, tmp_path):
     assert alerts["at midnight"]["delivered_at"] == at(5) and alerts["never"]["delivered_at"] is None
     raised = spark.read.parquet(out).where(F.col("delivered_at").isNull())
     assert raised.count() == raised.select("order_id").distinct().count()
+
+
+def test_open_orders_outlive_their_micro_batch_in_one_table(spark, tmp_path):
+    day = [dt.datetime(2020, 1, d) for d in range(1, 9)]
+    # Made-up orders: one purchase a day, due the day after; the first is delivered on the last day.
+    events = [(day[n], "purchase", f"order {n}", "c", "s", day[n]) for n in range(6)] + [(day[7], "delivery", "order 0", None, None, None)]
+    for event in events:
+        spark.createDataFrame([event], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "events"))
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "events"))
+    out, checkpoint = str(tmp_path / "alerts"), tmp_path / "checkpoint"
+    query = start_overdue_alerts(spark, stream, out, str(checkpoint))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    # One table for a restart and the one before it, which a repeated micro-batch reads.
+    batches = sorted(path.name for path in (checkpoint / "open_orders").iterdir())
+    assert len(batches) == 2
+    kept = spark.read.parquet(str(checkpoint / "open_orders" / batches[-1])).where("order_id is not null")
+    assert {r["order_id"] for r in kept.collect()} == {f"order {n}" for n in range(1, 6)}
+    assert {(r["order_id"], r["delivered_at"]) for r in read_alerts(spark, out).collect()} == {("order 0", day[7])} | {(f"order {n}", None) for n in range(1, 6)}
