@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.functions.bands import risk_level
-from revrisk.operators.asof import HISTORY_COLUMNS, history_at, seller_events, seller_first_purchase
+from revrisk.operators.asof import HISTORY_COLUMNS, first_purchases, history_at, seller_events
 from revrisk.operators.explain import Explainer, explain, top_features
 from revrisk.operators.snapshots import SellerHistory
 from revrisk.plans.features import NUMERIC_FEATURES
@@ -113,17 +113,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parse_request_bodies(requests.dropDuplicates(["request_id"]))
 
 
-def seller_history_sources(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """History events and first purchases of every seller."""
-    orders, items, reviews = tables["market_orders"], tables["order_items"], tables["order_reviews"]
-    return seller_events(orders, items, reviews), seller_first_purchase(orders, items)
+def history_events(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """History events of every seller."""
+    return seller_events(tables["market_orders"], tables["order_items"], tables["order_reviews"])
 
 
 def stored_history_sources(spark: SparkSession, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """:func:`seller_history_sources`, written once and read back, since each
-    feeds several branches of the as-of sums."""
-    events, first = seller_history_sources(tables)
-    return stored_copy(spark, events, "seller-events"), stored_copy(spark, first, "seller-first-purchase")
+    """History events and first purchases of every seller; the events are
+    written once and read back, since they feed several branches."""
+    events = stored_copy(spark, history_events(tables), "seller-events")
+    return events, first_purchases(events)
 
 
 def enrich_requests(valid: DataFrame, events: DataFrame, first_purchase: DataFrame, sellers: DataFrame | None) -> DataFrame:
@@ -339,6 +338,6 @@ def seller_snapshot_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame
     parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
     quarantined(parsed).write.parquet(f"{out}/quarantine")
     history = SellerHistory(spark, f"{out}/sellers")
-    history.add_events(seller_history_sources(tables)[0])
+    history.add_events(history_events(tables))
     score_with_snapshots(parsed, history, PipelineModel.load(path)).write.parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revrisk.operators.snapshots import SellerHistory
-from revrisk.plans.scoring import DEFAULT_TOP_K, parse_request_bodies, quarantined, score_valid, seller_history_sources
+from revrisk.plans.scoring import DEFAULT_TOP_K, history_events, parse_request_bodies, quarantined, score_valid
 from revrisk.plans.training import FEATURE_SET_VERSION, load_explainer
 from revrisk.session import dataset_key, path_exists, scratch_path, stream_source, work_dir
 
@@ -68,7 +68,7 @@ def start_request_scoring(
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
     history = SellerHistory(spark, scratch_path(spark, "seller-history"))
-    history.add_events(seller_history_sources(tables)[0])
+    history.add_events(history_events(tables))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()

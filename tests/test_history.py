@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from revrisk.operators.asof import history_at, seller_events, seller_first_purchase
+from revrisk.operators.asof import first_purchases, history_at, seller_events, seller_first_purchase
 from revrisk.operators.snapshots import SellerHistory
 
 
@@ -104,6 +104,16 @@ def test_history_matches_brute_force(spark):
     _check(rows, "pid", _brute(orders, items, reviews, probes))
 
 
+def test_history_of_most_sellers_shuffles_each_row_once(spark, capsys):
+    orders, items, reviews, probes = _build()
+    events = seller_events(*_tables(spark, orders, items, reviews))
+    events.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3  # orders, items and reviews
+    p = spark.createDataFrame(probes, "pid string, seller_id string, cutoff timestamp_ntz")
+    rows = history_at(events, first_purchases(events), p, "pid", bucket_seconds=86400, few_keys=False).collect()
+    _check(rows, "pid", _brute(orders, items, reviews, probes))
+
+
 def test_snapshots_and_later_events_match_brute_force(spark, tmp_path):
     orders, items, reviews, probes = _build()
     midnight = dt.datetime(2018, 2, 1)
