@@ -25,7 +25,7 @@ from revrisk.operators.ranking import (
     ranking_report,
     top_k_metrics,
 )
-from revrisk.plans.features import seller_history
+from revrisk.plans.features import rows_with_history
 from revrisk.plans.modeling import build_modeling_table, modeling_inputs
 from revrisk.sources.sinks import stored_copy
 
@@ -129,10 +129,7 @@ def errors_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def errors_by_seller_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = modeling_inputs(spark, data_dir)
-    modeling = build_modeling_table(tables)
-    history = seller_history(modeling, tables).select("order_id", "seller_order_volume")
-    scored = freight_share_scored(modeling).join(history, "order_id", "left")
+    scored = freight_share_scored(rows_with_history(spark, modeling_inputs(spark, data_dir), "order_value", "freight_value", "target"))
     return errors_by(scored.withColumn("segment", seller_segment(F.col("seller_order_volume"))), ["segment"])
 
 
