@@ -13,8 +13,8 @@ from revrisk.functions.bands import seller_segment, value_bucket
 from revrisk.functions.times import parse_time_text
 from revrisk.operators.explain import drivers
 from revrisk.operators.rollups import first_sellers, latest_review
-from revrisk.plans.features import seller_history
-from revrisk.plans.modeling import build_modeling_table, modeling_inputs
+from revrisk.plans.features import rows_with_history
+from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.training import best_model_path, load_explainer, model_inputs, registry, stored_features
 from revrisk.sources.sinks import stored_copy
 from revrisk.sources.tables import load_table
@@ -143,11 +143,9 @@ def review_complaint_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_review_focus_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focus areas by region, category, seller experience and order value."""
-    tables = modeling_inputs(spark, data_dir)
-    modeling = build_modeling_table(tables)
-    volume = seller_history(modeling, tables).select("order_id", "seller_order_volume")
+    orders = rows_with_history(spark, modeling_inputs(spark, data_dir), "customer_state", "product_category_english", "order_value", "target")
     bands = {"segment": seller_segment(F.col("seller_order_volume")), "value_bucket": value_bucket(F.col("order_value"))}
-    return focus_areas(modeling.join(volume, "order_id", "left").withColumns(bands))
+    return focus_areas(orders.withColumns(bands))
 
 
 def low_review_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
