@@ -151,7 +151,8 @@ def low_review_focus_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_review_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives the saved best model's predictions for the test orders."""
     tables = modeling_inputs(spark, data_dir)
-    path = best_model_path(spark, tables, registry(spark, data_dir))
+    features = stored_features(spark, tables)
+    path = best_model_path(spark, tables, registry(spark, data_dir), features)
     model = PipelineModel.load(path)
-    test = stored_features(spark, tables).where(F.col("split") == "test")
+    test = features.where(F.col("split") == "test")
     return drivers(model.transform(model_inputs(test)), model.stages[-1], load_explainer(spark, path, model))
