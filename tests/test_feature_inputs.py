@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from revrisk.operators.rollups import distinct_rows
 from revrisk.plans import features, training
 from revrisk.plans.features import feature_sources, feature_table, rows_with_history
 from revrisk.plans.modeling import build_modeling_table
@@ -82,3 +83,19 @@ def test_training_takes_the_given_features(spark, monkeypatch, tmp_path):
     with pytest.raises(RuntimeError, match="nothing to select"):
         training.best_model_path(spark, {}, str(tmp_path / "registry"), given)
     assert used == [given, given]
+
+
+def test_rows_differing_in_other_columns_count_apart(spark):
+    rows = spark.createDataFrame([("o1", 1, "a", None), ("o1", 1, None, "a"), ("o1", 1, None, "a"), ("o2", 2, "b", "b")], "id string, n int, x string, y string")
+    kept = distinct_rows(rows, "id", ("id", "n"))
+    assert kept.columns == ["id", "n"]
+    assert sorted(tuple(r) for r in kept.collect()) == [("o1", 1), ("o1", 1), ("o2", 2)]
+
+
+def test_stored_features_are_built_with_short_ids(spark, tables, monkeypatch):
+    hexed = {name: table.withColumns({c: F.md5(c) for c in training.ID_COLUMNS if c in table.columns}) for name, table in tables.items()}
+    seen = []
+    monkeypatch.setattr(training, "feature_sources", lambda short: seen.append(short["market_orders"]) or feature_sources(short))
+    stored = training.stored_features(spark, hexed)
+    assert {r[0] for r in seen[0].select(F.octet_length("customer_id")).collect()} == {17}
+    assert rounded(stored) == rounded(feature_table(feature_sources(hexed), hexed))

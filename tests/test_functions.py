@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from revrisk.functions import day_diff, haversine_km, is_t_form, parse_time_text, risk_level, time_split, value_bucket
+from revrisk.functions.ids import full_id, short_id
 
 
 def test_time_text_parsing(spark):
@@ -48,3 +49,13 @@ def test_haversine(spark):
     d = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(d[0] - 111.19) < 0.1
     assert d[1] == 0.0
+
+
+def test_short_ids_stay_apart_and_come_back(spark):
+    digits = "0123456789abcdef" * 2
+    ids = [digits, digits.upper(), digits[:30], bytes.fromhex("41" * 16).decode(), "41" * 16, "\x01é", "s1", "", None]
+    out = spark.createDataFrame([(i,) for i in ids], "id string").select("id", short_id("id").alias("short")).select("id", full_id("short").alias("back"), F.octet_length("short").alias("n"), "short")
+    assert out.select("short").distinct().count() == len(ids)
+    rows = out.drop("short").collect()
+    assert [r["back"] for r in rows] == ids
+    assert rows[0]["n"] == 17
