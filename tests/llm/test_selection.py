@@ -111,6 +111,15 @@ def test_word_lookup_gives_the_tokenizers_ids(odd_texts, capacity):
     assert len(words) <= capacity and words.ids(pa.array([], pa.string())) == []
 
 
+def test_simple_words_share_their_letters_and_skip_normalisation(monkeypatch):
+    words = WordTokens(read_vocabulary(), trial=0)
+    text = "Casa casa, CASA*** casa.&&&"
+    expected = [*words.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    monkeypatch.setattr(words, "whole", lambda word: pytest.fail(f"{word} was tokenized whole"))
+    assert words.ids(pa.array([text]))[0].tolist() == expected
+    assert sorted(words) == ["", "***", ",", ".&&&", "casa"]
+
+
 def test_quality_counts(spark, odd_documents, odd_texts, no_documents):
     for r in judge(odd_documents).collect():
         text = odd_texts[r["doc_id"]] or ""
