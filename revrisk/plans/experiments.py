@@ -7,7 +7,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -137,6 +139,9 @@ def ab_readout(modeling: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 FOLD_MONTHS = [dt.date(2018, m, 1) for m in range(1, 11)]
+# Models fitted at the same time: while one waits for its last tasks or plans a
+# step, the others use the free cores.
+FITS_AT_ONCE = 3
 FOLD_SCHEMA = "fold_month date, n_train bigint, n_eval bigint, roc_auc double, pr_auc double"
 
 
@@ -166,19 +171,24 @@ def monthly_folds(features: DataFrame, months: Sequence[dt.date] = FOLD_MONTHS)
     """One fold per month with rows, in order: a fresh logistic model trained
     on rows purchased before the month (with a score).
 
-    The folds are few and fixed (one per month), so they run one after the
-    other, each as distributed fits and aggregates.
+    The folds are few and fixed (one per month) and do not depend on each
+    other, so some are fitted while the caller works on an earlier one. Each
+    consists of distributed fits and aggregates.
     """
     month = F.trunc(F.col("order_purchase_timestamp"), "month")
     present = {r["m"] for r in features.select(month.alias("m")).where(F.col("m").isin(list(months))).distinct().collect()}
-    for m in sorted(present):
+
+    def fitted(m: dt.date) -> Fold:
         start = F.lit(m).cast("timestamp_ntz")
         rows = features.withColumn(
             "split",
             F.when(F.col("order_purchase_timestamp") < start, F.lit("train")).when(month == F.lit(m), F.lit("eval")),
         )
         train = rows.where((F.col("split") == "train") & F.col("review_score").isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("target").alias("kinds")).first()
-        yield Fold(m, rows, train["n"], fit_model(rows, LOGISTIC) if train["kinds"] > 1 else None)
+        return Fold(m, rows, train["n"], fit_model(rows, LOGISTIC) if train["kinds"] > 1 else None)
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        yield from pool.imap(inheritable_thread_target(features.sparkSession)(fitted), sorted(present))
 
 
 def rolling_retrain(spark: SparkSession, features: DataFrame, months: Sequence[dt.date] = FOLD_MONTHS) -> DataFrame:
