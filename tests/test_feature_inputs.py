@@ -99,3 +99,12 @@ def test_stored_features_are_built_with_short_ids(spark, tables, monkeypatch):
     stored = training.stored_features(spark, hexed)
     assert {r[0] for r in seen[0].select(F.octet_length("customer_id")).collect()} == {17}
     assert rounded(stored) == rounded(feature_table(feature_sources(hexed), hexed))
+
+
+def test_training_reads_the_given_seller_events(spark, monkeypatch, tmp_path):
+    given, read = spark.range(1), []
+    monkeypatch.setattr(training, "stored_features", lambda spark, tables, events: read.append(events) or events)
+    monkeypatch.setattr(training, "train_run", lambda *_: None)
+    with pytest.raises(RuntimeError, match="nothing to select"):
+        training.best_model_path(spark, {}, str(tmp_path / "registry"), events=given)
+    assert read == [given]
