@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revrisk.operators.rollups import distinct_rows
 from revrisk.plans import features, training
 from revrisk.plans.features import feature_sources, feature_table, rows_with_history
-from revrisk.plans.modeling import build_modeling_table
+from revrisk.plans.modeling import build_modeling_table, parse_order_times
 
 
 ROWS = {
@@ -101,6 +101,12 @@ def test_stored_features_are_built_with_short_ids(spark, tables, monkeypatch):
     assert rounded(stored) == rounded(feature_table(feature_sources(hexed), hexed))
 
 
+def test_texts_read_alike_still_count_apart(spark):
+    rows = spark.createDataFrame([("o1", "2017-01-01 00:00:00"), ("o1", "2017-01-01T00:00:00"), ("o1", "2017-01-01T00:00:00")], "order_id string, order_purchase_timestamp string")
+    kept = distinct_rows(rows, "order_id", rows.columns, parse_order_times)
+    assert [(r[0], r[1].year) for r in kept.collect()] == [("o1", 2017)] * 2
+
+
 def test_training_reads_the_given_seller_events(spark, monkeypatch, tmp_path):
     given, read = spark.range(1), []
     monkeypatch.setattr(training, "stored_features", lambda spark, tables, events: read.append(events) or events)
