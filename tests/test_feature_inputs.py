@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revrisk.operators.rollups import distinct_rows
 from revrisk.plans import features, training
-from revrisk.plans.features import feature_sources, feature_table, rows_with_history
+from revrisk.plans.features import compact_inputs, feature_sources, feature_table, rows_with_history
 from revrisk.plans.modeling import build_modeling_table, parse_order_times
 
 
@@ -107,6 +107,12 @@ def test_texts_read_alike_still_count_apart(spark):
     assert [(r[0], r[1].year) for r in kept.collect()] == [("o1", 2017)] * 2
 
 
+def test_geolocation_is_reduced_to_one_point_per_zip(spark, tables):
+    points = spark.createDataFrame([("0100", -23.0, -46.0), ("100", -25.0, None), ("none", 1.0, 1.0)], tables["geolocation"].schema)
+    small = compact_inputs(spark, tables | {"geolocation": points})["geolocation"]
+    assert [tuple(r) for r in small.collect()] == [(100, -24.0, -46.0)]
+
+
 def test_training_reads_the_given_seller_events(spark, monkeypatch, tmp_path):
     given, read = spark.range(1), []
     monkeypatch.setattr(training, "stored_features", lambda spark, tables, events: read.append(events) or events)
