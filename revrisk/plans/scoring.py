@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.functions.bands import risk_level
-from revrisk.operators.asof import HISTORY_COLUMNS, first_purchases, history_at, seller_events
+from revrisk.operators.asof import HISTORY_COLUMNS, first_purchases, history_at
 from revrisk.operators.explain import Explainer, explain, top_features
 from revrisk.operators.snapshots import SellerHistory
-from revrisk.plans.features import NUMERIC_FEATURES
+from revrisk.plans.features import NUMERIC_FEATURES, stored_seller_events
 from revrisk.plans.modeling import modeling_inputs
 from revrisk.plans.training import best_model_path, load_explainer, model_inputs, probability_of_one, registry
 from revrisk.session import run_path
@@ -113,23 +113,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parse_request_bodies(requests.dropDuplicates(["request_id"]))
 
 
-def history_events(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """History events of every seller."""
-    return seller_events(tables["market_orders"], tables["order_items"], tables["order_reviews"])
-
-
-def stored_history_sources(spark: SparkSession, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """History events and first purchases of every seller; the events are
-    written once and read back, since they feed several branches."""
-    events = stored_copy(spark, history_events(tables), "seller-events")
-    return events, first_purchases(events)
-
-
-def enrich_requests(valid: DataFrame, events: DataFrame, first_purchase: DataFrame, sellers: DataFrame | None) -> DataFrame:
+def enrich_requests(valid: DataFrame, events: DataFrame, sellers: DataFrame | None) -> DataFrame:
     """Seller history as of ``received_at`` and whether the seller is known,
-    for valid parsed requests."""
+    for valid parsed requests. ``events`` are the stored ones of all sellers."""
     probes = valid.select("request_id", "seller_id", F.col("received_at").alias("cutoff"))
-    history = history_at(events, first_purchase, probes, "request_id")
+    history = history_at(events, first_purchases(events), probes, "request_id")
     out = valid.select("request_id", "seller_id").join(history, "request_id", "left")
     if sellers is None:
         known = F.lit(None).cast("boolean")
@@ -188,16 +176,18 @@ def score_requests_batch(
     responses_path: str | None = None,
     quarantine_path: str | None = None,
     k: int = DEFAULT_TOP_K,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Parse, quarantine, enrich, predict, band and explain a batch of
     requests with the model saved at ``model_path``. Writes the quarantine
-    and response tables when paths are given."""
+    and response tables when paths are given. Seller history comes from the
+    stored ``events`` or, without them, from ``tables``."""
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
     parsed = stored_copy(spark, parse_requests(requests), "parsed-requests")
-    events, first = stored_history_sources(spark, tables)
+    events = stored_seller_events(spark, tables) if events is None else events
     valid = parsed.where(F.col("error").isNull())
-    responses = score_valid(valid, enrich_requests(valid, events, first, tables.get("sellers")), model, explainer, k)
+    responses = score_valid(valid, enrich_requests(valid, events, tables.get("sellers")), model, explainer, k)
     if quarantine_path is not None:
         quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
     if responses_path is not None:
@@ -264,9 +254,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "score_requests")
 
 
-def _model(spark: SparkSession, data_dir: str) -> tuple[dict, str]:
+def scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame, str]:
+    """The raw inputs, the stored seller events and the saved best model. If it
+    must be trained first, that reads the same events."""
     tables = modeling_inputs(spark, data_dir)
-    return tables, best_model_path(spark, tables, registry(spark, data_dir))
+    events = stored_seller_events(spark, tables)
+    return tables, events, best_model_path(spark, tables, registry(spark, data_dir), events=events)
 
 
 def parse_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,16 +286,14 @@ def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: load_table(spark, data_dir, name) for name in SCORING_INPUTS}
     valid = _valid_requests(spark, data_dir)
-    events, first = stored_history_sources(spark, tables)
-    return enrich_requests(valid, events, first, tables["sellers"])
+    return enrich_requests(valid, stored_seller_events(spark, tables), tables["sellers"])
 
 
 def _scored_requests(spark: SparkSession, data_dir: str):
-    tables, path = _model(spark, data_dir)
+    tables, events, path = scoring_inputs(spark, data_dir)
     model = PipelineModel.load(path)
     valid = _valid_requests(spark, data_dir)
-    events, first = stored_history_sources(spark, tables)
-    enriched = enrich_requests(valid, events, first, tables["sellers"])
+    enriched = enrich_requests(valid, events, tables["sellers"])
     return batch_score(request_features(valid, enriched), model), load_explainer(spark, path, model)
 
 
@@ -323,7 +314,7 @@ def prediction_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, path = _model(spark, data_dir)
+    tables, _, path = scoring_inputs(spark, data_dir)
     out = run_path(spark, "scored-requests", data_dir)
     return score_requests_batch(
         spark, _requests(spark, data_dir), tables, path, responses_path=f"{out}/responses", quarantine_path=f"{out}/quarantine"
@@ -333,11 +324,11 @@ def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_snapshot_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all requests against daily seller snapshots; responses and
     quarantined requests are written to the run's folder."""
-    tables, path = _model(spark, data_dir)
+    tables, _, path = scoring_inputs(spark, data_dir)
     out = run_path(spark, "snapshot-scored-requests", data_dir)
     parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
     quarantined(parsed).write.parquet(f"{out}/quarantine")
     history = SellerHistory(spark, f"{out}/sellers")
-    history.add_events(history_events(tables))
+    history.add_events(stored_seller_events(spark, tables))
     score_with_snapshots(parsed, history, PipelineModel.load(path)).write.parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from revrisk.operators.snapshots import SellerHistory
-from revrisk.plans.scoring import DEFAULT_TOP_K, history_events, parse_request_bodies, quarantined, score_valid
+from revrisk.plans.features import stored_seller_events
+from revrisk.plans.scoring import DEFAULT_TOP_K, parse_request_bodies, quarantined, score_valid
 from revrisk.plans.training import FEATURE_SET_VERSION, load_explainer
 from revrisk.session import dataset_key, path_exists, scratch_path, stream_source, work_dir
 
@@ -62,13 +63,15 @@ def start_request_scoring(
     available_now: bool = True,
     processing_time: str | None = None,
     k: int = DEFAULT_TOP_K,
+    events: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start scoring ``stream``; responses go to ``output_path`` and invalid
-    requests with their reason to ``quarantine_path``."""
+    requests with their reason to ``quarantine_path``. Seller history comes
+    from the stored ``events`` or, without them, from ``tables``."""
     model = PipelineModel.load(model_path)
     explainer = load_explainer(spark, model_path, model)
     history = SellerHistory(spark, scratch_path(spark, "seller-history"))
-    history.add_events(history_events(tables))
+    history.add_events(stored_seller_events(spark, tables) if events is None else events)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
@@ -100,9 +103,9 @@ def read_responses(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every request available under ``data_dir`` and stop; a later
     run resumes from the checkpoint and answers only new requests."""
-    from revrisk.plans.scoring import _model
+    from revrisk.plans.scoring import scoring_inputs
 
-    tables, model_path = _model(spark, data_dir)
+    tables, _, model_path = scoring_inputs(spark, data_dir)
     base = work_dir(spark, f"streams/v{FEATURE_SET_VERSION}/{dataset_key(data_dir)}/requests")
     stream = request_stream(spark, f"{data_dir.rstrip('/')}/score_requests.parquet")
     query = start_request_scoring(
