@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.functions.bands import risk_level
+from revrisk.functions.ids import with_short_ids
 from revrisk.operators.asof import HISTORY_COLUMNS, first_purchases, history_at
 from revrisk.operators.explain import Explainer, explain, top_features
 from revrisk.operators.snapshots import SellerHistory
@@ -116,7 +117,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def enrich_requests(valid: DataFrame, events: DataFrame, sellers: DataFrame | None) -> DataFrame:
     """Seller history as of ``received_at`` and whether the seller is known,
     for valid parsed requests. ``events`` are the stored ones of all sellers."""
-    probes = valid.select("request_id", "seller_id", F.col("received_at").alias("cutoff"))
+    events = with_short_ids(events)
+    probes = with_short_ids(valid.select("request_id", "seller_id", F.col("received_at").alias("cutoff")))
     history = history_at(events, first_purchases(events), probes, "request_id")
     out = valid.select("request_id", "seller_id").join(history, "request_id", "left")
     if sellers is None:
