@@ -316,10 +316,10 @@ def prediction_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, _, path = scoring_inputs(spark, data_dir)
+    tables, events, path = scoring_inputs(spark, data_dir)
     out = run_path(spark, "scored-requests", data_dir)
     return score_requests_batch(
-        spark, _requests(spark, data_dir), tables, path, responses_path=f"{out}/responses", quarantine_path=f"{out}/quarantine"
+        spark, _requests(spark, data_dir), tables, path, responses_path=f"{out}/responses", quarantine_path=f"{out}/quarantine", events=events
     )
 
 
