@@ -326,11 +326,11 @@ def score_requests_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_snapshot_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all requests against daily seller snapshots; responses and
     quarantined requests are written to the run's folder."""
-    tables, _, path = scoring_inputs(spark, data_dir)
+    _, events, path = scoring_inputs(spark, data_dir)
     out = run_path(spark, "snapshot-scored-requests", data_dir)
     parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
     quarantined(parsed).write.parquet(f"{out}/quarantine")
     history = SellerHistory(spark, f"{out}/sellers")
-    history.add_events(stored_seller_events(spark, tables))
+    history.add_events(events)
     score_with_snapshots(parsed, history, PipelineModel.load(path)).write.parquet(f"{out}/responses")
     return spark.read.parquet(f"{out}/responses")
