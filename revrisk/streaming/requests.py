@@ -105,11 +105,11 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run resumes from the checkpoint and answers only new requests."""
     from revrisk.plans.scoring import scoring_inputs
 
-    tables, _, model_path = scoring_inputs(spark, data_dir)
+    tables, events, model_path = scoring_inputs(spark, data_dir)
     base = work_dir(spark, f"streams/v{FEATURE_SET_VERSION}/{dataset_key(data_dir)}/requests")
     stream = request_stream(spark, f"{data_dir.rstrip('/')}/score_requests.parquet")
     query = start_request_scoring(
-        spark, stream, tables, model_path, f"{base}/responses", f"{base}/quarantine", f"{base}/checkpoint"
+        spark, stream, tables, model_path, f"{base}/responses", f"{base}/quarantine", f"{base}/checkpoint", events=events
     )
     query.awaitTermination()
     return read_responses(spark, f"{base}/responses")
