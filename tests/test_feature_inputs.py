@@ -120,3 +120,11 @@ def test_training_reads_the_given_seller_events(spark, monkeypatch, tmp_path):
     with pytest.raises(RuntimeError, match="nothing to select"):
         training.best_model_path(spark, {}, str(tmp_path / "registry"), events=given)
     assert read == [given]
+
+
+def test_wide_orders_are_not_shuffled_by_zip(tables, capsys):
+    build_modeling_table(tables).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(product_id" in plan
+    assert "hashpartitioning(customer_zip" not in plan
+    assert "hashpartitioning(seller_zip" not in plan
