@@ -15,7 +15,6 @@ removal keeps its offsets in the original text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,19 +24,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revrisk.llm.line_dedup import joined_runs
-from revrisk.llm.text import read_documents, screened
+from revrisk.llm.text import LAST_LETTER, kinds_in, read_documents, screened
 from revrisk.sources.sinks import discard, stored_copy
 
-WORD_START = re.compile(r"\S+")
 TEXTS_AT_ONCE = 500
-# A window is hot if it makes up this share of all, so there are at most 1000.
+# A window, or a slot of them, is hot if it makes up this share of all, so there are at most 1000.
 HOT_SHARE = 0.001
+HOT_SLOTS = 2**16
+# The white-space character with the highest code point.
+LAST_SPACE = 0x3000
 
 
 def word_hashes(text: str | None) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(word) for word in (text or "").lower().split()], dtype=np.uint64)
 
 
+def printed_kinds() -> np.ndarray:
+    """Per code point: whether it belongs to a word, so is no white space."""
+    printed = np.ones(LAST_LETTER + 1, dtype=bool)
+    printed[[code for code in range(LAST_SPACE + 1) if chr(code).isspace()]] = False
+    return printed
+
+
+def word_starts(text: str, printed: np.ndarray) -> np.ndarray:
+    """Offsets of the first character of each word, then the text's length."""
+    _, in_word = kinds_in(text, printed)
+    return np.append(np.flatnonzero(in_word & ~np.append(False, in_word[:-1])), len(text))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each ``size`` neighbours, one from every position.
 
@@ -54,11 +68,18 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def window_parts(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the half-long parts, and for each window the number of the
-    one that represents it."""
+    one that represents it: the smallest, of equal ones the first.
+
+    The smaller of two neighbouring choices is that of a longer stretch.
+    """
     size = (min_words + 1) // 2
     parts = window_hashes(hashes, size)
-    choices = np.lib.stride_tricks.sliding_window_view(parts, min_words - size + 1)
-    return parts, choices.argmin(axis=1) + np.arange(len(choices))
+    chosen, covered, choices = np.arange(len(parts)), 1, min_words - size + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        left, right = chosen[:-step], chosen[step:]
+        chosen, covered = np.where(parts[right] < parts[left], right, left), covered + step
+    return parts, chosen
 
 
 def representative_parts(docs: DataFrame, min_words: int) -> DataFrame:
@@ -86,19 +107,20 @@ def possible_windows(docs: DataFrame, min_words: int) -> DataFrame:
     of the window (96 bits, so that different ones never meet in practice), and
     whether the document itself had it before, without overlap."""
 
-    def windows(text: str, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    def windows(text: str, wanted: np.ndarray, printed: np.ndarray) -> tuple[np.ndarray, ...]:
         hashes = word_hashes(text)
         parts, chosen = window_parts(hashes, min_words)
         at = np.flatnonzero(np.isin(parts.view(np.int64)[chosen], wanted))
         found = window_hashes(hashes, min_words)[at].view(np.int64)
         check = window_hashes(hashes ^ (hashes >> np.uint64(32)), min_words)[at].astype(np.uint32).view(np.int32)
         _, first, same = np.unique(found, return_index=True, return_inverse=True)
-        starts = np.array([*(m.start() for m in WORD_START.finditer(text)), len(text)])
+        starts = word_starts(text, printed)
         return starts[at], starts[at + min_words] - 1, found, check, at >= at[first][same] + min_words
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        printed = printed_kinds()
         for batch in (whole[at : at + TEXTS_AT_ONCE] for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
-            found = [windows(text, wanted) for text, wanted in zip(batch["text"], batch["parts"], strict=True)]
+            found = [windows(text, wanted, printed) for text, wanted in zip(batch["text"], batch["parts"], strict=True)]
             columns = dict(zip(("start", "end", "window", "check", "again"), map(np.concatenate, zip(*found, strict=True)), strict=True))
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])} | columns)
 
@@ -121,8 +143,11 @@ def repeated_spans(docs: DataFrame, min_words: int = 30) -> DataFrame:
     found = stored_copy(spark, possible_windows(possible.join(wanted, "doc_id"), min_words), "text-windows")
     discard(parts, wanted)
     key = ["window", "check"]
-    counted = found.groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    hot = stored_copy(spark, counted.where(F.col("n") >= HOT_SHARE * found.count()).select(*key, F.col("first").alias("hot_first")), "text-hot-windows")
+    # A hot window makes its slot hot, so only windows of hot slots are counted one by one.
+    least, slot = HOT_SHARE * found.count(), F.pmod("window", F.lit(HOT_SLOTS))
+    slots = [r["slot"] for r in found.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()]
+    counted = found.where(slot.isin(slots)).groupBy(*key).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    hot = stored_copy(spark, counted.where(F.col("n") >= least).select(*key, F.col("first").alias("hot_first")), "text-hot-windows")
     marked = found.join(F.broadcast(hot), key, "left")
     # Rows of hot windows know their first occurrence and are spread by document.
     spread = F.when(F.col("hot_first").isNotNull(), F.col("doc_id"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from revrisk.llm import substring_dedup
 from revrisk.llm.exact_dedup import build_directory, exact_duplicates
 from revrisk.llm.line_dedup import remove_repeated_chunks
 from revrisk.llm.ngram_join import Rule, least_difference, near_duplicates, one_of_each_class, sketch
@@ -153,3 +154,35 @@ def test_repeated_passages_go_up_to_their_edges(spark):
     expected += [*texts[-4:-2], "la " * 59, ""]
     rows = sorted(remove_repeated_passages(spark.createDataFrame(documents(texts), SCHEMA)).collect())
     assert [r["text"] for r in rows] == expected
+
+
+def test_words_start_after_any_white_space():
+    texts = ["", "  ", "a", "\tone  two\u3000three\x1cfour\u00a0\n", "\U0001f600 \u200b x\ud800 y"]
+    for text in texts:
+        starts = [m.start() for m in re.finditer(r"\S+", text)]
+        assert substring_dedup.word_starts(text, substring_dedup.printed_kinds()).tolist() == [*starts, len(text)]
+
+
+def test_windows_are_represented_by_their_first_smallest_part():
+    hashes = np.random.default_rng(5).integers(0, 3, 80).astype(np.uint64)  # with many equal parts
+    for size in range(1, 31):
+        parts, chosen = substring_dedup.window_parts(hashes, size)
+        choices = size - (size + 1) // 2 + 1
+        assert chosen.tolist() == [at + int(np.argmin(parts[at : at + choices])) for at in range(len(hashes) - size + 1)]
+
+
+def test_few_windows_are_counted_one_by_one(spark, monkeypatch):
+    """A passage that most texts share is hot; windows that share its slot by chance are not."""
+    from tests.llm.conftest import SCHEMA, documents, prose
+
+    common, other = prose(900, 40), prose(901, 40)
+    texts = [f"{prose(910 + k, 12)} {common if k % 4 else other} {prose(930 + k, 12)}" for k in range(16)] + [None, ""]
+    docs = spark.createDataFrame(documents(texts), SCHEMA)
+    found = []
+    for slots, share in ((2**16, 0.001), (2**16, 0.02), (2, 0.02), (1, 1.0)):
+        monkeypatch.setattr(substring_dedup, "HOT_SLOTS", slots)
+        monkeypatch.setattr(substring_dedup, "HOT_SHARE", share)
+        found.append(sorted(remove_repeated_passages(docs).collect()))
+    assert [common in (r["text"] or "") for r in found[0]].count(True) == 1
+    assert [other in (r["text"] or "") for r in found[0]].count(True) == 1
+    assert all(rows == found[0] for rows in found)
