risk_level: parse each request once before banding

Symptom: banding 88,885 small requests kept six cores busy for 8 seconds in one stage.
Evidence: that stage read 6 MB but took 45 of its 48 task seconds as JVM CPU; Spark moves the filter on parsed fields below the parsing and so parses a body anew for each check.
Fix: parsed requests are written once and read back, as the scoring jobs already do, and the filter reads the stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 265 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 62 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4202 -> 710 s, shuffle 0.38 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.30 GB, longest task 332 -> 46 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 799 -> 279 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 61 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -276,15 +276,17 @@ def request_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_error_summary(parse_requests(_requests(spark, data_dir)), load_table(spark, data_dir, "sellers"))
 
 
-def risk_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stand_in_risk(parse_requests(_requests(spark, data_dir)))
-
-
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = stored_copy(spark, parse_requests(_requests(spark, data_dir)), "parsed-requests")
     return parsed.where(F.col("error").isNull())
 
 
+def risk_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of all valid requests. These are read from stored rows, as Spark
+    would otherwise parse a body anew for every check in its filters."""
+    return stand_in_risk(_valid_requests(spark, data_dir))
+
+
 def enrich_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: load_table(spark, data_dir, name) for name in SCORING_INPUTS}
     valid = _valid_requests(spark, data_dir)

@@ -82,3 +82,17 @@ def test_stand_in_risk_bands(spark):
     assert out[1]["risk_level"] == "medium" and abs(out[1]["probability"] - 0.3) < 1e-12
     assert out[2]["risk_level"] == "high"
     assert {i: r["risk_level"] for i, r in out.items()} == {i: level for i, _, level in bodies if level}
+
+
+def test_bodies_are_not_parsed_again_to_band_them(spark, tmp_path, capsys):
+    """Made-up requests: one sent twice, others without a value, a body or sense."""
+    from revrisk.plans.scoring import risk_level_job
+
+    body = '{"order_value": %s, "freight_value": %s, "num_items": 1, "payment_type": "boleto", "seller_id": "s", "product_category": "toys", "customer_state": "sp"}'
+    bodies = [(1, body % (7, 3)), (1, body % (7, 3)), (2, body % (1, 3)), (3, body % (9, 1)), (4, body % (0, 0)), (5, body % ("null", 1)), (6, None), (7, "{"), (8, "[]")]
+    requests = spark.createDataFrame(bodies, "request_id bigint, body string").selectExpr("*", "timestamp_ntz'2018-09-01 10:00:00' AS received_at")
+    requests.write.parquet(str(tmp_path / "score_requests.parquet"))
+    banded = risk_level_job(spark, str(tmp_path))
+    assert sorted(map(tuple, banded.collect())) == [(1, 0.3, "medium"), (2, 0.75, "high"), (3, 0.1, "low")]
+    banded.explain()
+    assert "variant" not in capsys.readouterr().out
